@@ -60,11 +60,13 @@ def digest(reports: DataFrame) -> DataFrame:
     return judged.drop("accounts", "open").withColumn("blob", F.expr("IF(status = 'ok', NULL, blob)"))
 
 
-def person_features(digests: DataFrame, feed: Feed, on_zero: OnZero = "inf", newest: bool = False) -> DataFrame:
+def person_features(
+    digests: DataFrame, feed: Feed, on_zero: OnZero = "inf", newest: bool = False, keep_blank: bool = False
+) -> DataFrame:
     """The 13 features of each subject that has a balance or an open account, over all its enquiries.
 
     The window is the subject's six oldest balances, as the lender's established features have it. With
-    ``newest`` it is the six newest dated ones, which differs only where there are more than six.
+    ``newest`` it is the six newest dated ones. With ``keep_blank``, subjects that have neither stay too.
     """
     # A report yields one row for its conduct (number 0) and one per balance, so one pass serves both.
     entries = read_balance(
@@ -76,7 +78,7 @@ def person_features(digests: DataFrame, feed: Feed, on_zero: OnZero = "inf", new
     if newest:
         usable += " AND year_month IS NOT NULL"
         order, halves = [F.desc("year_month"), F.desc_nulls_last(BALANCE)], NEWEST_FIRST
-    kept = entries.where(f"IF(entry_no = 0, conduct IS NOT NULL, {usable})").selectExpr(
+    kept = entries.where(f"IF(entry_no = 0, conduct IS NOT NULL OR {keep_blank}, {usable})").selectExpr(
         *feed.subject, *feed.newer_first, "IF(entry_no = 0, conduct, NULL) AS conduct", "year_month", BALANCE
     )
     # Among rows of equal conduct the limit only removes repeats, which can't change a maximum.

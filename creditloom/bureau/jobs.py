@@ -107,8 +107,8 @@ def bureau_features_latest_enquiry(spark: SparkSession, source: Source, settings
     Unlike ``bureau_features``, it pools no enquiries and uses nothing that arrived afterwards.
     """
     run = Run(spark, source, settings=settings)
-    reports = features.latest_reports(run.cohort, use_all_cores(run.read(LOAN_FEED.table)))
-    subjects = features.person_features(features.digest(reports), LOAN_FEED, settings.on_zero, newest=True)
+    digests = features.digest(features.latest_reports(run.cohort, use_all_cores(run.read(LOAN_FEED.table))))
+    subjects = features.person_features(digests, LOAN_FEED, settings.on_zero, newest=True, keep_blank=True)
     loans = features.with_bureau_features(run.cohort, subjects)
     return loans.selectExpr("loan_code", "def_ind", "n_individuals", *features.KEY_FEATURES)
 
