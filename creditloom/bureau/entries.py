@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.bureau.reports import PERSON
+from creditloom.bureau.reports import BALANCE, PERSON
 from creditloom.functions.dates import parse_month
 from creditloom.functions.numbers import to_number
 from creditloom.functions.text import contains_flag, is_blank, recent_history
@@ -17,8 +17,6 @@ from creditloom.operators.lookback import WINDOW_MONTHS
 from creditloom.operators.ordered import number_rows
 from creditloom.operators.projection import compute_once
 
-BALANCE = "unsecured_bal_int_bearing"
-
 
 @dataclass(frozen=True)
 class Feed:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.bureau.entries import BALANCE, LOAN_FEED, OPEN_ACCOUNTS, Feed, read_balance
-from creditloom.bureau.reports import parse_reports
+from creditloom.bureau.entries import LOAN_FEED, OPEN_ACCOUNTS, Feed, read_balance
+from creditloom.bureau.reports import BALANCE, parse_reports
 from creditloom.functions.dates import to_day
 from creditloom.functions.literals import first_match
 from creditloom.functions.numbers import OnZero

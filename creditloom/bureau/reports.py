@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from creditloom.functions.literals import first_match, literal
@@ -10,6 +12,7 @@ from creditloom.operators.grouping import union_all
 from creditloom.operators.projection import compute_once
 
 PERSON = "cbs_individual_id_number"
+BALANCE = "unsecured_bal_int_bearing"
 HEADER = (PERSON, "cbs_risk_grade", "cbs_number_of_accounts")
 ENQUIRY = ("feed", "loan_id", "created_time", "borrower_id", "cbs_request_date")
 
@@ -29,22 +32,21 @@ ARRAYS = {
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'malformed')"""
 
-# A fraction where text is expected. The parser would respell it, 1.50 as "1.5", so it is quoted beforehand.
+# A fraction where text is expected. The parser respells it, 1.50 as "1.5", unless it is quoted beforehand.
 _BARE_FRACTION = (
-    rf'("(?:{"|".join(HEADER)}|unsecured_bal_int_bearing)"\s*:\s*)'
+    rf'("(?:{"|".join(HEADER)}|{BALANCE})"\s*:\s*)'
     r"(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 )
 
 
-def _parse_envelope(arrays: dict[str, str]) -> str:
-    """Parse ``blob`` with the given types for its arrays.
+def _parse_envelope(report: str, arrays: Mapping[str, str]) -> str:
+    """Parse the header of ``report``, and ``arrays`` with the given types.
 
     The parser stops after one value and ignores what follows it. Inside an envelope, a cut-off report and
     trailing text both keep it from reaching ``complete``.
     """
-    fields = ", ".join(f"{key}: {kind}" for key, kind in (dict.fromkeys(HEADER, "string") | arrays).items())
+    fields = ", ".join(f"{key}: {kind}" for key, kind in {**dict.fromkeys(HEADER, "string"), **arrays}.items())
     schema = f"reports array<struct<{fields}>>, complete boolean, malformed string"
-    report = f"""regexp_replace(blob, {literal(_BARE_FRACTION)}, '$1"$2"')"""
     return f"""from_json(concat('{{"reports":[', {report}, '],"complete":true}}'), '{schema}', {_STRICT_JSON})"""
 
 
@@ -53,7 +55,29 @@ def _only_report(envelope: str) -> str:
     return f"IF({whole}, get({envelope}.reports, 0), NULL)"
 
 
-def _with_header(feed: DataFrame, parsed: DataFrame, *columns: str) -> DataFrame:
+def _parse_carefully(entries: Mapping[str, str]) -> str:
+    """The report in ``blob`` with numbers as written, read entry by entry so that an odd one spoils no other."""
+    quoted = f"""regexp_replace(blob, {literal(_BARE_FRACTION)}, '$1"$2"')"""
+    envelope = _parse_envelope(quoted, dict.fromkeys(entries, "string"))
+    fields = [f"texts.{key}" for key in HEADER] + [
+        f"transform(from_json(texts.{key}, 'array<string>'), entry -> from_json(entry, '{entry}')) AS {key}"
+        for key, entry in entries.items()
+    ]
+    # One-element arrays give the intermediate values a name.
+    texts = f"array_compact(transform(array({envelope}), envelope -> {_only_report('envelope')}))"
+    return f"get(transform({texts}, texts -> struct({', '.join(fields)})), 0)"
+
+
+def _parse(feed: DataFrame, arrays: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Parse every report against the schema, and the few that don't fit it a second time with more care."""
+    entries = dict(arrays.values())
+    typed = compute_once(feed, typed=_parse_envelope("blob", {key: f"array<{kind}>" for key, kind in entries.items()}))
+    # Signs that the parser has respelt a number: a point in the header, or an exponent in a balance.
+    respelt = [f"contains(get(typed.reports, 0).{key}, '.')" for key in HEADER]
+    if "balances" in arrays:
+        respelt.append(f"contains(array_join(get(typed.reports, 0).{arrays['balances'][0]}.{BALANCE}, ''), 'E')")
+    is_odd = " OR ".join(["typed.malformed IS NOT NULL", *respelt])
+    parsed = compute_once(typed, report=f"IF({is_odd}, {_parse_carefully(entries)}, {_only_report('typed')})")
     status = first_match(
         [
             (is_blank("blob"), "'no_report'"),
@@ -62,7 +86,12 @@ def _with_header(feed: DataFrame, parsed: DataFrame, *columns: str) -> DataFrame
         ],
         "'ok'",
     )
-    return parsed.selectExpr(*feed.columns, f"{status} AS status", *(f"report.{key}" for key in HEADER), *columns)
+    return parsed.selectExpr(
+        *feed.columns,
+        f"{status} AS status",
+        *(f"report.{key}" for key in HEADER),
+        *(f"coalesce(report.{key}, array()) AS {name}" for name, (key, _) in arrays.items()),
+    )
 
 
 def parse_headers(feed: DataFrame) -> DataFrame:
@@ -71,28 +100,12 @@ def parse_headers(feed: DataFrame) -> DataFrame:
     The status is "no_report" for a blank ``blob``, "bad_json" unless it is one complete JSON object,
     "no_individual" if it names nobody, and otherwise "ok". Nothing is salvaged from bad JSON.
     """
-    parsed = compute_once(feed, envelope=_parse_envelope({}))
-    return _with_header(feed, parsed.selectExpr("*", f"{_only_report('envelope')} AS report"))
+    return _parse(feed, {})
 
 
 def parse_reports(feed: DataFrame) -> DataFrame:
-    """Like ``parse_headers``, also adding the arrays ``accounts`` and ``balances``, empty where absent.
-
-    The rare report that doesn't fit the schema is parsed again entry by entry, so that one value of the
-    wrong type costs neither the report nor its other entries.
-    """
-    entries = dict(ARRAYS.values())
-    typed = compute_once(feed, typed=_parse_envelope({key: f"array<{entry}>" for key, entry in entries.items()}))
-    loose = compute_once(
-        typed, loose=f"IF(typed.malformed IS NULL, NULL, {_parse_envelope(dict.fromkeys(entries, 'string'))})"
-    ).selectExpr("*", f"{_only_report('loose')} AS texts")
-    fields = [f"texts.{key}" for key in HEADER] + [
-        f"transform(from_json(texts.{key}, 'array<string>'), entry -> from_json(entry, '{entry}')) AS {key}"
-        for key, entry in entries.items()
-    ]
-    parsed = compute_once(loose, report=f"IF(texts IS NULL, {_only_report('typed')}, struct({', '.join(fields)}))")
-    arrays = (f"coalesce(report.{key}, array()) AS {name}" for name, (key, _) in ARRAYS.items())
-    return _with_header(feed, parsed, *arrays)
+    """Like ``parse_headers``, also adding the arrays ``accounts`` and ``balances``, empty where absent."""
+    return _parse(feed, ARRAYS)
 
 
 def both_feeds(loan_feed: DataFrame, borrower_feed: DataFrame) -> DataFrame:

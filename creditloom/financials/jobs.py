@@ -32,8 +32,7 @@ def read_filers(run: Run) -> DataFrame:
 
 def read_figures(run: Run, panels: Sequence[Panel] = PANELS) -> DataFrame:
     """One figure per borrower, period and metric."""
-    current = lines.latest_versions(read_lines(run, panels))
-    return lines.borrower_figures(current, read_filers(run), run.settings.label_rules)
+    return lines.borrower_figures(read_lines(run, panels), read_filers(run), run.settings.label_rules)
 
 
 def read_periods(run: Run, panels: Sequence[Panel] = PANELS) -> DataFrame:

@@ -1,7 +1,6 @@
 """From versioned statement lines, filed per loan, to one figure per borrower, period and metric.
 
-Winners are chosen with ``max`` over a struct. Unlike a ranking window it combines before the shuffle, so a
-line that is filed again and again costs one row per task.
+Every task picks its own winners before a shuffle, so a line that is filed again and again costs one row per task.
 """
 
 from __future__ import annotations
@@ -9,27 +8,23 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.financials.labels import Rulebook, metric_of_line
 from creditloom.functions.literals import literal
 from creditloom.functions.numbers import divide, nan_to_null
-from creditloom.functions.text import descending_key
-from creditloom.operators.grouping import aggregate, union_all
+from creditloom.operators.grouping import aggregate, first_per_group, union_all
+from creditloom.operators.joins import salted_join
+from creditloom.operators.projection import compute_once
 
 # For each kind of statement, its table and the column that holds the label.
 STATEMENT_TABLES = {"balance": "balance_sheet", "income": "income_statement"}
 LABEL_COLUMNS = {"balance": "level_3", "income": "level_2"}
 
 LINE = ("statement", "loan_code", "date", "label")
-FIGURE = ("statement", "borrower_id", "date", "financial_metric")
+FIGURE = ("borrower_id", "date", "statement", "financial_metric")
 HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in LINE)
 
-# Which line gives a figure, greatest first: that of the latest loan (an undated one counts as latest), then
-# the label that spells the metric, so that "ebit" beats "ebitda", then the smallest label.
-LINE_PRECEDENCE = f"""
-    created_at IS NULL AS undated_loan, created_at, loan_code,
-    IF(label = replace(financial_metric, '_', ' '), 'Z', {descending_key('label')}) AS label_rank"""
-
 
 def stack_statements(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Tables of "balance" and "income" lines as one, each row counting as one version."""
@@ -68,15 +63,27 @@ def filing_loans(loans: DataFrame, country: str) -> DataFrame:
 
 def with_metrics(lines: DataFrame, rulebook: Rulebook) -> DataFrame:
     """The lines that the rules keep, with their ``financial_metric``."""
-    classified = lines.selectExpr("*", f"{metric_of_line(rulebook)} AS financial_metric")
+    classified = compute_once(lines.where(HAS_KEY), financial_metric=metric_of_line(rulebook))
     return classified.where("financial_metric IS NOT NULL")
 
 
-def borrower_figures(current: DataFrame, filers: DataFrame, rulebook: Rulebook) -> DataFrame:
-    """One value per borrower, period and metric from ``current`` lines, with the loan and label it came from."""
-    filed = with_metrics(current, rulebook).join(filers, "loan_code")
-    winners = aggregate(filed, FIGURE, f"max(struct({LINE_PRECEDENCE}, label, value)) AS winner")
-    return winners.selectExpr(*FIGURE, "winner.loan_code", "winner.label", "winner.value")
+def filed_versions(lines: DataFrame, filers: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """The versions that the rules keep, with their metric and their loan's borrower and ``created_at``."""
+    filed = salted_join(with_metrics(lines, rulebook), filers, ["loan_code"], census=lines)
+    return filed.selectExpr("*", "label = replace(financial_metric, '_', ' ') AS spells_metric")
+
+
+def borrower_figures(lines: DataFrame, filers: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """One value per borrower, period and metric, with the loan and label it came from.
+
+    The latest loan wins, an undated one counting as latest. Within it the label that spells the metric wins,
+    so that "ebit" beats "ebitda", or else the smallest. Of that line, the current version counts.
+    """
+    loan = [F.desc_nulls_first("created_at"), F.desc("loan_code")]
+    label = [F.desc("spells_metric"), F.asc("label")]
+    version = [F.desc_nulls_first("created_time"), F.desc_nulls_last("value")]
+    winners = first_per_group(filed_versions(lines, filers, rulebook), FIGURE, [*loan, *label, *version])
+    return winners.selectExpr("statement", "borrower_id", "date", "financial_metric", "loan_code", "label", "value")
 
 
 def restatements(current: DataFrame, filers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from creditloom.financials.labels import Rulebook
-from creditloom.financials.lines import borrower_figures, latest_versions, with_metrics
+from creditloom.financials.lines import borrower_figures, with_metrics
 from creditloom.financials.panels import periods
 from creditloom.financials.ratios import with_financial_features
 from creditloom.operators.joins import salted_join
@@ -31,24 +31,18 @@ class FeatureStore:
 
     def build(self, lines: DataFrame) -> None:
         """Compute the whole table from ``lines``."""
-        stored = self.lines.replace(self._relevant(lines))
-        self.features.replace(self._compute(self.cohort, stored, self.filers))
+        self.features.replace(self._compute(self.cohort, self.lines.replace(lines), self.filers))
 
     def refresh(self, increment: DataFrame) -> None:
         """Recompute the loans of the borrowers that ``increment`` touches, and merge them by loan code.
 
         All of a touched borrower's loans are redone, since a line filed with one loan serves the others.
         """
-        added = self.lines.append(self._relevant(increment))
-        touched = self.filers.join(added.select("loan_code").distinct(), "loan_code", "left_semi")
-        borrowers = materialise(touched.select("borrower_id").distinct())
-        filers = materialise(salted_join(self.filers, borrowers, ["borrower_id"], "left_semi"))
+        added = with_metrics(self.lines.append(increment), self.rulebook)
+        touched = self.filers.join(added.select("loan_code").distinct(), "loan_code").select("borrower_id").distinct()
+        filers = materialise(salted_join(self.filers, touched, ["borrower_id"], "left_semi"))
         loans = self.cohort.join(filers, "loan_code", "left_semi").selectExpr(*self.cohort.columns)
-        current = latest_versions(self.lines.read().join(filers, "loan_code", "left_semi"))
-        self.features.upsert(self._compute(loans, current, filers), ["loan_code"])
+        self.features.upsert(self._compute(loans, self.lines.read(), filers), ["loan_code"])
 
-    def _relevant(self, lines: DataFrame) -> DataFrame:
-        return latest_versions(with_metrics(lines, self.rulebook))
-
-    def _compute(self, loans: DataFrame, current: DataFrame, filers: DataFrame) -> DataFrame:
-        return with_financial_features(loans, periods(borrower_figures(current, filers, self.rulebook)))
+    def _compute(self, loans: DataFrame, lines: DataFrame, filers: DataFrame) -> DataFrame:
+        return with_financial_features(loans, periods(borrower_figures(lines, filers, self.rulebook)))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from creditloom.functions.literals import literal
 
 MONTH_NAMES = "january february march april may june july august september october november december".split()
-NAMED_MONTH = rf"(?i)\A({'|'.join(f'{name[:3]}|{name}' for name in MONTH_NAMES)}) (?!0000)[0-9]{{4}}\z"
-NUMBERED_MONTH = r"\A(?!0000)[0-9]{4}-(0[1-9]|1[0-2])\z"
+MONTH_NUMBERS = {spelling: n for n, name in enumerate(MONTH_NAMES, start=1) for spelling in (name[:3], name)}
+MONTH_AND_YEAR = r"\A(?:[A-Za-z]++ (?!0000)[0-9]{4}|(?!0000)[0-9]{4}-[0-9]{2})\z"
 
 # Spreadsheet day serials of 0001-01-01 and 9999-12-31.
 FIRST_SERIAL, LAST_SERIAL = -693593, 2958465
@@ -34,12 +34,10 @@ def not_after(observed: str, decided: str) -> str:
 
 def parse_month(text: str) -> str:
     """The first day of a month written "mar 2019", "March 2019" or "2019-03"; otherwise null."""
-    short_names = ", ".join(literal(name[:3]) for name in MONTH_NAMES)
-    month = f"int(array_position(array({short_names}), lower(left({text}, 3))))"
-    return f"""CASE
-        WHEN {text} RLIKE {literal(NAMED_MONTH)} THEN make_date(int(right({text}, 4)), {month}, 1)
-        WHEN {text} RLIKE {literal(NUMBERED_MONTH)} THEN CAST({text} AS date)
-    END"""
+    numbers = ", ".join(f"'{spelling}', {number}" for spelling, number in MONTH_NUMBERS.items())
+    month = f"try_element_at(map({numbers}), lower(substring_index({text}, ' ', 1)))"
+    named = f"make_date(try_cast(substring_index({text}, ' ', -1) AS int), {month}, 1)"
+    return f"IF({text} RLIKE {literal(MONTH_AND_YEAR)}, coalesce({named}, try_cast({text} AS date)), NULL)"
 
 
 def from_day_serial(serial: str) -> str:

@@ -57,8 +57,15 @@ def worse_of(first: str, second: str, skip_missing: bool = False) -> str:
 
 
 def rounded(number: str) -> str:
-    """``number`` rounded for comparison, so that the order of a sum can't make or break a tie."""
-    return f"round({number}, {COMPARED_DECIMALS})"
+    """``number`` rounded for comparison, so that the order of a sum can't make or break a tie.
+
+    Halves go away from zero. ``round`` takes a slow detour through decimal text, so it gets only the numbers
+    that lie too close to a half for floating point to decide.
+    """
+    scale = f"1e{COMPARED_DECIMALS}"
+    scaled = f"({number} * {scale})"
+    is_clear = f"abs({scaled} - rint({scaled})) + abs({scaled}) * 1e-15 < 0.5D"
+    return f"IF({is_clear}, rint({scaled}) / {scale}, round({number}, {COMPARED_DECIMALS}))"
 
 
 def exact_product(left: str, right: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.grouping import aggregate, union_all
 
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 
@@ -20,6 +20,22 @@ def attach(spine: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFr
     return spine.join(features, list(keys), "left").selectExpr(*spine.columns, *added)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int, size: str = "count(*)") -> DataFrame:
+    """The keys with ``more_than`` that many rows, which are counted in ``_rows``.
+
+    There are at most ``MAX_HOT_KEYS``, so the result is safe to broadcast or collect. A key beyond them holds
+    less than that fraction of the rows, and callers treat it as any ordinary key.
+    """
+    sizes = aggregate(rows, keys, _rows=size).where(f"_rows > {more_than}")
+    return sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
+
+
+def _is_broadcast_sized(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``rows`` lets it broadcast them of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -27,22 +43,20 @@ def salted_join(
     how: str = "inner",
     spread_by: str = "spark_partition_id()",
     rows_per_salt: int = ROWS_PER_SALT,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``facts`` are split over many tasks.
 
-    A first pass counts the keys. Only the ``lookup`` rows of hot keys are replicated, once per salt. The
-    broadcast list of hot keys holds at most ``MAX_HOT_KEYS`` rows; a key beyond it has less than that
-    fraction of the facts and is joined unsalted. The default salt, the input partition, also separates
-    identical rows and is the same when a task is retried.
+    A first pass counts the keys of ``facts``, or of a ``census`` that is cheaper to read and has about the
+    same keys. Only the ``lookup`` rows of hot keys are replicated, once per salt. The default salt, the input
+    partition, also separates identical rows and is the same when a task is retried.
     """
     keys = list(keys)
-    hot = F.broadcast(
-        aggregate(facts, keys, "count(*) AS _rows")
-        .where(f"_rows > {rows_per_salt}")
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(_rows / {rows_per_salt}), {MAX_SALTS}) AS _salts")
-    )
+    if _is_broadcast_sized(lookup):
+        # The facts won't be shuffled, so no key can be hot.
+        return facts.join(lookup, keys, how)
+    counted = hot_keys(facts if census is None else census, keys, rows_per_salt)
+    hot = F.broadcast(counted.selectExpr(*keys, f"least(ceil(_rows / {rows_per_salt}), {MAX_SALTS}) AS _salts"))
     # Null keys match nothing, so they can be scattered without replicating anything.
     unkeyed = " OR ".join(f"{key} IS NULL" for key in keys)
     salt = F.expr(f"pmod({spread_by}, IF({unkeyed}, {MAX_SALTS}, coalesce(_salts, 1)))")

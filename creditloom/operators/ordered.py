@@ -3,13 +3,16 @@
 A window partitioned by the group would send a whole group to one task. Here the rows are cut into
 consecutive slices by range partitioning on group and order. Windows run inside a slice, and a group that
 crosses a cut receives what its other slices hold from a table with at most two rows per slice.
+
+A caller that has already set its large groups aside passes ``split=False`` and gets the plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.operators.grouping import aggregate
@@ -21,6 +24,33 @@ SLICE = "_slice"
 Order = Sequence[Column | str]
 
 
+@dataclass(frozen=True)
+class _Fold:
+    """An associative aggregate, as expression templates.
+
+    Attributes:
+        running: The aggregate of a ``column`` over an ordered window.
+        summary: The same over a whole slice, whose rows come in any order.
+        merge: How the results for an ``earlier`` and a ``later`` part combine.
+        with_totals: Whether rows also get the result for their whole group.
+    """
+
+    running: str
+    summary: str
+    merge: str
+    with_totals: bool = False
+
+    def over(self, window: WindowSpec, columns: Sequence[str], prefix: str = "") -> dict[str, Column]:
+        """``<column>_before`` and, if wanted, ``<column>_total`` for each column."""
+        ends = {"before": -1, "total": Window.unboundedFollowing} if self.with_totals else {"before": -1}
+        frames = {part: window.rowsBetween(Window.unboundedPreceding, end) for part, end in ends.items()}
+        return {
+            f"{prefix}{name}_{part}": F.expr(self.running.format(column=name)).over(frame)
+            for part, frame in frames.items()
+            for name in columns
+        }
+
+
 def range_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Cut ``rows`` into consecutive slices of similar size, numbered in the column ``SLICE``.
 
@@ -30,44 +60,60 @@ def range_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def _scan(rows: DataFrame, by: Sequence[str], order: Order, function: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``function`` of each column over the group's earlier rows in this slice (``_here_``), over its
-    earlier slices (``_earlier_``) and, if it has several, over all its slices (``_all_``)."""
+def _scan(
+    rows: DataFrame, by: Sequence[str], order: Order, fold: _Fold, columns: Sequence[str], split: bool
+) -> DataFrame:
+    if not split:
+        return rows.withColumns(fold.over(Window.partitionBy(*by).orderBy(*order), columns))
+
     sliced = materialise(range_slices(rows, by, order))
     group = f"struct({', '.join(by)}) AS _group"
-    earlier = "PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     crossing = (
-        aggregate(sliced, [SLICE, *by], *(f"{function}({name}) AS {name}" for name in columns))
-        .selectExpr(SLICE, group, *columns)
-        .selectExpr(
-            SLICE,
-            "_group",
-            "count(*) OVER (PARTITION BY _group) AS _slices",
-            *(f"{function}({name}) OVER ({earlier}) AS _earlier_{name}" for name in columns),
-            *(f"{function}({name}) OVER (PARTITION BY _group) AS _all_{name}" for name in columns),
-        )
+        aggregate(sliced, [*by, SLICE], **{name: fold.summary.format(column=name) for name in columns})
+        .selectExpr("*", group, f"count(*) OVER (PARTITION BY {', '.join(by)}) AS _slices")
+        .withColumns(fold.over(Window.partitionBy(*by).orderBy(SLICE), columns, prefix="_across_"))
         .where("_slices > 1")
+        .drop(*by, *columns)
+    )
+    results = {
+        f"{name}_before": fold.merge.format(earlier=f"_across_{name}_before", later=f"{name}_before")
+        for name in columns
+    }
+    if fold.with_totals:
+        results |= {f"{name}_total": f"coalesce(_across_{name}_total, {name}_total)" for name in columns}
+    return (
+        sliced.withColumns(fold.over(Window.partitionBy(*by, SLICE).orderBy(*order), columns))
+        .selectExpr("*", group)
+        .join(F.broadcast(crossing), [SLICE, "_group"], "left")
+        .selectExpr(*rows.columns, *(f"{result} AS {name}" for name, result in results.items()))
     )
-    here = Window.partitionBy(SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = sliced.withColumns({f"_here_{name}": F.expr(f"{function}({name})").over(here) for name in columns})
-    return scanned.selectExpr("*", group).join(F.broadcast(crossing), [SLICE, "_group"], "left")
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str], split: bool = True
+) -> DataFrame:
     """For each count add ``<count>_before``, its sum over the group's earlier rows, and ``<count>_total``."""
-    in_slice = f"PARTITION BY {', '.join([SLICE, *by])}"
-    return _scan(rows, by, order, "sum", counts).selectExpr(
-        *rows.columns,
-        *(f"coalesce(_earlier_{name}, 0) + coalesce(_here_{name}, 0) AS {name}_before" for name in counts),
-        *(f"coalesce(_all_{name}, sum({name}) OVER ({in_slice})) AS {name}_total" for name in counts),
-    )
+    fold = _Fold("sum({column})", "sum({column})", "coalesce({earlier}, 0) + coalesce({later}, 0)", with_totals=True)
+    return _scan(rows, by, order, fold, counts, split).fillna(0, [f"{name}_before" for name in counts])
 
 
-def running_maxima(rows: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
+def running_maxima(
+    rows: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str], split: bool = True
+) -> DataFrame:
     """For each column add ``<column>_before``, its greatest value in the group's earlier rows."""
-    return _scan(rows, by, order, "max", columns).selectExpr(
-        *rows.columns, *(f"greatest(_earlier_{name}, _here_{name}) AS {name}_before" for name in columns)
-    )
+    fold = _Fold("max({column})", "max({column})", "greatest({earlier}, {later})")
+    return _scan(rows, by, order, fold, columns, split)
+
+
+def carry_forward(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str], split: bool = True
+) -> DataFrame:
+    """For each column add ``<column>_before``, its last non-null value in the group's earlier rows.
+
+    The first column of ``order`` alone must tell apart the rows of a group that have a value.
+    """
+    latest = "max_by({column}, IF({column} IS NULL, NULL, " + order[0] + "))"
+    return _scan(rows, by, order, _Fold("last({column}, TRUE)", latest, "coalesce({later}, {earlier})"), columns, split)
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str, start: int = 0) -> DataFrame:

@@ -12,7 +12,7 @@ from creditloom.plans.run import Run, Source
 from creditloom.screening import accuracy, bins, curves, quality, redundancy, uncertainty
 from creditloom.screening.approximate import screen_approximately
 from creditloom.screening.catalogue import WORKBOOK_FEATURES, long_values, of_family
-from creditloom.screening.matrix import FAMILIES, build_matrix, cohort_matrix
+from creditloom.screening.matrix import build_matrix, cohort_matrix
 from creditloom.settings import DEFAULTS, Settings
 
 
@@ -135,7 +135,7 @@ def evidence_coverage(spark: SparkSession, source: Source, settings: Settings =
     """Show which kinds of evidence the cohort's loans have, and whether lacking one goes with default."""
     features = [*WORKBOOK_FEATURES, *(feature for feature in settings.features if feature.family != "workbook")]
     run = Run(spark, source, settings=settings)
-    return quality.coverage(build_matrix(run, run.cohort, features), features, list(FAMILIES))
+    return quality.coverage(build_matrix(run, run.cohort, features), features)
 
 
 def lookahead_leak_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

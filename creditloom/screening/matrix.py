@@ -14,7 +14,6 @@ from creditloom.bureau.jobs import read_digests
 from creditloom.financials.jobs import build_financial_features
 from creditloom.grades.jobs import build_grade_features
 from creditloom.operators.lineage import materialise
-from creditloom.operators.parallel import concurrently
 from creditloom.plans.run import Run
 from creditloom.screening.catalogue import Feature, of_family
 from creditloom.workbooks.features import with_workbook_features
@@ -38,12 +37,13 @@ def _workbook(run: Run, cohort: DataFrame) -> DataFrame:
     return with_workbook_features(cohort, borrower_months(run, read_workbooks(run)), run.settings.on_zero)
 
 
+# In the order in which they are joined: the two keyed by loan code share a shuffle, and the widest come last.
 FAMILIES = {
     "bank": Family(("bank_statements",), build_bank_features),
-    "workbook": Family(("bank_workbooks", "aliases"), _workbook),
-    "financial": Family(("balance_sheet", "income_statement"), build_financial_features),
     "grade": Family(("grades",), build_grade_features),
     "bureau": Family((LOAN_FEED.table,), _bureau),
+    "workbook": Family(("bank_workbooks", "aliases"), _workbook),
+    "financial": Family(("balance_sheet", "income_statement"), build_financial_features),
 }
 
 
@@ -58,9 +58,12 @@ def assemble(cohort: DataFrame, tables: dict[str, DataFrame], features: Sequence
 
 def build_matrix(run: Run, cohort: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per loan of ``cohort`` with ``features``. Only the inputs of their families are read."""
-    families = list(dict.fromkeys(feature.family for feature in features))
-    tables = concurrently(run.spark, lambda family: FAMILIES[family].build(run, cohort), families)
-    return assemble(cohort, dict(zip(families, tables)), features)
+    families = [family for name, family in FAMILIES.items() if of_family(features, name)]
+    run.read_all(*(table for family in families for table in family.inputs))
+    matrix = cohort.selectExpr("id", *LOAN_COLUMNS)
+    for family in families:
+        matrix = family.build(run, matrix)
+    return matrix.selectExpr(*LOAN_COLUMNS, *(feature.name for feature in features))
 
 
 def cohort_matrix(run: Run, features: Sequence[Feature] | None = None) -> DataFrame:

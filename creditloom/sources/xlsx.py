@@ -10,7 +10,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -31,6 +30,7 @@ DECODING_ERRORS = (
 
 _SERIAL_EPOCH = datetime(1899, 12, 30)
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
+_STREAM_ABOVE_BYTES = 4 << 20
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -46,56 +46,64 @@ def read_sheets(content: bytes) -> list[tuple[str, list[Cell]]]:
         sheets = []
         for sheet in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            with archive.open(parts[attributes["id"]]) as xml:
-                sheets.append((attributes["name"], list(_cells(xml, shared))))
+            sheets.append((attributes["name"], list(_cells(_rows(archive, parts[attributes["id"]]), shared))))
         return sheets
 
 
 def _joined_text(item: Element) -> str:
     """A string with its formatted runs put together and its phonetic hints left out."""
-    runs = [item, *(child for child in item if child.tag.endswith("}r"))]
-    text = "".join(piece.text or "" for run in runs for piece in run if piece.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), child.text or "")
+        elif child.tag.endswith("}r"):
+            text += _joined_text(child)
+    return text
 
 
-def _column_number(reference: str) -> int:
-    number = 0
-    for letter in reference.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _rows(archive: zipfile.ZipFile, part: str) -> Iterator[Element]:
+    """The rows of a tab. A long one is streamed, which is slower but needs little memory."""
+    if archive.getinfo(part).file_size <= _STREAM_ABOVE_BYTES:
+        yield from ElementTree.fromstring(archive.read(part)).iterfind("{*}sheetData/{*}row")
+        return
+    with archive.open(part) as xml:
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag.endswith("}row"):
+                yield element
+                element.clear()
 
 
-def _cells(xml: IO[bytes], shared: list[str]) -> Iterator[Cell]:
-    row_no = 0
-    for _, row in ElementTree.iterparse(xml):
-        if not row.tag.endswith("}row"):
-            continue
+def _column_number(letters: str) -> int:
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+
+
+def _cells(rows: Iterator[Element], shared: list[str]) -> Iterator[Cell]:
+    row_no, column_numbers = 0, {}
+    for row in rows:
         namespace = row.tag.removesuffix("row")
+        value_tag = namespace + "v"
+        # A row or cell without an address follows the one before it.
         row_no, col_no = int(row.get("r", row_no + 1)), 0
         for cell in row.findall(namespace + "c"):
-            col_no = _column_number(cell.get("r", "")) or col_no + 1
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters not in column_numbers:
+                column_numbers[letters] = _column_number(letters)
+            col_no = column_numbers[letters] or col_no + 1
             if not (0 < row_no <= _LAST_ROW and 0 < col_no <= _LAST_COLUMN):
                 raise ValueError("a cell lies outside the sheet")
-            value = _value(cell, namespace, shared)
-            if isinstance(value, float):
-                yield row_no, col_no, None, value
-            elif value:
-                yield row_no, col_no, value, None
-        row.clear()
-
-
-def _value(cell: Element, namespace: str, shared: list[str]) -> str | float | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(map(_joined_text, cell.findall(namespace + "is")))
-    stored = cell.findtext(namespace + "v")
-    if not stored:
-        return None
-    if kind in ("n", "b"):
-        number = float(stored)
-        return None if math.isnan(number) else number
-    if kind == "s":
-        return shared[int(stored)]
-    if kind == "d":
-        return (datetime.fromisoformat(stored).replace(tzinfo=None) - _SERIAL_EPOCH) / timedelta(days=1)
-    return stored
+
+            kind, stored = cell.get("t", "n"), cell.findtext(value_tag)
+            if kind == "inlineStr":
+                stored = "".join(map(_joined_text, cell.findall(namespace + "is")))
+            elif kind == "s" and stored:
+                stored = shared[int(stored)]
+            if not stored:
+                continue
+            if kind not in ("n", "b", "d"):
+                yield row_no, col_no, stored, None
+            elif not math.isnan(number := _day_serial(stored) if kind == "d" else float(stored)):
+                yield row_no, col_no, None, number
+
+
+def _day_serial(iso_date: str) -> float:
+    return (datetime.fromisoformat(iso_date).replace(tzinfo=None) - _SERIAL_EPOCH) / timedelta(days=1)

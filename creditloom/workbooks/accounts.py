@@ -30,56 +30,53 @@ def _array(labels: Iterable[str]) -> str:
     return f"array({', '.join(map(literal, labels))})"
 
 
-def _row_of(label: str, below: str = "0") -> str:
-    """The first row under ``below`` that carries ``label``."""
-    return f"array_min(filter(labels, found -> found.label = {label} AND found.row_no > {below}).row_no)"
+def _column(col_no: int | str) -> str:
+    """The cells of one column of the sheet."""
+    return f"filter(cells, cell -> cell.col_no = {col_no})"
 
 
-def _cell_in(column: str, row_no: str) -> str:
-    """The cell at ``row_no`` among the cells of one sheet column, or null."""
-    return f"get({column}, int(array_position({column}.row_no, {row_no})) - 1)"
+def _labels(cells: str) -> str:
+    return f"transform({cells}, cell -> trim(cell.text_value))"
+
+
+def _pick(cells: str, keys: str, wanted: str) -> str:
+    """For each ``wanted`` value the first of ``cells`` whose entry in the parallel array ``keys`` equals it."""
+    return f"transform({wanted}, key -> get({cells}, int(array_position({keys}, key)) - 1))"
 
 
 def inspect(decoded: DataFrame) -> DataFrame:
     """Give every file a ``status`` and ``reason``, and the account header if its status is "ok"."""
-    sheets = compute_once(
-        decoded, cells=f"get(filter(sheets, sheet -> sheet.name = {literal(ANALYSIS_SHEET)}), 0).cells"
+    analysis = f"get(filter(sheets, sheet -> sheet.name = {literal(ANALYSIS_SHEET)}), 0).cells AS cells"
+    files = compute_once(
+        decoded.selectExpr("*", analysis),
+        label_cells=f"sort_array({_column(LABEL_COLUMN)})",
+        beside=_column(FIRST_VALUE_COLUMN),
     )
-    labelled = compute_once(
-        sheets,
-        labels=f"""transform(filter(cells, cell -> cell.col_no = {LABEL_COLUMN}),
-            cell -> named_struct('label', trim(cell.text_value), 'row_no', cell.row_no))""",
-        beside=f"filter(cells, cell -> cell.col_no = {FIRST_VALUE_COLUMN})",
-    )
-    header_cells = f"transform({_array(HEADER_LABELS)}, label -> {_cell_in('beside', _row_of('label'))})"
-    examined = compute_once(
-        labelled,
-        irregular=f"""filter({_array(HEADER_LABELS)},
-            label -> size(filter(labels, found -> found.label = label)) != 1)""",
+    files = compute_once(files, labels=_labels("label_cells"), beside_rows="beside.row_no")
+    header_cells = _pick("beside", "beside_rows", _pick("label_cells", "labels", _array(HEADER_LABELS)) + ".row_no")
+    files = compute_once(
+        files,
+        irregular=f"filter({_array(HEADER_LABELS)}, label -> size(filter(labels, found -> found = label)) != 1)",
         header=f"transform({header_cells}, cell -> {cell_text('cell')})",
-        month_row=f"{_row_of(literal(ANCHOR_LABEL))} - 1",
+        month_row=f"{_pick('label_cells', 'labels', _array([ANCHOR_LABEL]))}[0].row_no - 1",
     )
     faults = [
         (f"NOT {ELIGIBLE}", "skipped", "NULL"),
         ("error IS NOT NULL", "unreadable", "error"),
-        ("cells IS NULL", "no_sheet", literal(f"no tab named {ANALYSIS_SHEET}")),
+        ("labels IS NULL", "no_sheet", literal(f"no tab named {ANALYSIS_SHEET}")),
         ("size(irregular) > 0", "bad_header", "concat('absent or repeated: ', array_join(irregular, ', '))"),
         ("month_row IS NULL", "no_anchor", literal(f"no row labelled {ANCHOR_LABEL}")),
     ]
-    judged = compute_once(
-        examined,
-        status=first_match(((fault, literal(status)) for fault, status, _ in faults), "'ok'"),
-        reason=first_match((fault, reason) for fault, _, reason in faults),
-    )
-    return judged.selectExpr(
+    status = first_match(((fault, literal(status)) for fault, status, _ in faults), "'ok'")
+    return files.selectExpr("*", f"{status} AS status").selectExpr(
         "path",
         "modified_at",
         f"{OWNER} AS credit_officer",
         "status",
-        "reason",
+        f"{first_match((fault, reason) for fault, _, reason in faults)} AS reason",
         *(f"IF(status = 'ok', header[{n}], NULL) AS {name}" for n, name in enumerate(HEADER_LABELS.values())),
         "cells",
-        "labels",
+        "label_cells",
         "month_row",
     )
 
@@ -89,33 +86,36 @@ def account_months(inspected: DataFrame) -> DataFrame:
 
     A month column has a date in the month row. The sheet's last column holds remarks, whatever it shows.
     """
-    blocks = compute_once(
+    files = compute_once(
         inspected.where("status = 'ok'"),
         last_column="array_max(cells.col_no)",
-        metric_rows=f"transform({_array(METRIC_LABELS)}, label -> {_row_of('label', below='month_row')})",
+        below="filter(label_cells, cell -> cell.row_no > month_row)",
     )
-    months = compute_once(
-        blocks,
-        months=f"""filter(cells, cell -> cell.row_no = month_row AND cell.number_value IS NOT NULL
-            AND cell.col_no >= {FIRST_VALUE_COLUMN} AND cell.col_no < last_column)""",
+    is_month = f"""cell.row_no = month_row AND cell.number_value IS NOT NULL
+        AND cell.col_no >= {FIRST_VALUE_COLUMN} AND cell.col_no < last_column"""
+    files = compute_once(files, months=f"filter(cells, cell -> {is_month})", labels=_labels("below"))
+    files = compute_once(
+        files,
+        metric_rows=_pick("below", "labels", _array(METRIC_LABELS)) + ".row_no",
+        month_columns=f"""transform(months, month -> struct(
+            {from_day_serial('month.number_value')} AS date,
+            array_max(months.col_no) - month.col_no AS period_order,
+            {_column('month.col_no')} AS figures))""",
     )
-    each_month = "transform(months, month -> struct(month.col_no, month.number_value, array_max(months.col_no)))"
-    columns = compute_once(
-        months.selectExpr("*", f"inline({each_month}) AS (month_column, serial, last_month_column)"),
-        figures="filter(cells, cell -> cell.col_no = month_column)",
-    )
-    metrics = compute_once(columns, metrics=f"transform(metric_rows, row_no -> {_cell_in('figures', 'row_no')})")
-    return metrics.selectExpr(
+    months = compute_once(files.selectExpr("*", "inline(month_columns)"), figure_rows="figures.row_no")
+    months = compute_once(months, metrics=_pick("figures", "figure_rows", "metric_rows"))
+
+    def metric(position: int, label: str) -> str:
+        return cell_text(f"metrics[{position}]") if label in TEXT_LABELS else f"metrics[{position}].number_value"
+
+    return months.selectExpr(
         "path",
         "modified_at",
         "credit_officer",
         *HEADER_LABELS.values(),
-        f"{from_day_serial('serial')} AS date",
-        "last_month_column - month_column AS period_order",
-        *(
-            f"{cell_text(f'metrics[{n}]') if label in TEXT_LABELS else f'metrics[{n}].number_value'} AS {name}"
-            for n, (label, name) in enumerate(METRIC_LABELS.items())
-        ),
+        "date",
+        "period_order",
+        *(f"{metric(position, label)} AS {name}" for position, (label, name) in enumerate(METRIC_LABELS.items())),
     )
 
 
