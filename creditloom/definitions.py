@@ -10,6 +10,9 @@ import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+# SQL can't open workbooks, so the definitions that rest on them expect these two results as tables.
+DECODED_TABLES = ("workbook_register", "workbook_account_months")
+
 
 def _texts() -> dict[str, str]:
     return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
