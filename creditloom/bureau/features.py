@@ -56,8 +56,8 @@ def digest(reports: DataFrame) -> DataFrame:
     """
     worst = (f"array_max(transform(open, account -> {signal})) AS {name}" for name, signal in CONDUCT.items())
     opened = compute_once(reports, open=OPEN_ACCOUNTS)
-    judged = compute_once(opened, conduct=f"IF(size(open) > 0, struct({', '.join(worst)}), NULL)")
-    return judged.drop("accounts", "open").withColumn("blob", F.expr("IF(status = 'ok', NULL, blob)"))
+    summarised = compute_once(opened, conduct=f"IF(size(open) > 0, struct({', '.join(worst)}), NULL)")
+    return summarised.drop("accounts", "open").withColumn("blob", F.expr("IF(status = 'ok', NULL, blob)"))
 
 
 def person_features(
@@ -71,7 +71,10 @@ def person_features(
     # A report yields one row for its conduct (number 0) and one per balance, so one pass serves both.
     entries = read_balance(
         digests.where(feed.has_subject).selectExpr(
-            *feed.subject, *feed.newer_first, "conduct", "posexplode(concat(array(NULL), balances)) AS (entry_no, entry)"
+            *feed.subject,
+            *feed.newer_first,
+            "conduct",
+            "posexplode(concat(array(NULL), balances)) AS (entry_no, entry)",
         )
     )
     usable, order, halves = feed.keeps_entry, feed.oldest_month_first(), OLDEST_FIRST

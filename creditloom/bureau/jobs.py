@@ -18,6 +18,11 @@ def read_digests(run: Run, feed: Feed) -> DataFrame:
     return features.digest(parse_reports(use_all_cores(run.read(feed.table))))
 
 
+def read_subjects(run: Run, feed: Feed) -> DataFrame:
+    """The features of each subject in one of the run's feeds."""
+    return features.person_features(read_digests(run, feed), feed, run.settings.on_zero)
+
+
 def read_enquiries(run: Run) -> DataFrame:
     """The raw rows of both of the run's feeds."""
     return use_all_cores(both_feeds(*run.read_all(LOAN_FEED.table, BORROWER_FEED.table)))
@@ -36,6 +41,23 @@ def build_bureau_features(run: Run, cohort: DataFrame) -> tuple[DataFrame, dict[
     return features.with_bureau_features(cohort, subjects).drop("n_individuals"), rejects
 
 
+def build_pooled_features(run: Run, cohort: DataFrame) -> DataFrame:
+    """Like ``build_bureau_features``, in a single pass that keeps no rejects."""
+    return features.with_bureau_features(cohort, read_subjects(run, LOAN_FEED))
+
+
+def build_latest_enquiry_features(run: Run, cohort: DataFrame) -> DataFrame:
+    """``cohort`` with the features from each person's last report before the decision."""
+    digests = features.digest(features.latest_reports(cohort, use_all_cores(run.read(LOAN_FEED.table))))
+    subjects = features.person_features(digests, LOAN_FEED, run.settings.on_zero, newest=True, keep_blank=True)
+    return features.with_bureau_features(cohort, subjects)
+
+
+def build_borrower_feed_features(run: Run, cohort: DataFrame) -> DataFrame:
+    """``cohort`` with the features from the last request about each borrower before the decision."""
+    return features.with_latest_request(cohort, read_subjects(run, BORROWER_FEED))
+
+
 def _publish_balances(run: Run, feed: Feed, name: str) -> DataFrame:
     balances, junk = entries.ordered_balances(parse_reports(use_all_cores(run.read(feed.table))), feed)
     return run.publish(name, balances, {f"{feed.table}_junk_months": junk})
@@ -82,7 +104,7 @@ def bureau_borrower_balances(spark: SparkSession, source: Source, output: str |
 
 def bureau_individual_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute debt, partial payments, cash advances and worst delinquency for each person on each loan."""
-    return features.person_features(read_digests(Run(spark, source), LOAN_FEED), LOAN_FEED, settings.on_zero)
+    return read_subjects(Run(spark, source, settings=settings), LOAN_FEED)
 
 
 def bureau_features(
@@ -107,17 +129,14 @@ def bureau_features_latest_enquiry(spark: SparkSession, source: Source, settings
     Unlike ``bureau_features``, it pools no enquiries and uses nothing that arrived afterwards.
     """
     run = Run(spark, source, settings=settings)
-    digests = features.digest(features.latest_reports(run.cohort, use_all_cores(run.read(LOAN_FEED.table))))
-    subjects = features.person_features(digests, LOAN_FEED, settings.on_zero, newest=True, keep_blank=True)
-    loans = features.with_bureau_features(run.cohort, subjects)
+    loans = build_latest_enquiry_features(run, run.cohort)
     return loans.selectExpr("loan_code", "def_ind", "n_individuals", *features.KEY_FEATURES)
 
 
 def borrower_feed_loan_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each cohort loan the five key bureau features from its borrower's last request, and its age."""
     run = Run(spark, source, settings=settings)
-    subjects = features.person_features(read_digests(run, BORROWER_FEED), BORROWER_FEED, settings.on_zero)
-    return features.with_latest_request(run.cohort, subjects).selectExpr(
+    return build_borrower_feed_features(run, run.cohort).selectExpr(
         "loan_code", "def_ind", "cbs_request_date", "age_days", "n_individuals", *features.KEY_FEATURES
     )
 

@@ -18,11 +18,12 @@ from creditloom.screening import jobs as screening
 from creditloom.streaming import jobs as streaming
 from creditloom.workbooks import jobs as workbooks
 
-_MODULES = (batch, snapshot, audit, cohort, bank, workbooks, financials, grades, bureau, screening, modelling, streaming)
+_ACROSS_SOURCES = (batch, snapshot, audit)
+_BY_TOPIC = (cohort, bank, workbooks, financials, grades, bureau, screening, modelling, streaming)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_ACROSS_SOURCES, *_BY_TOPIC)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")

@@ -15,6 +15,8 @@ from creditloom.modelling import stepwise
 from creditloom.modelling.challenger import cross_validate
 from creditloom.modelling.peers import peer_groups
 from creditloom.modelling.scorecard import Scorecard
+from creditloom.operators.grouping import union_all
+from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run, Source
 from creditloom.screening.accuracy import accuracy_ratios
 from creditloom.screening.matrix import build_matrix, cohort_matrix
@@ -27,9 +29,8 @@ RUNNING_STATUSES = ("ACTIVE",)
 FULL_MODEL_PENALTY = 10.0
 
 
-def _develop_scorecard(run: Run) -> DataFrame:
-    """Fit a scorecard on the run's shortlisted features and publish it."""
-    matrix = cohort_matrix(run)
+def _develop_scorecard(run: Run, matrix: DataFrame) -> DataFrame:
+    """Fit a scorecard on the shortlisted features of a materialised ``matrix`` and publish it."""
     decisions = dict(shortlist(matrix, run.settings.features).select("feature", "decision").collect())
     selected = [feature for feature in run.settings.features if decisions[feature.name] == "selected"]
     return run.publish("scorecard", Scorecard.fit(matrix, selected).to_table(run.spark))
@@ -47,7 +48,8 @@ def scorecard_points(
     600 points mean odds of 50 repaid to 1 defaulted, and every 20 more double them. The published
     ``scorecard`` also holds the bin limits, so scoring needs no training data.
     """
-    card = _develop_scorecard(Run(spark, source, output, settings))
+    run = Run(spark, source, output, settings)
+    card = _develop_scorecard(run, cohort_matrix(run))
     return card.select("feature", "bin_no", "woe", "slope", "intercept", "points")
 
 
@@ -60,11 +62,17 @@ def active_loan_scoring(
     features are built by the same code as in development.
     """
     run = Run(spark, source, output, settings)
-    if run.table("scorecard").version() is None:
-        _develop_scorecard(run)
-    card = Scorecard.from_table(run.table("scorecard").read())
-    running = replace(settings.cohort, statuses=RUNNING_STATUSES, start=None, cutoff=None)
-    matrix = build_matrix(run, select_cohort(run.read("loans"), running), [each.feature for each in card.features])
+    rule = replace(settings.cohort, statuses=RUNNING_STATUSES, start=None, cutoff=None)
+    running, saved = select_cohort(run.read("loans"), rule), run.table("scorecard")
+    if saved.version() is None:
+        # One pass over the evidence serves the development and the running loans.
+        loans = union_all([run.cohort, running.selectExpr("*", "TRUE AS is_running")])
+        both = materialise(build_matrix(run, loans, settings.features, "is_running"))
+        card = Scorecard.from_table(_develop_scorecard(run, both.where("is_running IS NULL")))
+        matrix = both.where("is_running")
+    else:
+        card = Scorecard.from_table(saved.read())
+        matrix = build_matrix(run, running, [binned.feature for binned in card.features])
     return run.publish("active_loan_scores", card.score(matrix, "loan_code"))
 
 

@@ -112,7 +112,7 @@ def search(
 ) -> tuple[DataFrame, Scorecard]:
     """The steps taken, one row each, and the scorecard they end at.
 
-    Of the loans before ``recent_from``, two borrowers in three give the bins and slopes, and the third judges
+    Of the loans before ``recent_from``, two borrowers in three give the bins and slopes, and the third chooses
     the moves. Recent loans play no part in the search, so their ratio shows how much of the gain is real.
     """
     spark = table.sparkSession

@@ -1,6 +1,6 @@
 """Connected components of nodes that share links.
 
-Edges always point to a smaller node. A step contracts bounded blocks of edges to stars inside tasks, then
+Edges always point to a smaller node. A step collapses bounded blocks of edges to stars inside tasks, then
 moves every edge on to its parent's parent. That halves long chains, so the number of steps grows with the
 logarithm of their length (after Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
 """
@@ -20,6 +20,7 @@ from creditloom.operators.lineage import materialise, stage
 
 TIES_PER_BLOCK = 500_000
 
+_TIES_WORTH_A_TASK = 10_000
 _EDGE = "node bigint, parent bigint"
 
 
@@ -36,7 +37,7 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes[children], "parent": nodes[root][children]})
 
 
-def _contract(edges: DataFrame, blocks: int) -> DataFrame:
+def _collapse(edges: DataFrame, blocks: int) -> DataFrame:
     # The first pass leaves a node one edge per batch, so a well-connected node can't flood its block.
     thinned = edges.mapInPandas(lambda batches: map(_stars, batches), _EDGE)
     return thinned.groupBy(F.expr(f"pmod(xxhash64(node), {blocks})")).applyInPandas(_stars, _EDGE)
@@ -49,18 +50,19 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def count_blocks(ties: DataFrame, ties_per_block: int) -> int:
-    """How many blocks it takes to keep each near ``ties_per_block``."""
-    return max(1, math.ceil(ties.count() / ties_per_block))
+    """Enough blocks to keep each near ``ties_per_block``, and to use all cores once each has enough to do."""
+    n_ties, cores = ties.count(), ties.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(n_ties / ties_per_block), min(cores, n_ties // _TIES_WORTH_A_TASK))
 
 
 def connected_components(ties: DataFrame, ties_per_block: int = TIES_PER_BLOCK) -> DataFrame:
     """For materialised rows of (``node``, ``link``), each node with its ``component``'s smallest node."""
     blocks = count_blocks(ties, ties_per_block)
     edges = salted_join(ties, aggregate(ties, ["link"], "min(node) AS parent"), ["link"]).select("node", "parent")
-    edges = stage(_contract(edges.where("node != parent"), blocks))
+    edges = stage(_collapse(edges.where("node != parent"), blocks))
     while not _only_stars(edges):
         onward = aggregate(edges, ["node"], "min(parent) AS onward").withColumnRenamed("node", "parent")
         jumped = salted_join(edges, onward, ["parent"], "left")
-        edges = stage(_contract(jumped.selectExpr("node", "coalesce(onward, parent) AS parent"), blocks))
+        edges = stage(_collapse(jumped.selectExpr("node", "coalesce(onward, parent) AS parent"), blocks))
     nodes = ties.select("node").distinct()
     return materialise(nodes.join(edges, "node", "left").selectExpr("node", "coalesce(parent, node) AS component"))

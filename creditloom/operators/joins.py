@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.grouping import aggregate, union_all
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 

@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="creditloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            if not named and context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="creditloom-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def unique_name(purpose: str) -> str:

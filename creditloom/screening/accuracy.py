@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.numbers import exact_product
 from creditloom.operators.grouping import aggregate
 from creditloom.operators.ordered import SLICE, range_slices, running_totals
 from creditloom.screening.catalogue import Feature, for_every_feature, long_values
@@ -47,8 +46,8 @@ def pool_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     ``net_pairs`` counts the rightly minus the wrongly ordered pairs within a run; merging adds those across.
     """
     so_far = f"OVER (PARTITION BY {', '.join(by)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    # A run's own pairs enter both products and cancel.
-    across = f"{exact_product('n_default', 'repaid_so_far')} - {exact_product('n_repaid', 'default_so_far')}"
+    # A run's own pairs enter both products and cancel. Doubles can't overflow, and are exact up to 2^53 pairs.
+    across = "double(n_default) * repaid_so_far - double(n_repaid) * default_so_far"
     return aggregate(
         runs.selectExpr("*", f"sum(n_default) {so_far} AS default_so_far", f"sum(n_repaid) {so_far} AS repaid_so_far"),
         by,
@@ -61,7 +60,7 @@ def ratios_of_pooled(pooled: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``accuracy_ratio`` and coverage of fully pooled runs; the ratio is null if a label is absent."""
     return pooled.selectExpr(
         *by,
-        f"try_divide(double(net_pairs), double({exact_product('n_default', 'n_repaid')})) AS accuracy_ratio",
+        "try_divide(net_pairs, double(n_default) * n_repaid) AS accuracy_ratio",
         "n_default",
         "n_default + n_repaid AS n_present",
         "n_loans AS n_total",
@@ -86,8 +85,8 @@ def screen(table: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 
 def with_rank(report: DataFrame) -> DataFrame:
-    """Number the rows of a report, one per feature, from the strongest."""
-    strongest_first = "ORDER BY accuracy_ratio DESC NULLS LAST, feature"
+    """Number the features of each family in a report from the strongest."""
+    strongest_first = "PARTITION BY family ORDER BY accuracy_ratio DESC NULLS LAST, feature"
     return report.selectExpr("*", f"row_number() OVER ({strongest_first}) AS feature_rank")
 
 

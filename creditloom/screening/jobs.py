@@ -1,4 +1,4 @@
-"""Jobs that build the features from the raw inputs and judge them."""
+"""Jobs that build the features from the raw inputs and assess them."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.bureau.jobs import build_borrower_feed_features
 from creditloom.cohort.selection import check_one_row_per_loan
 from creditloom.financials.jobs import build_financial_features, build_known_financial_features
+from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run, Source
 from creditloom.screening import accuracy, bins, curves, quality, redundancy, uncertainty
 from creditloom.screening.approximate import screen_approximately
 from creditloom.screening.catalogue import WORKBOOK_FEATURES, long_values, of_family
-from creditloom.screening.matrix import build_matrix, cohort_matrix
+from creditloom.screening.matrix import FAMILIES_WITHOUT_HINDSIGHT, build_matrix, cohort_matrix
 from creditloom.settings import DEFAULTS, Settings
 
 
@@ -36,6 +38,16 @@ def screening_report(
     return run.publish("screening_report", accuracy.screen(cohort_matrix(run), settings.features))
 
 
+def screening_report_known_at_decision(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Screen every feature without the statement lines and bureau reports that came after the decision.
+
+    This is the power to expect from a feature on new applications, where no hindsight is to be had.
+    """
+    run = Run(spark, source, settings=settings)
+    matrix = build_matrix(run, run.cohort, settings.features, families=FAMILIES_WITHOUT_HINDSIGHT)
+    return accuracy.screen(materialise(matrix), settings.features)
+
+
 def approx_screening_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen every feature without sorting the loans; each ratio comes with an error bound of at most 0.01."""
     return screen_approximately(_matrix(spark, source, settings), settings.features)
@@ -45,7 +57,7 @@ def bank_feature_screening(spark: SparkSession, source: Source, settings: Settin
     """Rank the six-month bank-statement features by how well they predict default."""
     features = of_family(settings.features, "bank")
     report = accuracy.screen(cohort_matrix(Run(spark, source, settings=settings), features), features)
-    return accuracy.with_rank(report.drop("family", "higher_is_better"))
+    return accuracy.with_rank(report).drop("family", "higher_is_better")
 
 
 def workbook_feature_screening(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,6 +67,13 @@ def workbook_feature_screening(spark: SparkSession, source: Source, settings: Se
     return report.selectExpr("feature", "accuracy_ratio AS raw_accuracy_ratio", *accuracy.COVERAGE)
 
 
+def borrower_feed_screening(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Screen the bureau features as the borrower-keyed feed gives them, to see whether that feed is worth using."""
+    run = Run(spark, source, settings=settings)
+    loans = materialise(build_borrower_feed_features(run, run.cohort))
+    return accuracy.screen(loans, of_family(settings.features, "bureau")).drop("family", "higher_is_better")
+
+
 def screening_by_segment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen every feature per origination year and per product, to see whether its power holds up."""
     return accuracy.screen_segments(_matrix(spark, source, settings), settings.features)

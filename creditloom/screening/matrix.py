@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from creditloom.bank.jobs import build_bank_features
-from creditloom.bureau.entries import LOAN_FEED
-from creditloom.bureau.features import person_features, with_bureau_features
-from creditloom.bureau.jobs import read_digests
-from creditloom.financials.jobs import build_financial_features
+from creditloom.bureau.jobs import build_latest_enquiry_features, build_pooled_features
+from creditloom.financials.jobs import build_financial_features, build_known_financial_features
 from creditloom.grades.jobs import build_grade_features
 from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run
 from creditloom.screening.catalogue import Feature, of_family
-from creditloom.workbooks.features import with_workbook_features
-from creditloom.workbooks.jobs import borrower_months, read_workbooks
+from creditloom.workbooks.jobs import build_plain_workbook_features
 
 LOAN_COLUMNS = ("loan_code", "borrower_id", "product_id", "created_at", "def_ind")
 
@@ -29,41 +26,41 @@ class Family(NamedTuple):
     build: Callable[[Run, DataFrame], DataFrame]
 
 
-def _bureau(run: Run, cohort: DataFrame) -> DataFrame:
-    return with_bureau_features(cohort, person_features(read_digests(run, LOAN_FEED), LOAN_FEED, run.settings.on_zero))
-
-
-def _workbook(run: Run, cohort: DataFrame) -> DataFrame:
-    return with_workbook_features(cohort, borrower_months(run, read_workbooks(run)), run.settings.on_zero)
-
-
 # In the order in which they are joined: the two keyed by loan code share a shuffle, and the widest come last.
 FAMILIES = {
     "bank": Family(("bank_statements",), build_bank_features),
     "grade": Family(("grades",), build_grade_features),
-    "bureau": Family((LOAN_FEED.table,), _bureau),
-    "workbook": Family(("bank_workbooks", "aliases"), _workbook),
+    "bureau": Family(("bureau_loan_feed",), build_pooled_features),
+    "workbook": Family(("bank_workbooks", "aliases"), build_plain_workbook_features),
     "financial": Family(("balance_sheet", "income_statement"), build_financial_features),
 }
 
+# The same features without what was entered after the decision, for the sources that record when that was.
+FAMILIES_WITHOUT_HINDSIGHT = FAMILIES | {
+    "bureau": FAMILIES["bureau"]._replace(build=build_latest_enquiry_features),
+    "financial": FAMILIES["financial"]._replace(build=build_known_financial_features),
+}
+
 
-def assemble(cohort: DataFrame, tables: dict[str, DataFrame], features: Sequence[Feature]) -> DataFrame:
-    """The cohort's key columns and ``features``, each taken from the table of its family."""
+def assemble(cohort: DataFrame, tables: Mapping[str, DataFrame], features: Sequence[Feature]) -> DataFrame:
+    """The cohort's key columns and ``features``, each taken from the finished table of its family."""
     matrix = cohort.selectExpr(*LOAN_COLUMNS)
-    for family in dict.fromkeys(feature.family for feature in features):
+    for family, table in tables.items():
         columns = [feature.name for feature in of_family(features, family)]
-        matrix = matrix.join(tables[family].selectExpr("loan_code", *columns), "loan_code", "left")
-    return matrix.selectExpr(*LOAN_COLUMNS, *(feature.name for feature in features))
-
-
-def build_matrix(run: Run, cohort: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """One row per loan of ``cohort`` with ``features``. Only the inputs of their families are read."""
-    families = [family for name, family in FAMILIES.items() if of_family(features, name)]
-    run.read_all(*(table for family in families for table in family.inputs))
-    matrix = cohort.selectExpr("id", *LOAN_COLUMNS)
-    for family in families:
+        matrix = matrix.join(table.selectExpr("loan_code", *columns), "loan_code", "left")
+    return matrix
+
+
+def build_matrix(
+    run: Run, cohort: DataFrame, features: Sequence[Feature], *keep: str, families: Mapping[str, Family] = FAMILIES
+) -> DataFrame:
+    """The cohort's key columns, ``keep`` and ``features``. Only the inputs of their families are read."""
+    needed = [family for name, family in families.items() if of_family(features, name)]
+    run.read_all(*(table for family in needed for table in family.inputs))
+    matrix = cohort.selectExpr("id", *LOAN_COLUMNS, *keep)
+    for family in needed:
         matrix = family.build(run, matrix)
-    return matrix.selectExpr(*LOAN_COLUMNS, *(feature.name for feature in features))
+    return matrix.selectExpr(*LOAN_COLUMNS, *keep, *(feature.name for feature in features))
 
 
 def cohort_matrix(run: Run, features: Sequence[Feature] | None = None) -> DataFrame:

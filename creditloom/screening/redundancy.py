@@ -72,7 +72,9 @@ def rank_correlations(table: DataFrame, features: Sequence[Feature]) -> DataFram
 
 
 def _decide(report: Sequence[Row], close: set[frozenset[str]], min_accuracy_ratio: float) -> Iterator[tuple]:
-    strongest_first = sorted(report, key=lambda row: (row.accuracy_ratio is None, -(row.accuracy_ratio or 0), row.feature))
+    strongest_first = sorted(
+        report, key=lambda row: (row.accuracy_ratio is None, -(row.accuracy_ratio or 0), row.feature)
+    )
     selected: list[str] = []
     for rank, row in enumerate(strongest_first, start=1):
         feature, ratio = row.feature, row.accuracy_ratio

@@ -29,6 +29,14 @@ class FileSystem:
         """Whether ``path`` is a single file."""
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in and under ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def names(self, folder: str) -> list[str]:
+        """The names of the entries in ``folder``."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The last path in ``folder``, by name, that matches a glob ``pattern``."""
         matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))

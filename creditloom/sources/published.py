@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from creditloom.operators.grouping import aggregate, union_all
 from creditloom.sources.filesystem import FileSystem
 
-# Upserts store only the changed rows; beyond this many folders they are folded into one.
-MAX_UPSERT_FOLDERS = 8
+# Appends and upserts store only their own rows; beyond this many folders, the newer ones are merged.
+MAX_FOLDERS = 8
 
 Stamp = str | int | None
 
@@ -50,9 +50,7 @@ class PublishedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"nothing is published under {self.path}")
+        version = self._current()
         return self._rows(StructType.fromJson(version.schema), version.folders, version.keys)
 
     def replace(
@@ -79,11 +77,28 @@ class PublishedTable:
             raise ValueError(f"{self.path} is keyed by {previous.keys}, not {list(keys)}")
         added = self._write(rows)
         folders = [*stored, added]
-        if keys and len(folders) > MAX_UPSERT_FOLDERS:
-            folders = [self._write(self._rows(rows.schema, folders, keys))]
+        if len(folders) > MAX_FOLDERS:
+            folders = self._merge_newer(rows.schema, folders, keys)
         self._commit(previous, rows.schema, folders, list(keys), stamp)
         return self._rows(rows.schema, [added])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current version doesn't use, for a retention job to remove while no job runs."""
+        stored = {f"data/{name}" for name in self._files.names(f"{self.path}/data")}
+        return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._current().folders))]
+
+    def _current(self) -> Version:
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"nothing is published under {self.path}")
+        return version
+
+    def _merge_newer(self, schema: StructType, folders: list[str], keys: Sequence[str]) -> list[str]:
+        """Merge the last folders, rewriting an older one only once those after it have outgrown it."""
+        sizes = [self._files.size(f"{self.path}/{folder}") for folder in folders]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(folders) - 2)
+        return [*folders[:first], self._write(self._rows(schema, folders[first:], keys))]
+
     def _write(self, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")

@@ -4,6 +4,7 @@ SELECT id AS loan_id, created_at, count(DISTINCT cbs_individual_id_number) AS n_
        max(created_time) AS last_enquiry_time
 FROM loans
 LEFT JOIN bureau_reports report
-    ON report.loan_id = id AND report.status = 'ok' AND created_time BETWEEN created_at - INTERVAL 720 HOUR AND created_at
+    ON report.loan_id = id AND report.status = 'ok'
+   AND created_time BETWEEN created_at - INTERVAL 720 HOUR AND created_at
 WHERE created_at IS NOT NULL
 GROUP BY id, created_at

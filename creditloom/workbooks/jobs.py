@@ -42,6 +42,11 @@ def build_workbook_features(run: Run, cohort: DataFrame) -> tuple[DataFrame, dic
     return table, workbook_rejects(run, inspected)
 
 
+def build_plain_workbook_features(run: Run, cohort: DataFrame) -> DataFrame:
+    """Like ``build_workbook_features``, in a single pass that keeps no rejects."""
+    return features.with_workbook_features(cohort, borrower_months(run, read_workbooks(run)), run.settings.on_zero)
+
+
 def side_by_side(workbook_table: DataFrame, bank_table: DataFrame) -> DataFrame:
     """The workbook feature table with the key features of the bank feature table."""
     return attach(workbook_table, bank_table.select("loan_code", *KEY_FEATURES), ["loan_code"])

@@ -52,7 +52,7 @@ def sample(spark, data_dir):
 
 @pytest.fixture(scope="session")
 def large(spark, data_dir):
-    """A book with enough defaults to judge models and estimates."""
+    """A book with enough defaults to assess models and estimates."""
     return Book(spark, data_dir / "sf0.1")
 
 

@@ -154,7 +154,8 @@ def awkward_inputs(seed):
             },
         ),
         "bureau_borrower_feed": draw.repeated(
-            60, lambda: {"borrower_id": draw.borrower(), "cbs_request_date": draw.maybe(draw.day()), "blob": _report(draw)}
+            60,
+            lambda: {"borrower_id": draw.borrower(), "cbs_request_date": draw.maybe(draw.day()), "blob": _report(draw)},
         ),
         "bank_workbooks": _files(draw, 45, _workbook),
         "grade_sheets": _files(draw, 12, _grade_sheet),

@@ -46,8 +46,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
         assert list(found) == list(wanted)
-        differing = {name: (found[name], wanted[name]) for name in found if not _same(found[name], wanted[name], tolerance)}
-        assert not differing, f"{differing} in {found}"
+        differing = {name: wanted[name] for name in found if not _same(found[name], wanted[name], tolerance)}
+        assert not differing, f"expected {differing} in {found}"
 
 
 def connect(folder):
@@ -56,7 +56,8 @@ def connect(folder):
     for table in SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
         database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    register, months = plain_workbooks.read_folders(database.execute("SELECT path, content FROM bank_workbooks").fetchall())
+    files = database.execute("SELECT path, content FROM bank_workbooks").fetchall()
+    register, months = plain_workbooks.read_folders(files)
     database.register("workbook_register", register)
     database.register("workbook_account_months", months)
     return database

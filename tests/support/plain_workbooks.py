@@ -105,7 +105,8 @@ def read_table_rows(files, columns):
     """The rows under the named header cells of the first tab of (path, content) pairs."""
     for path, content in files:
         grid = next(iter((read_grids(content) or {}).values()), {})
-        places = {name: min((c for (r, c), v in grid.items() if r == 1 and v == name), default=None) for name in columns}
+        leftmost = {value: column for (row, column), value in sorted(grid.items(), reverse=True) if row == 1}
+        places = {name: leftmost.get(name) for name in columns}
         if is_eligible(path) and all(places.values()):
             for row in sorted({row for row, column in grid if row > 1 and column in places.values()}):
                 yield {"path": path, "row_no": row, **{name: as_text(grid.get((row, c))) for name, c in places.items()}}

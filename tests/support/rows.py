@@ -76,7 +76,8 @@ def package(sheets, shared=""):
     """An xlsx file from the XML of each tab's rows and of the shared strings."""
     tabs = "".join(f'<sheet name="{name}" r:id="s{n}"/>' for n, name in enumerate(sheets))
     links = "".join(
-        f'<Relationship Id="s{n}" Type="{_LINKS}/worksheet" Target="worksheets/tab{n}.xml"/>' for n in range(len(sheets))
+        f'<Relationship Id="s{n}" Type="{_LINKS}/worksheet" Target="worksheets/tab{n}.xml"/>'
+        for n in range(len(sheets))
     )
     links += f'<Relationship Id="t" Type="{_LINKS}/sharedStrings" Target="sharedStrings.xml"/>'
     parts = {

@@ -90,4 +90,5 @@ def test_estimated_percentiles_have_nearly_the_right_rank(request, book):
     for (period, measure, percentile), row in estimates.items():
         amounts = periods[period][f"{measure}_sgd"].dropna()
         assert row["n_values"] == len(amounts)
-        assert 100 * np.mean(amounts < row["estimate"]) - 0.3 <= percentile <= 100 * np.mean(amounts <= row["estimate"]) + 0.3
+        below, up_to = np.mean(amounts < row["estimate"]), np.mean(amounts <= row["estimate"])
+        assert 100 * below - 0.3 <= percentile <= 100 * up_to + 0.3

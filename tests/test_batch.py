@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from creditloom import cli
-from creditloom.cohort.selection import GrainError
+from creditloom.cohort.selection import CohortRule, GrainError
 from creditloom.config import parse_config
 from creditloom.financials.labels import LABEL_RULES, Rule
 from creditloom.plans.batch import full_batch_run
@@ -34,6 +34,7 @@ TABLES = (
     "bureau_enquiry_features",
     "screening_report",
 )
+REJECTS = ("rejected_workbooks", "unresolved_holders", "bureau_loan_feed_rejects", "bureau_borrower_feed_rejects")
 
 
 def republished(run, settings=DEFAULTS):
@@ -64,8 +65,9 @@ def test_the_batch_resumes_after_a_stop_and_redoes_only_what_has_changed(spark,
         expected = awkward.defined(name)
         assert_same_rows(run.table(name).read(), expected)
         defaults = pc.sum(expected["def_ind"]).as_py() if "def_ind" in expected.column_names else None
-        assert list(summary[name].values()) == [name, len(expected), defaults, sum(c.null_count for c in expected.columns)]
-    for name in ("rejected_workbooks", "unresolved_holders", "bureau_loan_feed_rejects", "bureau_borrower_feed_rejects"):
+        nulls = sum(column.null_count for column in expected.columns)
+        assert list(summary[name].values()) == [name, len(expected), defaults, nulls]
+    for name in REJECTS:
         assert not run.table(name).read().isEmpty()
 
     pq.write_table(awkward.input("grades").slice(5), tmp_path / "in" / "grades.parquet")
@@ -121,7 +123,7 @@ def test_a_config_file_changes_only_what_it_names():
         inputs.bank_workbooks = { kind = "folders", path = "officers" }
         """
     )
-    assert (settings.cohort.products, settings.cohort.cutoff, settings.cohort.country) == ((8,), datetime(2018, 12, 31), "SG")
+    assert settings.cohort == CohortRule(products=(8,), cutoff=datetime(2018, 12, 31))
     assert (settings.rates, settings.features) == ({"USD": 1.4}, (Feature("bank", "balance_sgd_min", True),))
     assert settings.label_rules["income"].rules == (Rule("revenue", ("turnover",)),)
     assert settings.label_rules["balance"] == LABEL_RULES["balance"]

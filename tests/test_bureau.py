@@ -40,7 +40,8 @@ def test_only_one_complete_object_is_a_report(spark, parse):
 
 @pytest.mark.parametrize("parse", [parse_headers, parse_reports])
 def test_numbers_are_kept_as_written(spark, parse):
-    blob = '{"cbs_individual_id_number": 12345678901234567890123, "cbs_risk_grade": 1e3, "cbs_number_of_accounts" : 2.50}'
+    blob = """{"cbs_individual_id_number": 12345678901234567890123,
+        "cbs_risk_grade": 1e3, "cbs_number_of_accounts" : 2.50}"""
     assert parse(feed(spark, [blob])).select(*HEADER).first() == ("12345678901234567890123", "1e3", "2.50")
 
 
@@ -85,7 +86,8 @@ def test_a_loan_keeps_one_row_and_its_rejects_are_published(spark, tmp_path):
     assert [row.worst_dq_status_l6m for row in jobs.bureau_features(spark, folder, tmp_path / "out").collect()] == [4]
     rejects = Run(spark, folder, tmp_path / "out").table("bureau_loan_feed_rejects").read()
     junk = '{"year_month":"page 2","unsecured_bal_int_bearing":"1"}'
-    assert dict(rejects.select("reason", "content").collect()) == {"bad_json": "{", "no_report": None, "junk_month": junk}
+    expected = {"bad_json": "{", "no_report": None, "junk_month": junk}
+    assert dict(rejects.select("reason", "content").collect()) == expected
 
 
 @pytest.mark.parametrize("book", ["large", "awkward"])
@@ -102,4 +104,5 @@ def test_estimated_people_are_close_to_the_true_counts(request, book):
         month = start.year * 12 + start.month
         in_year = {person for earlier in range(month - 11, month + 1) for person in asked.get(earlier, ())}
         assert row["n_enquiries"] == len(asked[month])
-        assert (row["people_month"], row["people_12m"]) == pytest.approx((len(set(asked[month])), len(in_year)), rel=0.03)
+        assert row["people_month"] == pytest.approx(len(set(asked[month])), rel=0.03)
+        assert row["people_12m"] == pytest.approx(len(in_year), rel=0.03)

@@ -7,7 +7,7 @@ import pytest
 from creditloom.financials import jobs
 from creditloom.financials.labels import LABEL_RULES, label_mapping
 from creditloom.financials.lines import borrower_figures, filing_loans, stack_statements
-from creditloom.financials.panels import periods
+from creditloom.financials.panels import BALANCE_SHEET, INCOME_STATEMENT, periods
 from creditloom.financials.point_in_time import with_known_financial_features
 from creditloom.financials.ratios import with_financial_features, with_ratios
 from creditloom.financials.refresh import FeatureStore
@@ -20,7 +20,8 @@ from tests.support.rows import frame, loan
 
 def line(number, label, value, year=2017, entered="2018-01-01"):
     entered = entered and datetime.fromisoformat(entered)
-    return {"loan_code": f"L{number}", "date": date(year, 12, 31), "level_2": label, "value": value, "created_time": entered}
+    period = date(year, 12, 31)
+    return {"loan_code": f"L{number}", "date": period, "level_2": label, "value": value, "created_time": entered}
 
 
 def income(spark, *lines):
@@ -47,24 +48,28 @@ def filers(spark):
     ],
 )
 def test_which_version_gives_the_figure(spark, filers, loser, winner):
-    assert borrower_figures(income(spark, loser, winner), filers, LABEL_RULES).select("value").collect() == [(winner["value"],)]
+    figures = borrower_figures(income(spark, loser, winner), filers, LABEL_RULES)
+    assert [row.value for row in figures.collect()] == [winner["value"]]
 
 
 def test_growth_compares_with_the_previous_period_however_old_and_keeps_its_sign(spark, filers):
-    lines = [line(1, "revenue", 100, 2014), line(1, "net profit", -10, 2014), line(1, "revenue", 150), line(1, "net profit", 10)]
+    lines = [line(1, "revenue", 100, 2014), line(1, "net profit", -10, 2014)]
+    lines += [line(1, "revenue", 150), line(1, "net profit", 10)]
     ratios = with_ratios(periods(borrower_figures(income(spark, *lines), filers, LABEL_RULES)))
-    found = ratios.select("recency_order_income_statement", "sales_growth", "profit_growth", "recency_order_balance_sheet")
+    found = ratios.select(INCOME_STATEMENT.recency, "sales_growth", "profit_growth", BALANCE_SHEET.recency)
     assert sorted(found.collect()) == [(0, 0.5, -2, None), (1, None, None, None)]
 
 
 def test_loans_with_only_future_periods_stay_unless_asked_otherwise(spark, filers):
     reported = periods(borrower_figures(income(spark, line(2, "revenue", 5, 2018)), filers, LABEL_RULES))
     for drop, expected in ((False, {"L1": None, "L2": 5, "L3": None}), (True, {"L2": 5, "L3": None})):
-        assert dict(with_financial_features(filers, reported, drop).select("loan_code", "revenue").collect()) == expected
+        loans = with_financial_features(filers, reported, drop)
+        assert dict(loans.select("loan_code", "revenue").collect()) == expected
 
 
 def test_a_restatement_reaches_earlier_loans_only_with_hindsight(spark, filers):
-    lines = income(spark, line(1, "revenue", 100), line(2, "revenue", 120, entered="2019-06-01"), line(3, "revenue", 7, entered=None))
+    restated, undated = line(2, "revenue", 120, entered="2019-06-01"), line(3, "revenue", 7, entered=None)
+    lines = income(spark, line(1, "revenue", 100), restated, undated)
     hindsight = with_financial_features(filers, periods(borrower_figures(lines, filers, LABEL_RULES)))
     known = with_known_financial_features(filers, lines, filers, LABEL_RULES)
     assert dict(hindsight.select("loan_code", "revenue").collect()) == {"L1": 120, "L2": 120, "L3": 7}
@@ -72,7 +77,8 @@ def test_a_restatement_reaches_earlier_loans_only_with_hindsight(spark, filers):
 
 
 def test_a_period_whose_figures_were_blanked_is_no_longer_known(spark, filers):
-    lines = income(spark, line(1, "revenue", 1, 2016), line(1, "revenue", 2), line(1, "revenue", None, entered="2019-01-01"))
+    blanked = line(1, "revenue", None, entered="2019-01-01")
+    lines = income(spark, line(1, "revenue", 1, 2016), line(1, "revenue", 2), blanked)
     known = with_known_financial_features(filers, lines, filers, LABEL_RULES)
     assert dict(known.select("loan_code", "revenue").collect()) == {"L1": 2, "L2": 1, "L3": None}
 
@@ -112,7 +118,7 @@ def test_suggestions_ignore_case_and_leave_strange_labels_alone(spark):
     labels = ["revenue", "gross profit", "net profit", " REVENUE ", "Revenue", "gros profit", "staff welfare", ""]
     mapping = label_mapping(income(spark, *(line(1, label, 1) for label in labels)), LABEL_RULES)
     found = keyed(suggest_metrics(mapping, LABEL_RULES), "label")
-    expected = {" REVENUE ": "revenue", "Revenue": "revenue", "gros profit": "gross_profit", "staff welfare": None, "": None}
+    expected = dict(zip(labels[3:], ["revenue", "revenue", "gross_profit", None, None]))
     assert {label: row["suggested_metric"] for label, row in found.items()} == expected
     assert found[" REVENUE "]["confidence"] == found["Revenue"]["confidence"] == 1 > found["gros profit"]["confidence"]
     assert found["staff welfare"]["confidence"] is None

@@ -27,7 +27,8 @@ def assert_cases(spark, expression, schema, cases):
 
 
 @pytest.mark.parametrize(
-    "value", ["it's", "back\\slash\\", "${x}", "line\nbreak", 7, True, 0.1, -INF, date(2019, 2, 3), datetime(2019, 2, 3, 4)]
+    "value",
+    ["it's", "back\\slash\\", "${x}", "line\nbreak", 7, True, 0.1, -INF, date(2019, 2, 3), datetime(2019, 2, 3, 4)],
 )
 def test_literals_round_trip(spark, value):
     assert evaluate(spark, literal(value), "x int", [0]) == [value]
@@ -55,7 +56,8 @@ def test_only_plain_decimals_are_numbers(spark):
 
 
 def test_worse_of_two_needs_the_first(spark):
-    assert_cases(spark, numbers.worse_of("a", "b"), "a int, b int", {(1, 3): 3, (9, 1): 9, (2, None): 2, (None, 8): None})
+    cases = {(1, 3): 3, (9, 1): 9, (2, None): 2, (None, 8): None}
+    assert_cases(spark, numbers.worse_of("a", "b"), "a int, b int", cases)
     assert_cases(spark, numbers.worse_of("a", "b", skip_missing=True), "a int, b int", {(None, 8): 8})
 
 

@@ -77,5 +77,6 @@ def test_features_come_from_sheets_directly_or_through_their_table(spark, tmp_pa
 
     jobs.grade_sheet_upsert(spark, run.inputs, run.output)
     rejected = keyed(run.table("rejected_grade_sheets").read(), "path")
-    assert rejected["Ann/narrow.xlsx"]["reason"] == "cbs_risk_grade_2" and rejected["Ann/empty.xlsx"]["status"] == "unreadable"
+    assert rejected["Ann/narrow.xlsx"]["reason"] == "cbs_risk_grade_2"
+    assert rejected["Ann/empty.xlsx"]["status"] == "unreadable"
     assert run.table("grade_rows_without_loan").read().select("path", "row_no").collect() == [("Ann/good.xlsx", 3)]

@@ -42,7 +42,8 @@ def scorecard_rows_per_loan(book, values):
     loans = defaultdict(dict)
     for row in records(values):
         if row["feature"] in bins:
-            loans[row["loan_code"]][row["feature"]] = card.get((row["feature"], bin_of(row["risk"], bins[row["feature"]])))
+            feature = row["feature"]
+            loans[row["loan_code"]][feature] = card.get((feature, bin_of(row["risk"], bins[feature])))
     return loans
 
 
@@ -100,7 +101,8 @@ def test_without_defaults_there_is_no_model(spark):
 def test_the_logistic_model_is_calibrated_and_beats_any_single_feature(large, tmp_path):
     predictions = records(jobs.logistic_default_model(large.spark, large.folder, tmp_path))
     train, test = ([row for row in predictions if row["split"] == split] for split in ("train", "test"))
-    best = max(row["accuracy_ratio"] for row in records(large.defined("screening_by_segment")) if row["segment"] == "2019")
+    segments = records(large.defined("screening_by_segment"))
+    best = max(row["accuracy_ratio"] for row in segments if row["segment"] == "2019")
     assert all(0 < row["default_probability"] < 1 for row in predictions)
     assert sum(row["default_probability"] - row["def_ind"] for row in train) == pytest.approx(0, abs=1e-5)
     assert ratio_of(test) > best
@@ -115,7 +117,8 @@ def test_the_logistic_model_is_calibrated_and_beats_any_single_feature(large, tm
 
 def test_test_labels_do_not_reach_the_logistic_model(sample):
     flipped = "IF(created_at >= '2019-01-01' AND status LIKE 'SET-%', 'SET-DEFAULT', status)"
-    Run(sample.spark, sample.folder).read("loans").withColumn("status", F.expr(flipped)).createOrReplaceTempView("flipped")
+    loans = Run(sample.spark, sample.folder).read("loans")
+    loans.withColumn("status", F.expr(flipped)).createOrReplaceTempView("flipped")
     changed = jobs.logistic_default_model(sample.spark, Inputs(sample.folder, {"loans": CatalogTable("flipped")}))
     assert_same_rows(changed.drop("def_ind"), sample.result("logistic_default_model").drop_columns("def_ind"))
 

@@ -155,7 +155,10 @@ def test_nearest_source_is_the_smallest_at_the_least_distance(spark, ties, ties_
         ties_per_block,
     )
     expected = {
-        node: min(((hops, to) for to, hops in distances_from(node, ties).items() if to in sources), default=(None, None))
+        node: min(
+            ((hops, other) for other, hops in distances_from(node, ties).items() if other in sources),
+            default=(None, None),
+        )
         for node, _ in ties
     }
     assert {row.node: (row.hops, row.source) for row in found.collect()} == expected
@@ -212,7 +215,8 @@ def test_logistic_fits_reach_the_optimum_even_from_afar_and_with_separable_data(
     fits = fit_models(design, "y", models, [np.array([2.0, -3.0]), np.zeros(3), np.zeros(1)])
     for names, (coefficients, _) in zip(models, fits):
         predictors = np.array([columns[name] for name in names]).reshape(len(names), 200).T
-        assert np.abs(plain_statistics.ridge_gradient(predictors, labels, coefficients[0], coefficients[1:])).max() < 1e-7
+        gradient = plain_statistics.ridge_gradient(predictors, labels, coefficients[0], coefficients[1:])
+        assert np.abs(gradient).max() < 1e-7
 
     points = design.selectExpr("'noise' AS key", "noise AS x", "1 AS trials", "y AS events")
     curve = fit_curves(points, {"noise": np.zeros(2)})["noise"]

@@ -30,7 +30,8 @@ def screened(spark, values, labels, feature=X):
 
 
 @pytest.mark.parametrize(
-    "values, ratio", [([1, 2, 3, 4], 1), ([1, 2, 2, 3], 0.75), ([1, 1.0000001, 1.0000004, 1], 0), ([math.inf, 9, 1, 2], -1)]
+    "values, ratio",
+    [([1, 2, 3, 4], 1), ([1, 2, 2, 3], 0.75), ([1, 1.0000001, 1.0000004, 1], 0), ([math.inf, 9, 1, 2], -1)],
 )
 def test_worked_accuracy_ratios(spark, values, ratio):
     assert screened(spark, values, [0, 0, 1, 1]).accuracy_ratio == ratio
@@ -45,7 +46,8 @@ def test_missing_values_are_counted_but_not_compared(spark):
 @given(st.lists(st.tuples(st.integers(-9, 9) | st.sampled_from([math.inf, -math.inf]), st.integers(0, 1)), min_size=30))
 def test_the_ratio_equals_a_count_of_all_pairs(scattered, loans):
     values, labels = zip(*loans)
-    assert screened(scattered, values, labels).accuracy_ratio == pytest.approx(plain_statistics.accuracy_ratio(values, labels))
+    expected = plain_statistics.accuracy_ratio(values, labels)
+    assert screened(scattered, values, labels).accuracy_ratio == pytest.approx(expected)
 
 
 def test_pair_counts_beyond_64_bits_do_not_overflow(spark):
@@ -121,7 +123,8 @@ def test_single_feature_fits_are_at_the_optimum(book):
 
 def test_the_bootstrap_starts_from_the_exact_ratio(book):
     columns = ["feature", "accuracy_ratio"]
-    assert_same_rows(book.result("bootstrap_accuracy_ratios").select(columns), book.result("screening_report").select(columns))
+    exact = book.result("screening_report").select(columns)
+    assert_same_rows(book.result("bootstrap_accuracy_ratios").select(columns), exact)
 
 
 def test_the_bootstrap_agrees_with_plain_resampling_of_borrowers(sample):
@@ -138,7 +141,8 @@ def test_the_bootstrap_agrees_with_plain_resampling_of_borrowers(sample):
         ratios = (bad @ plain_statistics.pair_signs(risks, labels) * good).sum(1) / bad.sum(1) / good.sum(1)
         row = found[feature.name]
         assert row["standard_error"] == pytest.approx(ratios.std(), rel=0.25)
-        assert [row["lower_95"], row["upper_95"]] == pytest.approx(np.quantile(ratios, [0.025, 0.975]), abs=ratios.std())
+        limits = np.quantile(ratios, [0.025, 0.975])
+        assert [row["lower_95"], row["upper_95"]] == pytest.approx(limits, abs=ratios.std())
 
 
 def test_the_bootstrap_depends_on_the_seed_but_not_on_partitioning(spark, scattered):

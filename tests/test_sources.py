@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameReader
 
 from creditloom.sources.inputs import Inputs, literal_table
 from creditloom.sources.locations import CatalogTable, DatabaseTable, Files, Folders, Published
-from creditloom.sources.published import MAX_UPSERT_FOLDERS, PublishedTable
+from creditloom.sources.published import MAX_FOLDERS, PublishedTable
 from creditloom.sources.schemas import SchemaError, conform
 from tests.support.compare import assert_same_rows, keyed
 from tests.support.rows import frame, loan
@@ -135,11 +135,15 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, table):
         table.append(pairs(spark, (4, "h")))
 
 
-def test_many_upserts_are_folded_together(spark, table):
-    for n in range(MAX_UPSERT_FOLDERS + 3):
+def test_many_small_upserts_are_merged_without_rewriting_a_large_table(spark, table):
+    table.replace(spark.range(50_000).selectExpr("int(id) AS key", "'first' AS value"))
+    base = table.version().folders[0]
+    for n in range(MAX_FOLDERS + 3):
         table.upsert(pairs(spark, (0, str(n)), (n + 1, "once")), ["key"])
-    assert len(table.version().folders) <= MAX_UPSERT_FOLDERS
-    assert sorted(table.read().collect()) == [(0, str(n)), *((key, "once") for key in range(1, n + 2))]
+    folders = table.version().folders
+    assert len(folders) <= MAX_FOLDERS and folders[0] == base
+    assert dict(table.read().groupBy("value").count().collect()) == {str(n): 1, "once": n + 1, "first": 49_998 - n}
+    assert len(table.superseded_folders()) == MAX_FOLDERS
 
 
 def test_a_published_table_can_be_an_input(spark, table):

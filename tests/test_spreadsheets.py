@@ -123,7 +123,8 @@ def test_features_from_folders_on_disk_with_their_rejects(spark, tmp_path):
 
     run = Run(spark, inputs, tmp_path / "out")
     rejected = run.table("rejected_workbooks").read().where("reason IS NOT NULL")
-    assert dict(rejected.select("path", "status").collect()) == {"Ann/cut.xlsx": "unreadable", "Ann/other.xlsx": "no_sheet"}
+    expected = {"Ann/cut.xlsx": "unreadable", "Ann/other.xlsx": "no_sheet"}
+    assert dict(rejected.select("path", "status").collect()) == expected
     assert run.table("unresolved_holders").read().collect() == [("STRANGER", 1, "unlisted")]
 
 

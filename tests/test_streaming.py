@@ -67,7 +67,8 @@ def bumpy_runs(spark, awkward, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(PublishedTable, "upsert", upsert_then_fail_once)
-        return {name: pool.submit(bumpy_run, spark, awkward, name, tmp_path_factory.mktemp(name)) for name in STREAMED_INPUTS}
+        folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED_INPUTS}
+        return {name: pool.submit(bumpy_run, spark, awkward, name, folder) for name, folder in folders.items()}
 
 
 @pytest.mark.parametrize("name", STREAMED_INPUTS)
@@ -83,7 +84,11 @@ def test_a_stopped_stream_neither_loses_nor_repeats_input(awkward, bumpy_runs, n
             "stream_lines_without_key",
             "FROM (FROM balance_sheet UNION ALL FROM income_statement) WHERE loan_code || date || level_3 IS NULL",
         ),
-        ("stream_workbook_intake", "stream_rejected_workbooks", "FROM workbook_register WHERE status NOT IN ('ok', 'skipped')"),
+        (
+            "stream_workbook_intake",
+            "stream_rejected_workbooks",
+            "FROM workbook_register WHERE status NOT IN ('ok', 'skipped')",
+        ),
         ("stream_bureau_behaviour", "stream_rejected_reports", "FROM intake WHERE feed = 'loan' AND status != 'ok'"),
     ],
 )
