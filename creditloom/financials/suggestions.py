@@ -16,15 +16,17 @@ from creditloom.operators.grouping import aggregate
 from creditloom.operators.joins import salted_join
 from creditloom.operators.lineage import materialise
 
-MIN_CONFIDENCE = 0.45
+MIN_CONFIDENCE = 0.53
 
 SEPARATORS = r"[^\p{L}\p{N}]+"
+_EXCLUDED = "(excluded)"
 
 
 def suggest_metrics(mapping: DataFrame, rulebook: Rulebook, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The best metric for each unmapped label of a label mapping, if its confidence is high enough.
 
-    Labels that the rules exclude by name were dropped on purpose and are not listed.
+    Labels that the rules exclude by name were dropped on purpose. They are not listed, and a label that
+    resembles them more than any metric gets no suggestion.
     """
     words = f"regexp_replace(concat(' ', lower(label), ' '), {literal(SEPARATORS)}, ' ')"
     excluded = " OR ".join(
@@ -33,29 +35,31 @@ def suggest_metrics(mapping: DataFrame, rulebook: Rulebook, min_confidence: floa
     )
     # A long label has many trigrams, so they carry a number instead of the label itself.
     labels = materialise(
-        mapping.where(f"NOT ({excluded})").selectExpr(
-            "*", "monotonically_increasing_id() AS label_no", f"{trigrams(words)} AS trigrams"
+        mapping.selectExpr(
+            "statement",
+            "label",
+            "n_lines",
+            f"CASE WHEN {excluded} THEN '{_EXCLUDED}' WHEN outcome = 'mapped' THEN financial_metric END AS metric",
+            "monotonically_increasing_id() AS label_no",
+            f"{trigrams(words)} AS trigrams",
         )
     )
-    mapped, missed = labels.where("outcome = 'mapped'"), labels.where("outcome != 'mapped'")
+    known, missed = labels.where("metric IS NOT NULL"), labels.where("metric IS NULL")
 
-    metric = ["statement", "financial_metric"]
+    metric = ["statement", "metric"]
     typicality = (
-        aggregate(mapped.selectExpr("*", "explode(trigrams) AS trigram"), [*metric, "trigram"], "sum(n_lines) AS seen")
-        .join(aggregate(mapped, metric, "sum(n_lines) AS n_lines"), metric)
+        aggregate(known.selectExpr("*", "explode(trigrams) AS trigram"), [*metric, "trigram"], "sum(n_lines) AS seen")
+        .join(aggregate(known, metric, "sum(n_lines) AS n_lines"), metric)
         .selectExpr(*metric, "trigram", "log1p(seen) / log1p(n_lines) AS typicality")
     )
     asked = missed.selectExpr("statement", "label_no", "size(trigrams) AS n_trigrams", "explode(trigrams) AS trigram")
     confidences = aggregate(
         salted_join(asked, typicality, ["statement", "trigram"]),
-        ["label_no", "financial_metric"],
+        ["label_no", "metric"],
         "round(sum(typicality / n_trigrams), 9) AS confidence",
     )
-    best = aggregate(
-        confidences.where(f"confidence >= {literal(min_confidence)}"),
-        ["label_no"],
-        "max(struct(confidence, financial_metric)) AS best",
-    )
-    return missed.join(best, "label_no", "left").selectExpr(
-        "statement", "label", "n_lines", "best.financial_metric AS suggested_metric", "best.confidence"
+    best = aggregate(confidences, ["label_no"], "max(struct(confidence, metric)) AS best")
+    convincing = best.where(f"best.confidence >= {literal(min_confidence)} AND best.metric != '{_EXCLUDED}'")
+    return missed.join(convincing, "label_no", "left").selectExpr(
+        "statement", "label", "n_lines", "best.metric AS suggested_metric", "best.confidence"
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from creditloom.operators.parallel import concurrently
 from creditloom.screening.catalogue import Feature
 
 FOLDS = 3
-FOREST = {"numTrees": 60, "maxDepth": 7, "minInstancesPerNode": 20, "featureSubsetStrategy": "sqrt"}
+FOREST = {"numTrees": 60, "maxDepth": 6, "minInstancesPerNode": 30, "featureSubsetStrategy": "sqrt"}
 
 # A borrower with more than this share of the loans could unbalance the folds if placed at random.
 LARGE_BORROWER = 0.02
@@ -60,8 +60,9 @@ def cross_validate(table: DataFrame, features: Sequence[Feature], seed: int) ->
         training, held_out = loans.where(f"fold != {fold}"), loans.where(f"fold = {fold}")
         if base_log_odds(training) is None:
             return held_out.withColumn("default_probability", F.expr("double(NULL)"))
-        forest = RandomForestClassifier(labelCol="def_ind", seed=seed + fold, **FOREST).fit(training)
-        return forest.transform(held_out).withColumn("default_probability", vector_to_array("probability")[1])
+        # Leaves of a regression tree are default rates. A classifier would merge all that are mostly repaid.
+        forest = RandomForestRegressor(labelCol="def_ind", predictionCol="default_probability", seed=seed, **FOREST)
+        return forest.fit(training).transform(held_out)
 
     predicted = concurrently(table.sparkSession, predict, range(FOLDS))
     return union_all(rows.select("loan_code", "def_ind", "fold", "default_probability") for rows in predicted)

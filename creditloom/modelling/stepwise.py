@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,9 +24,12 @@ from creditloom.sources.inputs import literal_table
 BINNINGS = (3, 5, 10)
 ENTRY_BINNING = 5
 
-# The validated accuracy ratio that a feature must earn to stay, and that any move must gain on top.
-FEATURE_COST = 0.004
-MIN_GAIN = 0.001
+# A feature must raise the validated accuracy ratio by its cost to stay. The best of many moves gains something
+# by chance alone, the more the fewer defaults validate it, so the cost is at least CHANCE_GAIN / sqrt(defaults).
+MIN_FEATURE_COST = 0.004
+CHANCE_GAIN = 0.08
+# Any move must also gain this share of a feature's cost.
+MIN_GAIN = 0.25
 
 # Candidates only need to be ranked, so they are fitted less tightly than a final scorecard.
 CANDIDATE_TOLERANCE = 0.05
@@ -61,10 +65,9 @@ class Step:
     fit: Fit
     accuracy_ratio: float
 
-    @property
-    def merit(self) -> float:
+    def merit(self, feature_cost: float) -> float:
         """What the search maximises."""
-        return self.accuracy_ratio - FEATURE_COST * len(self.move.chosen)
+        return self.accuracy_ratio - feature_cost * len(self.move.chosen)
 
     def warm_start(self, move: Move) -> np.ndarray:
         """This step's coefficients, arranged for the model after ``move``."""
@@ -95,14 +98,15 @@ def _ratios(design: DataFrame, moves: Sequence[Move], fits: Sequence[Fit]) -> li
 def _climb(design: DataFrame, features: Sequence[Feature], flat: float) -> list[Step]:
     """Take the best move until none gains. All moves of a step are fitted and validated in shared passes."""
     training, validation = design.where("part = 'training'"), design.where("part = 'validation'")
+    cost = max(MIN_FEATURE_COST, CHANCE_GAIN / math.sqrt(1 + validation.where("def_ind = 1").count()))
     path = [Step(Move("start", "", {}), Fit(np.array([flat]), 0.0), 0.0)]
     while True:
         moves = list(_moves(path[-1].move.chosen, features))
         starts = [path[-1].warm_start(move) for move in moves]
         fits = fit_models(training, "def_ind", [move.columns for move in moves], starts, tolerance=CANDIDATE_TOLERANCE)
         ratios = [ratio or 0.0 for ratio in _ratios(validation, moves, fits)]
-        best = max(map(Step, moves, fits, ratios), key=lambda step: step.merit)
-        if best.merit < path[-1].merit + MIN_GAIN:
+        best = max(map(Step, moves, fits, ratios), key=lambda step: step.merit(cost))
+        if best.merit(cost) < path[-1].merit(cost) + MIN_GAIN * cost:
             return path[1:]
         path.append(best)
 

@@ -39,7 +39,8 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
 
 def _collapse(edges: DataFrame, blocks: int) -> DataFrame:
     # The first pass leaves a node one edge per batch, so a well-connected node can't flood its block.
-    thinned = edges.mapInPandas(lambda batches: map(_stars, batches), _EDGE)
+    # Its output depends on what shares a batch, so the sort makes a retried task repeat it exactly.
+    thinned = edges.sortWithinPartitions("node", "parent").mapInPandas(lambda batches: map(_stars, batches), _EDGE)
     return thinned.groupBy(F.expr(f"pmod(xxhash64(node), {blocks})")).applyInPandas(_stars, _EDGE)
 
 

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            if not named and context.master.partition("[")[0] != "local":
+            if not named and not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="creditloom-"))
     return (named or context.getCheckpointDir()).rstrip("/")
@@ -33,7 +33,8 @@ def unique_name(purpose: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and checkpoint them, for a result that several branches read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps its source's column identities. New ones let it be joined back to that source.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def stage(rows: DataFrame) -> DataFrame:

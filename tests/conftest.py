@@ -66,3 +66,15 @@ def awkward(scattered, tmp_path_factory):
 def empty(spark, tmp_path_factory):
     """A book in which every table is empty."""
     return Book(spark, write_inputs(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request):
+    """Start the jobs that the selected tests name as ``book_name`` and ``job``, so that they overlap with the rest."""
+    selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    wanted = [(request.getfixturevalue(each["book_name"]), each["job"]) for each in selected if "book_name" in each]
+    for book, job in wanted:
+        book.start(job)
+    yield
+    for book, _ in wanted:
+        book.cancel()

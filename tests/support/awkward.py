@@ -14,10 +14,14 @@ N_LOANS = 70
 NUMBERS = [0.0, 0.0, 1.0, 2.0, 4.0, 16.0, -8.0, 100.0, 250.0, None, float("nan")]
 CURRENCIES = ["SGD", "SGD", "USD", "usd", "USD ", "", None]
 NAMES = ["ACME TRADING PTE LTD", "Acme Trading Pte. Ltd.", "ACME TRADINGS", "BÉTA WORKS", "P L", "GAMMA", None]
-BALANCE_LABELS = """current assets|current assets (net)|total current assets|current liabilities|inventory|inventories
-|trade receivables|trade creditors|total liabilities|total assets|non-current assets|cash and bank|Goodwill"""
-INCOME_LABELS = """revenue|other revenue|ebit|ebitda|adjusted ebit|ebt|bad debts|net profit|gross profit|depreciation
-|cost of sales|operating profit|interest income|Revenue"""
+BALANCE_LABELS = (
+    "current assets, current assets (net), total current assets, current liabilities, inventory, inventories, "
+    "trade receivables, trade creditors, total liabilities, total assets, non-current assets, cash and bank, Goodwill"
+).split(", ")
+INCOME_LABELS = (
+    "revenue, other revenue, ebit, ebitda, adjusted ebit, ebt, bad debts, net profit, gross profit, depreciation, "
+    "cost of sales, operating profit, interest income, Revenue"
+).split(", ")
 BROKEN_REPORTS = [None, "", "  ", "[]", "null", '{"cbs_individual_id_number": "P1"', "{}", '{"a": 1} and more']
 
 
@@ -70,12 +74,23 @@ def _line(draw, column, labels):
     return {
         "loan_code": draw.code(),
         "date": draw.maybe(draw.choice(periods)),
-        column: draw.maybe(draw.choice(labels.replace("\n", "").split("|"))),
+        column: draw.maybe(draw.choice(labels)),
         "value": draw.choice(NUMBERS),
         "created_time": draw.maybe(draw.time()),
     }
 
 
+def _lines(draw, column, labels, count):
+    """Scattered lines, and a few filings that give every label a value so that all ratios occur."""
+    complete = [
+        _line(draw, column, labels)
+        | {"loan_code": f"L{number}", "date": date(2018, 12, 31), column: label, "value": draw.randrange(1, 9)}
+        for number in range(1, N_LOANS, 5)
+        for label in labels
+    ]
+    return draw.repeated(count, lambda: _line(draw, column, labels)) + complete
+
+
 def _grades(draw):
     grades = [draw.choice(["STRONG", "POOR", "FAIR", "AA", "DD", "HX", "aa", "AA ", None]) for _ in range(5)]
     staff = draw.choice(["3", " 12 ", "+4.5", "-", "", "12d", "1,200", "NaN", "7\n", None])
@@ -142,8 +157,8 @@ def awkward_inputs(seed):
         "members": [{"id": n, "company_name": draw.choice(NAMES)} for n in range(2, 25)],
         "aliases": [{"borrower_name": NAMES[name], "id": borrower} for name, borrower in aliases],
         "bank_statements": draw.repeated(900, lambda: _statement(draw)),
-        "balance_sheet": draw.repeated(1200, lambda: _line(draw, "level_3", BALANCE_LABELS)),
-        "income_statement": draw.repeated(900, lambda: _line(draw, "level_2", INCOME_LABELS)),
+        "balance_sheet": _lines(draw, "level_3", BALANCE_LABELS, 1200),
+        "income_statement": _lines(draw, "level_2", INCOME_LABELS, 900),
         "grades": draw.repeated(120, lambda: _grades(draw)),
         "bureau_loan_feed": draw.repeated(
             260,

@@ -18,16 +18,25 @@ class Book:
     def __init__(self, spark, folder):
         self.spark = spark
         self.folder = str(folder)
+        self._started = {}
         self._results = {}
 
-    def start(self, names):
-        for name in names:
-            if name not in self._results:
-                self._results[name] = _POOL.submit(lambda job: job(self.spark, self.folder).toArrow(), JOBS[name])
+    def _compute(self, name):
+        return JOBS[name](self.spark, self.folder).toArrow()
+
+    def start(self, name):
+        """Compute a job's result in the background."""
+        self._started[name] = _POOL.submit(self._compute, name)
+
+    def cancel(self):
+        for future in self._started.values():
+            future.cancel()
 
     def result(self, name):
-        self.start([name])
-        return self._results[name].result()
+        if name not in self._results:
+            under_way = name in self._started and not self._started[name].cancel()
+            self._results[name] = self._started[name].result() if under_way else self._compute(name)
+        return self._results[name]
 
     def input(self, table):
         return pq.read_table(f"{self.folder}/{table}.parquet")

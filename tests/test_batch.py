@@ -49,7 +49,7 @@ def test_the_batch_resumes_after_a_stop_and_redoes_only_what_has_changed(spark,
     commit = PublishedTable._commit
 
     def fail_on_bank_features(table, *arguments):
-        if table.path.endswith("/bank_features"):
+        if table.path == f"{run.output}/bank_features":
             raise OSError("power cut")
         commit(table, *arguments)
 
@@ -106,7 +106,11 @@ def test_a_snapshot_reads_back_exactly_and_counts_its_gaps(awkward, tmp_path):
 def test_an_incomplete_snapshot_is_not_published(spark, tmp_path, monkeypatch):
     run = Run(spark, write_inputs(tmp_path / "in", loans=[loan(1), loan(2)]), tmp_path / "out")
     write = PublishedTable._write
-    monkeypatch.setattr(PublishedTable, "_write", lambda table, rows: write(table, rows.limit(1)))
+
+    def lose_rows(table, rows):
+        return write(table, rows.limit(1) if table.path.startswith(run.output) else rows)
+
+    monkeypatch.setattr(PublishedTable, "_write", lose_rows)
     with pytest.raises(IncompleteSnapshotError, match="loans has 2 rows, but its copy 1"):
         source_snapshot(spark, run.inputs, run.output)
     assert run.table("snapshot/loans").version() is None

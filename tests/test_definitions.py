@@ -1,4 +1,4 @@
-"""Every job that has a SQL definition returns exactly the rows that the definition gives."""
+"""Every job runs on every book, and returns exactly the rows of its SQL definition if it has one."""
 
 import pytest
 
@@ -6,32 +6,34 @@ from creditloom.definitions import defined_names
 from creditloom.jobs import JOBS
 from tests.support.compare import assert_same_rows
 
-DEFINED = [name for name in JOBS if name in defined_names()]
+DEFINED = [job for job in JOBS if job in defined_names()]
 
+# Jobs with one row per feature, table or column, whatever the inputs hold.
+FIXED_SIZES = {
+    "approx_screening_report": 37,
+    "bootstrap_accuracy_ratios": 37,
+    "single_feature_logistic_fits": 37,
+    "full_batch_run": 9,
+    "source_snapshot": 42,
+}
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def book(request):
-    """Each book in turn, with the jobs of the selected tests already under way."""
-    book = request.getfixturevalue(request.param)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    book.start(params["name"] for params in selected if params.get("book", "empty") == request.param)
-    return book
+on_every_book = pytest.mark.parametrize("book_name", ["sample", "awkward", "empty"])
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(book, name):
-    actual, expected = book.result(name), book.defined(name)
+@pytest.mark.parametrize("job", DEFINED)
+@on_every_book
+def test_job_matches_its_definition(request, book_name, job):
+    book = request.getfixturevalue(book_name)
+    actual, expected = book.result(job), book.defined(job)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
-def test_other_jobs_cope_with_empty_inputs(empty, name):
-    rows_per_feature_or_table = {
-        "approx_screening_report": 37,
-        "bootstrap_accuracy_ratios": 37,
-        "single_feature_logistic_fits": 37,
-        "full_batch_run": 9,
-        "source_snapshot": 42,
-    }
-    assert empty.result(name).num_rows == rows_per_feature_or_table.get(name, 0)
+@pytest.mark.parametrize("job", [job for job in JOBS if job not in DEFINED])
+@on_every_book
+def test_other_jobs_return_rows_unless_the_book_is_empty(request, book_name, job):
+    n_rows = request.getfixturevalue(book_name).result(job).num_rows
+    if job in FIXED_SIZES:
+        assert n_rows == FIXED_SIZES[job]
+    else:
+        assert (n_rows == 0) == (book_name == "empty")

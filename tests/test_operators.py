@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -86,8 +87,12 @@ def test_number_rows_follows_a_mixed_order(skewed):
     assert_same_rows(numbered, skewed.selectExpr("*", plain))
 
 
-def test_tied_values_share_their_mean_rank(scattered):
-    rows = literal_table(scattered, [("a", x) for x in (1, 5, 5, float("inf"), None)], "key string, x double")
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_tied_values_share_their_mean_rank(spark, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = literal_table(session, [("a", x) for x in (1, 5, 5, float("inf"), None)], "key string, x double")
     ranks = sorted(tuple(row) for row in mid_ranks(rows, ["key"], "x").select("mid_rank", "n_ranked").collect())
     assert ranks == [(1, 4), (2.5, 4), (2.5, 4), (4, 4)]
 
@@ -229,9 +234,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+@pytest.mark.parametrize(
+    "master, named, chosen", [("yarn", "hdfs:///scratch", "hdfs:///scratch"), ("local[2]", None, "/creditloom-")]
+)
+def test_a_temporary_folder_stands_in_only_on_a_single_machine(master, named, chosen):
+    context = Mock(master=master, **{"getCheckpointDir.side_effect": [None, "set"]})
+    shared_folder(Mock(sparkContext=context, conf={"spark.checkpoint.dir": named}))
+    assert chosen in context.setCheckpointDir.call_args.args[0]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(spark)
+        shared_folder(Mock(sparkContext=context, conf={}))

@@ -2,10 +2,10 @@
 
 import os
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameReader
 
 from creditloom.sources.inputs import Inputs, literal_table
 from creditloom.sources.locations import CatalogTable, DatabaseTable, Files, Folders, Published
@@ -62,19 +62,13 @@ def test_catalog_tables_are_read_and_fingerprinted_by_content(spark):
     assert fingerprints[0] == fingerprints[1] != fingerprints[2]
 
 
-def test_database_reads_are_split_over_the_range_of_a_column(spark, monkeypatch):
-    requests = []
-
-    def answer(reader, **options):
-        requests.append(options)
-        return spark.sql("SELECT 1, 2") if "min(id)" in options["dbtable"] else frame(spark, "loans", LOANS)
-
-    monkeypatch.setattr(DataFrameReader, "load", answer)
+def test_database_reads_are_split_over_the_range_of_a_column(spark):
+    session = Mock(**{"read.load.side_effect": [spark.sql("SELECT 1, 2"), frame(spark, "loans", LOANS)]})
     # The address and the password are made up; nothing connects to them.
     location = DatabaseTable("jdbc:postgresql://db.invalid/x", "loans", "id", 4, {"password": "made-up"})
-    assert read(spark, "loans", location).count() == 2
+    assert read(session, "loans", location).count() == 2
     wanted = {"format": "jdbc", "partitionColumn": "id", "lowerBound": 1, "upperBound": 2, "numPartitions": 4}
-    assert wanted.items() <= requests[-1].items()
+    assert wanted.items() <= session.read.load.call_args.kwargs.items()
     assert "made-up" not in repr(location)
 
 
