@@ -122,7 +122,7 @@ def financial_features_refresh(
 ) -> DataFrame:
     """Update the stored financial features for the borrowers that have new or corrected lines.
 
-    New lines are those entered from ``settings.recent_from`` on, or at an unknown time. If nothing is stored
+    New lines are those entered from ``settings.refresh_from`` on, or at an unknown time. If nothing is stored
     yet, the table is first built from the older lines. ``date_before`` is the period that a loan used before.
     """
     run = Run(spark, source, output, settings)
@@ -131,7 +131,7 @@ def financial_features_refresh(
         table, run.table("refreshed_statement_lines"), run.cohort, read_filers(run), settings.label_rules
     )
     versions = read_lines(run)
-    is_old = f"coalesce(created_time < {literal(settings.recent_from)}, FALSE)"
+    is_old = f"coalesce(created_time < {literal(settings.refresh_from)}, FALSE)"
     if table.version() is None:
         store.build(versions.where(is_old))
     before = table.read().selectExpr("loan_code", "date AS date_before")

@@ -25,6 +25,7 @@ class Settings:
         label_rules: How the free-text lines of each kind of statement map to metrics.
         features: The features that are screened and modelled, with their directions.
         recent_from: Where the latest period starts; models are tested and drift is measured on it.
+        refresh_from: From when on statement lines are new to the stored financial features.
         seed: Fixes every random choice, so that reruns agree.
     """
 
@@ -35,6 +36,7 @@ class Settings:
     label_rules: Mapping[str, LabelRules] = field(default_factory=LABEL_RULES.copy)
     features: tuple[Feature, ...] = FEATURES
     recent_from: datetime = datetime(2019, 1, 1)
+    refresh_from: datetime = datetime(2019, 1, 1)
     seed: int = 42
 
 
