@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from creditloom.bureau.entries import LOAN_FEED, OPEN_ACCOUNTS, Feed, read_balance
 from creditloom.bureau.reports import BALANCE, parse_reports
 from creditloom.functions.dates import to_day
-from creditloom.functions.literals import first_match
 from creditloom.functions.numbers import OnZero
 from creditloom.functions.text import contains_flag, month_flag
 from creditloom.operators.grouping import aggregate, first_per_group, first_rows
@@ -21,26 +20,31 @@ from creditloom.operators.projection import compute_once
 # The bureau's delinquency codes and how bad each is; any other history is 1.
 DELINQUENCY = {"d": 4, "r": 4, "s": 4, "w": 4, "c": 3, "b": 2}
 
-# What one open account shows. Histories run newest first, so month 6 is their first character.
+# The warning signs that an open account can show. Histories run newest first, so month 6 is their first character.
 PARTIAL_PAYMENTS = {
     f"month{WINDOW_MONTHS - back}_pp": month_flag("account.full_payment_l6m", back + 1, "n")
     for back in range(WINDOW_MONTHS)
 }
-CONDUCT = {
+SIGNS = {
     **PARTIAL_PAYMENTS,
-    "cash_adv_ind_l6m": contains_flag("account.cash_advance_bt_l6m", "y"),
-    "worst_dq_status_l6m": first_match(
-        ((f"contains(account.payment_behaviour_l6m, '{code}')", str(level)) for code, level in DELINQUENCY.items()),
-        "1",
-    ),
+    "cash_advance": contains_flag("account.cash_advance_bt_l6m", "y"),
+    **{f"delinquent_{code}": contains_flag("account.payment_behaviour_l6m", code) for code in DELINQUENCY},
 }
 
-# Aggregates over a ``conduct`` struct. A month counts once, however many accounts or reports show it.
+
+def _shown(sign: str) -> str:
+    """1 if the ``conduct`` of any row, which holds one bit per sign, has this one."""
+    return f"int(bit_get(bit_or(conduct), {list(SIGNS).index(sign)}))"
+
+
+_LEVELS_SHOWN = ", ".join(f"{level - 1} * {_shown(f'delinquent_{code}')}" for code, level in DELINQUENCY.items())
+
+# A month counts once, however many accounts or reports show it.
 CONDUCT_FEATURES = {
-    **{month: f"max(conduct.{month})" for month in PARTIAL_PAYMENTS},
-    "partial_payment_count_l6m": " + ".join(f"max(conduct.{month})" for month in PARTIAL_PAYMENTS),
-    "cash_adv_ind_l6m": "max(conduct.cash_adv_ind_l6m)",
-    "worst_dq_status_l6m": "max(conduct.worst_dq_status_l6m)",
+    **{month: _shown(month) for month in PARTIAL_PAYMENTS},
+    "partial_payment_count_l6m": " + ".join(map(_shown, PARTIAL_PAYMENTS)),
+    "cash_adv_ind_l6m": _shown("cash_advance"),
+    "worst_dq_status_l6m": f"1 + greatest({_LEVELS_SHOWN})",
 }
 
 KEY_CONDUCT = ("partial_payment_count_l6m", "cash_adv_ind_l6m", "worst_dq_status_l6m")
@@ -51,13 +55,13 @@ FEATURES = (*averages(BALANCE), *trend(BALANCE), *CONDUCT_FEATURES)
 def digest(reports: DataFrame) -> DataFrame:
     """Shrink parsed reports to what features and rejects need.
 
-    The accounts become ``conduct``, the worst that any open one shows (null if none is open), and only an
-    unusable report keeps its ``blob``.
+    The accounts become ``conduct``, the ``SIGNS`` that any open one shows as bits (null if none is open), and
+    only an unusable report keeps its ``blob``.
     """
-    worst = (f"array_max(transform(open, account -> {signal})) AS {name}" for name, signal in CONDUCT.items())
-    opened = compute_once(reports, open=OPEN_ACCOUNTS)
-    summarised = compute_once(opened, conduct=f"IF(size(open) > 0, struct({', '.join(worst)}), NULL)")
-    return summarised.drop("accounts", "open").withColumn("blob", F.expr("IF(status = 'ok', NULL, blob)"))
+    signs = " | ".join(f"shiftleft({flag}, {bit})" for bit, flag in enumerate(SIGNS.values()))
+    conduct = f"aggregate({OPEN_ACCOUNTS}, int(NULL), (seen, account) -> coalesce(seen, 0) | {signs})"
+    digests = compute_once(reports, conduct=conduct).drop("accounts")
+    return digests.withColumn("blob", F.expr("IF(status = 'ok', NULL, blob)"))
 
 
 def person_features(
@@ -84,7 +88,7 @@ def person_features(
     kept = entries.where(f"IF(entry_no = 0, conduct IS NOT NULL OR {keep_blank}, {usable})").selectExpr(
         *feed.subject, *feed.newer_first, "IF(entry_no = 0, conduct, NULL) AS conduct", "year_month", BALANCE
     )
-    # Among rows of equal conduct the limit only removes repeats, which can't change a maximum.
+    # Among rows of equal conduct the limit only removes repeats, which show nothing new.
     window = first_rows(kept, [*feed.subject, "conduct"], order, WINDOW_MONTHS, "month_position")
     return aggregate(window, feed.subject, **averages(BALANCE), **trend(BALANCE, halves, on_zero), **CONDUCT_FEATURES)
 

@@ -6,6 +6,7 @@ feature, and the model sees only that bin's weight of evidence.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from creditloom.functions.literals import first_match, literal
+from creditloom.functions.literals import literal
 from creditloom.functions.numbers import sigmoid
 from creditloom.operators.lineage import materialise
 from creditloom.operators.logistic import fit_models
+from creditloom.operators.projection import compute_once
 from creditloom.screening.accuracy import ranked_tally
 from creditloom.screening.bins import DECILES, evidence_bins
 from creditloom.screening.catalogue import Feature, long_values, risk
@@ -31,6 +33,7 @@ POINTS_TO_DOUBLE = 20
 _POINTS_PER_LOG_ODDS = POINTS_TO_DOUBLE / math.log(2)
 _SCORE_AT_EVEN_ODDS = BASE_SCORE - _POINTS_PER_LOG_ODDS * math.log(BASE_ODDS)
 
+_LOOKUP = "struct<higher_is_better: boolean, missing: double, edges: array<double>, weights: array<double>>"
 _TABLE = """family string, feature string, higher_is_better boolean, bin_no int, min_risk double,
     max_risk double, woe double, slope double, intercept double, points double"""
 
@@ -57,13 +60,15 @@ class BinnedFeature:
         own = (Bin(*(row[name] for name in Bin._fields)) for row in rows if row.feature == feature.name)
         return cls(feature, tuple(sorted(own)))
 
-    def woe(self, risk_column: str) -> str:
-        """The weight of evidence of a risk. The outer bins are open-ended, and an unseen bin is neutral."""
-        missing = next((each.woe for each in self.bins if each.bin_no == 0), 0.0)
+    def as_lookup(self) -> dict[str, object]:
+        """The bins in the form of ``_LOOKUP``. The outer ones are open-ended, and one never seen is neutral."""
         ranges = [each for each in self.bins if each.bin_no > 0]
-        steps = [(f"{risk_column} >= {literal(each.min_risk)}", literal(each.woe)) for each in reversed(ranges[1:])]
-        lowest = literal(ranges[0].woe if ranges else 0.0)
-        return first_match([(f"{risk_column} IS NULL", literal(missing)), *steps], lowest)
+        return {
+            "higher_is_better": self.feature.higher_is_better,
+            "missing": next((each.woe for each in self.bins if each.bin_no == 0), 0.0),
+            "edges": [each.min_risk for each in ranges[1:]],
+            "weights": [each.woe for each in ranges] or [0.0],
+        }
 
 
 def learn_bins(ranked: DataFrame, features: Sequence[Feature], n_bins: int = DECILES) -> list[BinnedFeature]:
@@ -74,10 +79,15 @@ def learn_bins(ranked: DataFrame, features: Sequence[Feature], n_bins: int = DEC
 
 def encode(table: DataFrame, columns: Mapping[str, BinnedFeature], *keep: str) -> DataFrame:
     """``keep`` and, under each name in ``columns``, the weight of evidence of that binned feature."""
-    features = dict.fromkeys(binned.feature for binned in columns.values())
-    risks = (f"{risk(name, literal(higher_is_better))} AS risk_{name}" for _, name, higher_is_better in features)
-    weights = (f"{binned.woe(f'risk_{binned.feature.name}')} AS {name}" for name, binned in columns.items())
-    return table.selectExpr(*keep, *risks).selectExpr(*keep, *weights)
+    if not columns:
+        return table.selectExpr(*keep)
+    # The bins enter the plan as one constant. Spelt out as branches they would be too much code to compile.
+    lookups = f"from_json({literal(json.dumps([each.as_lookup() for each in columns.values()]))}, 'array<{_LOOKUP}>')"
+    values = ", ".join(f"double({binned.feature.name})" for binned in columns.values())
+    risks = f"zip_with(array({values}), {lookups}, (value, bins) -> {risk('value', 'bins.higher_is_better')})"
+    weight = "IF(risk IS NULL, bins.missing, bins.weights[size(filter(bins.edges, edge -> edge <= risk))])"
+    encoded = compute_once(table, _weights=f"zip_with({risks}, {lookups}, (risk, bins) -> {weight})")
+    return encoded.selectExpr(*keep, *(f"_weights[{n}] AS {name}" for n, name in enumerate(columns)))
 
 
 def base_log_odds(table: DataFrame) -> float | None:

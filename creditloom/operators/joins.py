@@ -71,7 +71,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_day: str, right_d
 
     ``right`` has at most one row per key and day. Left rows without a match stay, with nulls. No pairs
     are formed: the distinct days asked for and the right rows share one timeline per key, which the
-    calendar bounds however many left rows the key has.
+    calendar bounds however many left rows the key has. The join back spreads a hot key over its days, and
+    both its sides are plain shuffles, so adaptive execution can split a single hot day too.
     """
     payload = ", ".join(name for name in right.columns if name != by)
     dated = left.withColumn("_day", F.expr(left_day))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from creditloom.bureau.entries import LOAN_FEED
-from creditloom.bureau.features import CONDUCT, CONDUCT_FEATURES
+from creditloom.bureau.features import CONDUCT_FEATURES, KEY_CONDUCT
 from creditloom.bureau.reports import PERSON
 from creditloom.functions.dates import to_day
 from creditloom.operators.grouping import aggregate
@@ -22,18 +22,19 @@ WEEKLY_COUNTS = ("n_rows", *(f"n_{status}" for status in STATUSES), "n_no_loan")
 def conduct_per_report(digests: DataFrame) -> DataFrame:
     """Each attributable report as a row that ``pool_conduct`` can combine."""
     return digests.where(LOAN_FEED.has_subject).selectExpr(
-        *LOAN_FEED.subject, "1L AS n_enquiries", "created_time AS last_enquiry_time", "conduct.*"
+        *LOAN_FEED.subject, "1L AS n_enquiries", "created_time AS last_enquiry_time", "conduct"
     )
 
 
 def pool_conduct(rows: DataFrame) -> DataFrame:
-    """One row per loan and person. The month flags are kept, so that the result can be pooled again."""
+    """One row per loan and person. ``conduct`` is kept, so that the result can be pooled again."""
     return aggregate(
-        rows.selectExpr("*", f"struct({', '.join(CONDUCT)}) AS conduct"),
+        rows,
         LOAN_FEED.subject,
         "sum(n_enquiries) AS n_enquiries",
         "max(last_enquiry_time) AS last_enquiry_time",
-        **CONDUCT_FEATURES,
+        **{name: CONDUCT_FEATURES[name] for name in KEY_CONDUCT},
+        conduct="bit_or(conduct)",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.bank import statements
 from creditloom.bank.features import features_at_decision
 from creditloom.bureau.entries import LOAN_FEED, unusable_reports
-from creditloom.bureau.features import PARTIAL_PAYMENTS, digest
+from creditloom.bureau.features import digest
 from creditloom.bureau.reports import PERSON, parse_headers, parse_reports
 from creditloom.financials.lines import HAS_KEY, LINE, STATEMENT_TABLES, latest_versions, stack_statements
 from creditloom.operators.grouping import roll_up, union_all
@@ -100,7 +100,7 @@ def stream_bureau_behaviour(
         batch.accumulate("stream_bureau_behaviour", reports, LOAN_FEED.subject, enquiries.pool_conduct)
 
     stream = pace.open(run, LOAN_FEED.table)
-    return follow(run, "stream_bureau_behaviour", stream, apply, pace).drop(*PARTIAL_PAYMENTS)
+    return follow(run, "stream_bureau_behaviour", stream, apply, pace).drop("conduct")
 
 
 def stream_enquiry_bursts(
