@@ -62,8 +62,8 @@ def select_cohort(loans: DataFrame, rule: CohortRule = CohortRule()) -> DataFram
 
 
 def newest_borrowers_first(cohort: DataFrame) -> DataFrame:
-    """The cohort in the order in which it is published."""
-    return cohort.orderBy(F.desc_nulls_first("borrower_id"), F.desc("created_at"))
+    """The cohort in the order in which it is published. The id lets the sort cut through tied loans."""
+    return cohort.orderBy(F.desc_nulls_first("borrower_id"), F.desc("created_at"), F.desc("id"))
 
 
 def borrower_hash(seed: int) -> str:

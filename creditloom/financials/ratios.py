@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.dates import to_day
 from creditloom.functions.numbers import divide, nan_to_null, zero_if_missing
-from creditloom.operators.joins import asof_join, salted_join
+from creditloom.operators.joins import asof_join, attach
 
 # Unlike a trend, a ratio over zero says nothing about the borrower.
 _over = partial(divide, on_zero="null")
@@ -55,5 +55,5 @@ def with_financial_features(cohort: DataFrame, periods: DataFrame, drop_future_o
     if not drop_future_only:
         return loans
     reporting = periods.selectExpr("borrower_id", "TRUE AS reports").distinct()
-    flagged = salted_join(loans, reporting, ["borrower_id"], "left", spread_by="xxhash64(loan_code)")
-    return flagged.where("date IS NOT NULL OR reports IS NULL").selectExpr(*loans.columns)
+    flagged = attach(loans, reporting, ["borrower_id"], shared=True)
+    return flagged.where("date IS NOT NULL OR reports IS NULL").drop("reports")

@@ -39,7 +39,7 @@ def with_folds(table: DataFrame, seed: int, folds: int = FOLDS) -> DataFrame:
     queue = aggregate(loans, ["unit"], "count(*) AS n", large, "'all' AS book")
     placed = running_totals(queue, ["book"], [F.desc("bulk"), "unit"], ["n"])
     assigned = placed.selectExpr("unit", f"int(({folds} * (2 * n_before + n)) div (2 * n_total)) AS fold")
-    return salted_join(loans, assigned, ["unit"], spread_by="xxhash64(loan_code)").drop("unit")
+    return salted_join(loans, assigned, ["unit"]).drop("unit")
 
 
 def cross_validate(table: DataFrame, features: Sequence[Feature], seed: int) -> DataFrame:

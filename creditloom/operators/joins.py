@@ -14,12 +14,6 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 
 
-def attach(spine: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``features``, which has one row per key, leaving the spine's columns in their order."""
-    added = [name for name in features.columns if name not in keys]
-    return spine.join(features, list(keys), "left").selectExpr(*spine.columns, *added)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int, size: str = "count(*)") -> DataFrame:
     """The keys with ``more_than`` that many rows, which are counted in ``_rows``.
 
@@ -36,20 +30,27 @@ def _is_broadcast_sized(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _row_hash(rows: DataFrame) -> str:
+    """A number that differs between rows, and between copies in different partitions, but never between retries.
+
+    Doubles are left out, because a recomputed sum may differ in its last digit.
+    """
+    steady = [name for name, kind in rows.dtypes if "double" not in kind]
+    return f"xxhash64(spark_partition_id(), {', '.join(steady)})"
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    spread_by: str = "spark_partition_id()",
     rows_per_salt: int = ROWS_PER_SALT,
     census: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``facts`` are split over many tasks.
 
     A first pass counts the keys of ``facts``, or of a ``census`` that is cheaper to read and has about the
-    same keys. Only the ``lookup`` rows of hot keys are replicated, once per salt. The default salt, the input
-    partition, also separates identical rows and is the same when a task is retried.
+    same keys. Only the ``lookup`` rows of hot keys are replicated, once per salt.
     """
     keys = list(keys)
     if _is_broadcast_sized(lookup):
@@ -59,20 +60,31 @@ def salted_join(
     hot = F.broadcast(counted.selectExpr(*keys, f"least(ceil(_rows / {rows_per_salt}), {MAX_SALTS}) AS _salts"))
     # Null keys match nothing, so they can be scattered without replicating anything.
     unkeyed = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = F.expr(f"pmod({spread_by}, IF({unkeyed}, {MAX_SALTS}, coalesce(_salts, 1)))")
+    salt = F.expr(f"IF(_salts IS NOT NULL OR {unkeyed}, pmod({_row_hash(facts)}, coalesce(_salts, {MAX_SALTS})), 0)")
     every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
     salted = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     replicated = lookup.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def attach(spine: DataFrame, features: DataFrame, keys: Sequence[str], shared: bool = False) -> DataFrame:
+    """Left-join ``features``, which has one row per key, leaving the spine's columns in their order.
+
+    If the keys are ``shared`` by any number of the spine's rows, the join is salted unless the spine is small.
+    """
+    if shared and not _is_broadcast_sized(spine.selectExpr(*keys)):
+        joined = salted_join(spine, features, keys, "left")
+    else:
+        joined = spine.join(features, list(keys), "left")
+    return joined.selectExpr(*spine.columns, *(name for name in features.columns if name not in keys))
+
+
 def asof_join(left: DataFrame, right: DataFrame, by: str, left_day: str, right_day: str) -> DataFrame:
     """Give each left row the latest right row with its key that is dated on or before ``left_day``.
 
     ``right`` has at most one row per key and day. Left rows without a match stay, with nulls. No pairs
     are formed: the distinct days asked for and the right rows share one timeline per key, which the
-    calendar bounds however many left rows the key has. The join back spreads a hot key over its days, and
-    both its sides are plain shuffles, so adaptive execution can split a single hot day too.
+    calendar bounds however many left rows the key has.
     """
     payload = ", ".join(name for name in right.columns if name != by)
     dated = left.withColumn("_day", F.expr(left_day))
@@ -84,4 +96,4 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_day: str, right_d
     ).where(f"{by} IS NOT NULL AND _day IS NOT NULL")
     so_far = f"PARTITION BY {by} ORDER BY _day, _asked ROWS UNBOUNDED PRECEDING"
     answers = timeline.selectExpr(by, "_day", "_asked", f"last(_match, TRUE) OVER ({so_far}) AS _match")
-    return dated.join(answers.where("_asked"), [by, "_day"], "left").selectExpr(*left.columns, "_match.*")
+    return attach(dated, answers.where("_asked"), [by, "_day"], shared=True).selectExpr(*left.columns, "_match.*")

@@ -11,6 +11,7 @@ from creditloom.bank.jobs import build_bank_features
 from creditloom.bureau.jobs import build_latest_enquiry_features, build_pooled_features
 from creditloom.financials.jobs import build_financial_features, build_known_financial_features
 from creditloom.grades.jobs import build_grade_features
+from creditloom.operators.joins import attach
 from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run
 from creditloom.screening.catalogue import Feature, of_family
@@ -20,19 +21,27 @@ LOAN_COLUMNS = ("loan_code", "borrower_id", "product_id", "created_at", "def_ind
 
 
 class Family(NamedTuple):
-    """The inputs of a family of features besides the loans, and how it adds its columns to a cohort."""
+    """How a family of features is built.
+
+    Attributes:
+        inputs: The tables that it reads besides the loans.
+        build: Adds its columns to a cohort.
+        separately: Whether to build it on the bare cohort. A family reads its cohort twice, and the optimizer
+            can spare the second reading the earlier joins by loan, but not one by borrower.
+    """
 
     inputs: tuple[str, ...]
     build: Callable[[Run, DataFrame], DataFrame]
+    separately: bool = False
 
 
-# In the order in which they are joined: the two keyed by loan code share a shuffle, and the widest come last.
+# In the order in which they are joined, which lets the two that are keyed by loan code share a shuffle.
 FAMILIES = {
     "bank": Family(("bank_statements",), build_bank_features),
     "grade": Family(("grades",), build_grade_features),
     "bureau": Family(("bureau_loan_feed",), build_pooled_features),
-    "workbook": Family(("bank_workbooks", "aliases"), build_plain_workbook_features),
     "financial": Family(("balance_sheet", "income_statement"), build_financial_features),
+    "workbook": Family(("bank_workbooks", "aliases"), build_plain_workbook_features, separately=True),
 }
 
 # The same features without what was entered after the decision, for the sources that record when that was.
@@ -59,7 +68,11 @@ def build_matrix(
     run.read_all(*(table for family in needed for table in family.inputs))
     matrix = cohort.selectExpr("id", *LOAN_COLUMNS, *keep)
     for family in needed:
-        matrix = family.build(run, matrix)
+        if family.separately:
+            built = family.build(run, cohort.selectExpr(*LOAN_COLUMNS))
+            matrix = attach(matrix, built.drop(*LOAN_COLUMNS[1:]), ["loan_code"])
+        else:
+            matrix = family.build(run, matrix)
     return matrix.selectExpr(*LOAN_COLUMNS, *keep, *(feature.name for feature in features))
 
 

@@ -13,7 +13,7 @@ from creditloom.functions.literals import literal
 from creditloom.functions.text import plain_decimal
 from creditloom.operators.grouping import aggregate, pivoted
 from creditloom.operators.parallel import use_all_cores
-from creditloom.sources.xlsx import DECODING_ERRORS, read_sheets
+from creditloom.sources.xlsx import read_sheets
 
 # Directly inside an owner's folder, named *xlsx, and not the lock file of an open workbook.
 ELIGIBLE = "path RLIKE " + literal(r"\A[^/]*/(?!~\$)[^/]*xlsx\z")
@@ -35,7 +35,11 @@ def _decode_file(content: bytes | None) -> tuple[str | None, list | None]:
         return None, None
     try:
         return None, read_sheets(content)
-    except DECODING_ERRORS as error:
+    except MemoryError:
+        # The executor is at fault, not the file, so the task must fail and be retried.
+        raise
+    except Exception as error:
+        # Damage surfaces as almost any error of the zip, compression and XML readers.
         return f"{type(error).__name__}: {error}", None
 
 

@@ -7,7 +7,6 @@ import math
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
@@ -16,18 +15,6 @@ from xml.etree.ElementTree import Element
 # Row number, column number, text value, number value.
 Cell = tuple[int, int, str | None, float | None]
 
-# What the zip and XML readers raise on a file that is cut off, encrypted or no workbook at all.
-DECODING_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
 _SERIAL_EPOCH = datetime(1899, 12, 30)
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 _STREAM_ABOVE_BYTES = 4 << 20

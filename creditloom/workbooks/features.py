@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions.dates import month_start, months_apart
 from creditloom.functions.numbers import OnZero, divide, to_sgd
 from creditloom.operators.grouping import aggregate, roll_up
-from creditloom.operators.joins import salted_join
+from creditloom.operators.joins import attach, salted_join
 from creditloom.operators.lookback import CALENDAR, averages, profiles, totals
 from creditloom.workbooks.holders import resolve_aliases
 from creditloom.workbooks.layout import AMOUNT_LABELS, COUNT_LABELS
@@ -67,7 +67,7 @@ def loan_months(cohort: DataFrame, months: DataFrame) -> DataFrame:
     """Every borrower month before the month of each cohort loan, with its ``month_offset``."""
     loans = _with_decision_month(cohort).select("loan_code", *DECISION)
     earlier = _months_before_decisions(loans, months)
-    paired = salted_join(loans, earlier, DECISION, spread_by="xxhash64(loan_code)", rows_per_salt=LOANS_PER_SALT)
+    paired = salted_join(loans, earlier, DECISION, rows_per_salt=LOANS_PER_SALT)
     return paired.selectExpr("loan_code", "borrower_id", "date", "month_offset", *SUMS, *SHARES)
 
 
@@ -86,7 +86,5 @@ def with_workbook_features(cohort: DataFrame, months: DataFrame, on_zero: OnZero
     """The cohort with 35 features from its borrowers' months; they are null for a loan without any."""
     loans = _with_decision_month(cohort)
     window = _months_before_decisions(loans, months).where(CALENDAR.either)
-    definitions = feature_definitions(on_zero)
-    features = aggregate(window, DECISION, **definitions)
-    joined = salted_join(loans, features, DECISION, "left", spread_by="xxhash64(loan_code)")
-    return joined.selectExpr(*cohort.columns, *definitions)
+    features = aggregate(window, DECISION, **feature_definitions(on_zero))
+    return attach(loans, features, DECISION, shared=True).drop("decision_month")

@@ -55,7 +55,7 @@ def test_salted_join_equals_a_plain_join(scattered, skewed, how):
 def test_salted_join_spreads_a_hot_key(scattered, skewed):
     lookup = literal_table(scattered, [(0,)], "key int")
     assert heaviest_task_share(skewed.join(lookup, "key")) == 1
-    assert heaviest_task_share(salted_join(skewed, lookup, ["key"], spread_by="n", rows_per_salt=5)) < 0.35
+    assert heaviest_task_share(salted_join(skewed, lookup, ["key"], rows_per_salt=5)) < 0.35
 
 
 def test_hot_keys_are_those_above_the_limit(skewed):
@@ -122,6 +122,13 @@ def test_asof_join_takes_the_whole_latest_row_up_to_the_day(scattered):
     assert matches == [(None, None), *[(days[1], "old")] * 2, *[(days[3], None)] * 2, *[(None, None)] * 3]
 
 
+def test_asof_join_spreads_a_hot_day_of_a_hot_key(scattered):
+    left = materialise(scattered.range(300_000).selectExpr("id", "0 AS key", "DATE '2019-06-01' AS asked"))
+    joined = asof_join(left, scattered.sql("SELECT 0 AS key, DATE '2019-01-01' AS dated"), "key", "asked", "dated")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("dated")).collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 120_000
+
+
 @pytest.fixture(scope="module")
 def ties():
     """A shuffled chain of 14 nodes, a link that 30 share, some random ties and a loner."""

@@ -7,11 +7,9 @@ import pytest
 from creditloom.bank.jobs import build_bank_features
 from creditloom.bureau.jobs import bureau_individual_features
 from creditloom.financials.jobs import read_figures
-from creditloom.operators.joins import asof_join
-from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run
 from creditloom.screening.accuracy import screen
-from creditloom.screening.catalogue import FEATURES
+from creditloom.screening.catalogue import FEATURES, WORKBOOK_FEATURES
 from creditloom.screening.matrix import build_matrix
 from creditloom.workbooks.accounts import account_months
 from creditloom.workbooks.jobs import read_workbooks
@@ -60,17 +58,13 @@ def test_statement_lines_are_salted_and_reduced_before_the_shuffle(run, plan):
     assert "row_number(), 1, Partial" in text
 
 
-def test_an_asof_join_is_split_when_one_day_of_one_key_is_hot(spark, plan):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    left = session.range(0, 100_000, 1, 8).selectExpr("id", "IF(id < 99, id, 0) AS key", "DATE '2019-06-01' AS asked")
-    right = session.range(99).selectExpr("id AS key", "DATE '2019-01-01' AS dated")
-    # Stored, so that the optimizer sees the day as a column and not as a constant.
-    joined = asof_join(materialise(left), right, "key", "asked", "dated")
-    assert joined.toArrow()["dated"].null_count == 0
-    assert "skew=true" in plan(joined)
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_the_matrix_reads_its_costly_sources_once(request, sample, plan, session):
+    run = Run(request.getfixturevalue(session), sample.folder)
+    text = plan(build_matrix(run, run.cohort, FEATURES + WORKBOOK_FEATURES))
+    for table in ("bank_statements", "bureau_loan_feed", "bank_workbooks"):
+        assert text.count(f"/{table}.parquet]") == 1
+    assert len(re.findall("ReadSchema: .*level_3", text)) == 1
 
 
 def test_workbook_cells_are_never_shuffled(run, plan):
