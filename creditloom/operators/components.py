@@ -24,7 +24,7 @@ _TIES_WORTH_A_TASK = 10_000
 _EDGE = "node bigint, parent bigint"
 
 
-def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+def stars(edges: pd.DataFrame) -> pd.DataFrame:
     """The same connections with every node pointing straight at the smallest node it reaches here."""
     nodes, ends = np.unique(edges[["node", "parent"]].to_numpy(), return_inverse=True)
     left, right = ends.reshape(-1, 2).T
@@ -40,8 +40,8 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
 def _collapse(edges: DataFrame, blocks: int) -> DataFrame:
     # The first pass leaves a node one edge per batch, so a well-connected node can't flood its block.
     # Its output depends on what shares a batch, so the sort makes a retried task repeat it exactly.
-    thinned = edges.sortWithinPartitions("node", "parent").mapInPandas(lambda batches: map(_stars, batches), _EDGE)
-    return thinned.groupBy(F.expr(f"pmod(xxhash64(node), {blocks})")).applyInPandas(_stars, _EDGE)
+    thinned = edges.sortWithinPartitions("node", "parent").mapInPandas(lambda batches: map(stars, batches), _EDGE)
+    return thinned.groupBy(F.expr(f"pmod(xxhash64(node), {blocks})")).applyInPandas(stars, _EDGE)
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,19 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or fetch a session; without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("creditloom").config(map={**RECOMMENDED_CONFIG, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the actions inside the block, and restore the session's own afterwards."""
+    before = {key: spark.conf.get(key, None) for key in config}
+    try:
+        for key, value in config.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -54,3 +54,24 @@ class FileSystem:
             stream.write(text.encode())
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{path} was written by another job")
+
+
+class OwnFolders(FileSystem):
+    """Working folders inside ``parent``. Only those that this very object has made can be removed through it."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
+        self._parent = parent
+        self._made: dict[str, str] = {}
+
+    def make(self, purpose: str) -> str:
+        """Make a new, empty folder and return its name."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._made[name] = f"{self._parent}/{name}"
+        self._system.mkdirs(self._path(self._made[name]))
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove the folder ``name`` if ``make`` made it; leave any other alone."""
+        if name in self._made:
+            self._system.delete(self._path(self._made.pop(name)), True)
