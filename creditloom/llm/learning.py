@@ -92,15 +92,17 @@ def fit_cumulative_link(
     penalties: np.ndarray,
     steps: int,
     sparse_positive: bool = False,
+    counts: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and ordered thresholds for which ``P(grade >= k) = sigmoid(score - threshold[k - 1])`` fits best.
 
     Each weight's square costs its entry in ``penalties``. With ``sparse_positive`` the weights can't be negative and
-    cost their size instead, which leaves most at 0. Half a featureless row of every grade is added, so that the
-    thresholds stay finite when a grade, or all data, is missing. With two grades this is logistic regression.
+    cost their size instead, which leaves most at 0. Each row counts as often as ``counts`` says. Half a featureless
+    row of every grade is added, so that the thresholds stay finite when a grade, or all data, is missing. With two
+    grades this is logistic regression.
     """
     n_weights = len(penalties)
-    grades, counts = np.r_[grades, np.arange(n_grades)], np.r_[np.ones(len(grades)), np.full(n_grades, 0.5)]
+    grades, counts = np.r_[grades, np.arange(n_grades)], np.r_[counts * np.ones(len(grades)), np.full(n_grades, 0.5)]
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         roots, first, gaps = point[:n_weights], point[n_weights], point[n_weights + 1 :]

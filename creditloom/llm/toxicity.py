@@ -40,7 +40,10 @@ MAX_CUES = 10_000
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # How many standard deviations above chance a feature's share of toxic texts must lie for it to be a cue.
 _MIN_DEVIATIONS = 3.0
-_PENALTY = 0.3
+# A cue's weight costs this much over its squared deviations, so weak cues fall away first (the adaptive lasso).
+_PENALTY = 40.0
+# The part of each toxic text that is shared out among its cues as examples in which they stand alone.
+_LONE_SHARE = 0.1
 _STEPS = 400
 
 
@@ -82,19 +85,43 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labels = labels[len(chunk) :]
 
 
-def _choose_cues(sample: DataFrame) -> np.ndarray:
-    """The features, ``MAX_CUES`` at most, that go with toxic texts far more often than chance has it."""
+def _choose_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features, ``MAX_CUES`` at most, that go with toxic texts far more often than by chance, and how far."""
     rate = sample.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)").first()[0]
-    tallies = sample.select("label", text_bytes().alias("text")).mapInArrow(_tally, "cue bigint, n bigint, n_toxic bigint")
+    texts = sample.select("label", text_bytes().alias("text"))
+    tallies = texts.mapInArrow(_tally, "cue bigint, n bigint, n_toxic bigint")
     counts = aggregate(tallies, ["cue"], n="sum(n)", n_toxic="sum(n_toxic)")
-    excess = F.expr(f"(n_toxic - n * {rate}D) / sqrt(n * {rate * (1 - rate)}D)")
-    telling = counts.where((excess >= _MIN_DEVIATIONS) & F.expr(f"n_toxic >= 2 AND n_toxic / n >= {(1 + 2 * rate) / 3}D"))
-    return np.sort(telling.orderBy(excess.desc(), "cue").limit(MAX_CUES).toArrow()["cue"].to_numpy())
+    likely = counts.where(f"n_toxic >= 2 AND n_toxic / n >= {rate + (1 - rate) / 3}D")
+    tested = likely.selectExpr("cue", f"(n_toxic - n * {rate}D) / sqrt(n * {rate * (1 - rate)}D) AS deviations")
+    chosen = tested.where(f"deviations >= {_MIN_DEVIATIONS}").orderBy(F.desc("deviations"), "cue").limit(MAX_CUES)
+    return tuple(column.to_numpy() for column in chosen.toArrow().sort_by("cue").columns)
 
 
-def _cue_lists(cues: np.ndarray, texts: pa.Array) -> pa.Array:
+def _fit_weights(rows: np.ndarray, cues: np.ndarray, toxic: np.ndarray, deviations: np.ndarray) -> tuple:
+    """The weights and the intercept, from pairs of a text's number and a cue's.
+
+    Insults mostly come together, so a plain fit could lean on a few and miss the others when they come alone. Each
+    cue therefore also gets a toxic example of its own, which counts as much as its shares of the toxic texts.
+    """
+    alone, shares = np.arange(len(deviations)), toxic[rows] / np.bincount(rows)[rows]
+    counts = np.r_[np.ones(len(toxic)), _LONE_SHARE * np.bincount(cues, shares, len(alone))]
+    rows, cues, toxic = np.r_[rows, len(toxic) + alone], np.r_[cues, alone], np.r_[toxic, np.ones_like(alone)]
+    features = SparseRows(len(toxic), rows, cues, np.ones(len(rows)))
+    weights, (threshold,) = fit_cumulative_link(
+        features, toxic, 2, _PENALTY / deviations**2, _STEPS, sparse_positive=True, counts=counts
+    )
+    return weights, -threshold
+
+
+def _find_cues(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text's number and a cue's. They are sorted, so no sum depends on what else shares the chunk."""
     rows, features = _features(texts, cues)
-    return list_array(np.searchsorted(cues, features), np.searchsorted(rows, np.arange(len(texts) + 1)))
+    return np.divmod(np.sort(rows << 32 | np.searchsorted(cues, features)), 1 << 32)
+
+
+def _cue_lists(cues: np.ndarray, texts: pa.Array) -> pa.Array:
+    rows, found = _find_cues(cues, texts)
+    return list_array(found, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
 def fit_toxicity(
@@ -110,17 +137,15 @@ def fit_toxicity(
     labels = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     restored = restore_texts(training_sample(docs, labels, max_rows, max_bytes), characters)
     sample = stage(aggregate(restored, ["text"], doc_id="min(doc_id)", label="max(label)"))
-    cues = _choose_cues(sample)
+    cues, deviations = _choose_cues(sample)
 
     listed = sample.select("doc_id", "label", per_text(partial(_cue_lists, cues), "array<int>").alias("cues"))
     table = listed.toArrow().sort_by("doc_id")
     lists, toxic = table["cues"].combine_chunks(), table["label"].to_numpy()
     if not toxic.any():
         return ToxicityModel(characters, cues, np.zeros(0), -np.inf)
-    columns = lists.flatten().to_numpy()
-    features = SparseRows(len(table), lists.value_parent_indices().to_numpy(), columns, np.ones(len(columns)))
-    weights, (threshold,) = fit_cumulative_link(features, toxic, 2, np.full(len(cues), _PENALTY), _STEPS, True)
-    return ToxicityModel(characters, cues, weights, -threshold)
+    rows, found = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    return ToxicityModel(characters, cues, *_fit_weights(rows, found, toxic, deviations))
 
 
 def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
@@ -130,10 +155,8 @@ def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    rows, features = _features(model.characters.restore(texts), model.cues)
-    evidence = np.bincount(rows, model.weights[np.searchsorted(model.cues, features)], len(texts))
-    # Rounding hides the order of the sum, which depends on what else shares the chunk.
-    return pa.array(sigmoid(model.intercept + evidence).round(9))
+    rows, found = _find_cues(model.cues, model.characters.restore(texts))
+    return pa.array(sigmoid(model.intercept + np.bincount(rows, model.weights[found], len(texts))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
