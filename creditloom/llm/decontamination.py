@@ -85,7 +85,8 @@ def _maximal_matches(text: np.ndarray, query: np.ndarray, needed: np.ndarray) ->
         next_high = _bisect(text[depth:], order, next_low, high, query[active + depth] + 1)
         long_enough = depth >= needed[active]
         # If the suffix one word to the left occurs just as often, its matches contain all of this one's.
-        contained = long_enough & np.r_[False, (np.diff(active) == 1) & ((next_high - next_low)[:-1] == (high - low)[1:])]
+        as_often = (next_high - next_low)[:-1] == (high - low)[1:]
+        contained = long_enough & np.r_[False, (np.diff(active) == 1) & as_often]
         ending = long_enough & ~contained
         for starts, ends in ((low, next_low), (next_high, high)):
             owners, slots = expand_ranges(starts[ending], ends[ending])
@@ -144,6 +145,14 @@ def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[C
     yield search(block)
 
 
+def _maximal_runs(spans: str) -> str:
+    last = "try_element_at(runs, -1)"
+    longer = f"named_struct('start', {last}.start, 'end', greatest({last}.end, next.end))"
+    extended, begun = f"array_append(slice(runs, 1, size(runs) - 1), {longer})", "array_append(runs, next)"
+    step = f"IF(next.start <= {last}.end, {extended}, {begun})"
+    return f"aggregate(sort_array({spans}), slice({spans}, 1, 0), (runs, next) -> {step})"
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -164,16 +173,12 @@ def find_contamination(
     )
     found = next(searched)
     for further in searched:
-        hits = stage(further.where("size(spans) > 0").selectExpr("row", "spans AS more", "matches AS others").distinct())
-        found = salted_join(stage(found), hits, ["row"], "left").selectExpr(
+        hits = further.where("size(spans) > 0").selectExpr("row", "spans AS more_spans", "matches AS more_matches")
+        found = salted_join(stage(found), stage(hits.distinct()), ["row"], "left").selectExpr(
             "row",
             "n_words",
-            """aggregate(sort_array(concat(spans, coalesce(more, array()))), slice(spans, 1, 0), (runs, next) ->
-                IF(next.start <= try_element_at(runs, -1).end,
-                   array_append(slice(runs, 1, size(runs) - 1), named_struct(
-                       'start', element_at(runs, -1).start, 'end', greatest(element_at(runs, -1).end, next.end))),
-                   array_append(runs, next))) AS spans""",
-            "concat(matches, coalesce(others, array())) AS matches",
+            f"{_maximal_runs('concat(spans, coalesce(more_spans, array()))')} AS spans",
+            "concat(matches, coalesce(more_matches, array())) AS matches",
         )
     n_hit = "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_hit"
     return found.selectExpr("row.doc_id", "n_words", n_hit, "spans", "matches")

@@ -1,11 +1,12 @@
-"""Corpus reports stated a second time in plain DuckDB SQL, which favours clarity over scale. The tests compare the two."""
+"""Corpus reports stated a second time in plain DuckDB SQL, against which the tests compare them."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT FALSE AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT TRUE, item_id, text FROM benchmark)
+    FROM (SELECT FALSE AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT TRUE, item_id, text FROM benchmark)
 ), places AS (
     SELECT is_item, id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
 ), runs AS (

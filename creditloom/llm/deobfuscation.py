@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.llm.texts import binary_array, bounds_of, byte_classes, byte_view, count_cells, merge_spans
+from creditloom.llm.texts import binary_array, bounds_of, byte_classes, byte_view, count_cells
 
 # Characters of leetspeak, and the letters that each may stand for.
 LOOK_ALIKES = {
@@ -58,7 +58,10 @@ _SYMBOLS = byte_classes(
 )
 _LETTER, _LOOK_ALIKE, _MARK, _CONTINUATION, _SPACER = range(1, 6)
 # A mark that ends a word is punctuation; it can stand for a letter only before one.
-_ROLES = byte_classes(rb"[a-z\xc3-\xdf]", rb"[0-9@$]", rb"[!|+*]", rb"[\x80-\xbf]", b"[%s]" % re.escape(SPACERS).encode())
+_MARKS = b"!|+*"
+_ROLES = byte_classes(
+    rb"[a-z\xc3-\xdf]", rb"[0-9@$]", b"[%s]" % _MARKS, rb"[\x80-\xbf]", b"[%s]" % re.escape(SPACERS).encode()
+)
 
 
 def _lower(texts: pa.Array) -> pa.Array:
@@ -123,7 +126,12 @@ class CharacterModel:
         """The bytes of ``texts`` in lower case, with every suspect stretch decoded and a line break at the end."""
         data, bounds = byte_view(_lower(texts))
         content, (starts, ends) = data.tobytes(), _suspect_stretches(data)
-        decode = cache(lambda written: self.decode(written.decode()).encode())
+
+        @cache
+        def decode(stretch: bytes) -> bytes:
+            written = stretch.rstrip(_MARKS)
+            return self.decode(written.decode()).encode() + stretch[len(written) :]
+
         meant = [decode(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
         between = [content[start:end] for start, end in zip([0, *ends.tolist()], [*starts.tolist(), len(content)])]
         restored = b"".join(piece for pair in zip(between, [*meant, b""]) for piece in pair)
@@ -161,6 +169,5 @@ def _suspect_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     spacing &= np.roll(spacing, 2) | np.roll(spacing, -2)
 
     edges = np.flatnonzero(np.diff(glyph | spacing, prepend=False))
-    suspect = np.searchsorted(edges, np.flatnonzero(disguised | repeated | spacing), "right")
-    starts, ends = merge_spans(edges[suspect - 1], edges[suspect])
-    return places[starts], places[ends]
+    suspect = np.unique(np.searchsorted(edges, np.flatnonzero(disguised | repeated | spacing), "right"))
+    return places[edges[suspect - 1]], places[edges[suspect]]

@@ -82,7 +82,8 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document loses when strings of 50 bytes that an earlier document holds are removed."""
     cut = passages.remove_repeated_passages(read_table(spark, folder, "documents"))
-    return cut.selectExpr("*", "aggregate(removed, 0L, (n, span) -> n + span.end - span.start) AS n_removed").selectExpr(
+    n_removed = "aggregate(removed, 0L, (n, span) -> n + span.end - span.start) AS n_removed"
+    return cut.selectExpr("*", n_removed).selectExpr(
         "doc_id",
         "length(kept) + n_removed AS n_bytes",
         "n_removed",

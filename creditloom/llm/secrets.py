@@ -63,7 +63,7 @@ PLACEHOLDER = "[REDACTED]"
 
 @dataclass(frozen=True)
 class _Scanner:
-    """The ``rules``, one automaton that finds the ``starts`` of all their matches, and one per rule for the ``ends``."""
+    """The ``rules``, one automaton for the ``starts`` of all their matches, and one per rule for the ``ends``."""
 
     rules: Sequence[Rule]
     starts: Automaton
@@ -90,7 +90,8 @@ class _Scanner:
 
 def _compile(rules: Sequence[Rule]) -> _Scanner:
     patterns = [rule.pattern for rule in rules]
-    return _Scanner(rules, compile_patterns(patterns, find_starts=True), [compile_patterns([each]) for each in patterns])
+    ends = [compile_patterns([pattern]) for pattern in patterns]
+    return _Scanner(rules, compile_patterns(patterns, find_starts=True), ends)
 
 
 def _spans(scanner: _Scanner, texts: pa.Array) -> pa.Array:

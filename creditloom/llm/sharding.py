@@ -159,7 +159,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
-    """Write ``doc_id``, ``slot`` and ``text`` to a new ``folder``, one subfolder per shard, in the order of the slots."""
+    """Write ``doc_id``, ``slot`` and ``text`` to a new ``folder``, one subfolder per shard, in slot order."""
     texts = docs.selectExpr("struct(doc_id, crc32(coalesce(text, '')) AS text_crc32) AS row", "text")
     slots = placement.selectExpr("struct(doc_id, text_crc32) AS row", "doc_id", "shard", "slot")
     placed = salted_join(slots, texts.dropDuplicates(["row"]), ["row"]).select("doc_id", "slot", "text", "shard")

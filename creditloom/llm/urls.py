@@ -75,7 +75,7 @@ def count_words(pages: DataFrame) -> DataFrame:
 
 
 def best_split(name: str, counts: dict[str, int], total: int) -> list[str]:
-    """The likeliest words behind ``name``. An unseen word is as likely as one sighting of its letters drawn at random."""
+    """The likeliest words behind ``name``. An unseen word counts as one sighting of letters drawn at random."""
     costs, starts, rarity = [0.0], [0], math.log(total + 1)
     # The cheapest way to be inside an unseen word, which may have any length, and where that word began.
     unseen = (math.inf, 0)
