@@ -11,11 +11,12 @@ from creditloom.cohort.selection import CohortRule
 from creditloom.financials.labels import LABEL_RULES, LabelRules, Rule
 from creditloom.screening.catalogue import Feature
 from creditloom.settings import Settings
-from creditloom.sources.locations import CatalogTable, DatabaseTable, Files, Folders, Location, Published
+from creditloom.sources.locations import CatalogTable, DatabaseTable, Files, Folders, Location, OwnedFolders, Published
 
 LOCATION_KINDS = {
     "files": Files,
     "folders": Folders,
+    "owned": OwnedFolders,
     "published": Published,
     "catalog": CatalogTable,
     "database": DatabaseTable,

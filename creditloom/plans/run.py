@@ -57,9 +57,9 @@ class Run:
         """Several input tables, opened and checked side by side."""
         return concurrently(self.spark, self.read, tables)
 
-    def table(self, name: str) -> PublishedTable:
+    def table(self, name: str, sorted_by: str | None = None) -> PublishedTable:
         """An output table of this run."""
-        return PublishedTable(self.spark, f"{self.output}/{name}")
+        return PublishedTable(self.spark, f"{self.output}/{name}", sorted_by)
 
     def publish(self, name: str, rows: DataFrame, along_with: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Replace the table ``name`` and return it as written; ``along_with`` are further tables by name."""

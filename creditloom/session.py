@@ -18,6 +18,10 @@ RECOMMENDED_CONFIG = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The state of a stream grows with the book, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,10 @@ class FileSystem:
         """Whether ``path`` is a single file."""
         return self._system.isFile(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        """Make sure that there is a folder at ``path``."""
+        self._system.mkdirs(self._path(path))
+
     def size(self, path: str) -> int:
         """The bytes in and under ``path``."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -42,6 +48,13 @@ class FileSystem:
         matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def count_numbered(self, path_of: Callable[[int], str]) -> int:
+        """How many files there are in a series numbered from 1 without gaps. It is bisected, never listed."""
+        beyond = 1
+        while self.is_file(path_of(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self.is_file(path_of(number)))
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         with closing(self._system.open(self._path(path))) as stream:
@@ -68,7 +81,7 @@ class OwnFolders(FileSystem):
         """Make a new, empty folder and return its name."""
         name = f"{purpose}-{uuid.uuid4().hex}"
         self._made[name] = f"{self._parent}/{name}"
-        self._system.mkdirs(self._path(self._made[name]))
+        self.make_folder(self._made[name])
         return name
 
     def discard(self, name: str) -> None:

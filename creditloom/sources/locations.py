@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditloom.functions.literals import literal
+from creditloom.operators.grouping import first_per_group
+from creditloom.sources import listing
 from creditloom.sources.filesystem import FileSystem, escape_glob
 from creditloom.sources.published import PublishedTable
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 # Text formats carry no types. They are read with the declared schema and fail on a row that breaks it.
 _TEXT_OPTIONS = {
     "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false"},
@@ -68,32 +70,52 @@ class Files(Location):
         return _all_files(spark, self.path).drop("content")
 
 
-@dataclass(frozen=True)
-class Folders(Location):
-    """Spreadsheets kept as ``<path>/<owner>/<name>``, read as one row per file.
+class LooseFiles(Location):
+    """Spreadsheets that lie in folders, read as one row per file, whatever its name or size."""
 
-    Spark's file listing leaves out empty files and names that start with "." or "_".
-    """
+    @abstractmethod
+    def listed(self, spark: SparkSession) -> DataFrame:
+        """The files as ``listing.list_files`` gives them, with their ``path`` and, if it is stated, their ``owner``."""
+
+    @staticmethod
+    def opened(listed: DataFrame) -> DataFrame:
+        """The table of ``listed`` files."""
+        modified_at = "CAST(timestamp_micros(modified_micros) AS timestamp_ntz) AS modified_at"
+        return listing.with_contents(listed).selectExpr("*", modified_at)
+
+    def load(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.opened(self.listed(spark))
+
+    def state(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.listed(spark)
+
+
+@dataclass(frozen=True)
+class Folders(LooseFiles):
+    """Files kept as ``<path>/<owner>/<name>``. Those at any other depth are listed, but not eligible."""
 
     path: str
 
-    def _as_table(self, files: DataFrame) -> DataFrame:
-        root = FileSystem(files.sparkSession, self.path).qualified(self.path).rstrip("/")
-        return files.selectExpr(
-            f"substring(path, {len(root) + 2}) AS path",
-            "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-            "content",
-        )
+    def listed(self, spark: SparkSession) -> DataFrame:
+        if not listing.exists(self.path):
+            raise FileNotFoundError(f"there is no folder {self.path}")
+        return listing.list_files(spark, [self.path], recursive=True).selectExpr("*", "substring(inside, 2) AS path")
 
-    def load(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self._as_table(_all_files(spark, self.path))
 
-    def stream(self, spark: SparkSession, schema: str, options: Mapping[str, str]) -> DataFrame:
-        files = spark.readStream.load(self.path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options)
-        return self._as_table(files)
+@dataclass(frozen=True)
+class OwnedFolders(LooseFiles):
+    """``places`` as pairs of a folder, or a single file, and its owner. They need no common parent.
 
-    def state(self, spark: SparkSession, schema: str) -> DataFrame:
-        return _all_files(spark, self.path).drop("content")
+    Subfolders are not entered, a missing place holds no files, and a file that two places name belongs to the first.
+    """
+
+    places: Sequence[tuple[str, str]]
+
+    def listed(self, spark: SparkSession) -> DataFrame:
+        files = listing.list_files(spark, [path for path, _ in self.places], recursive=False)
+        owners = f"array({', '.join(literal(owner) for _, owner in self.places)})"
+        named = files.selectExpr("*", "concat(address, inside) AS path", f"string({owners}[place]) AS owner")
+        return first_per_group(named, ["path"], [F.asc("place")])
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,8 @@ from creditloom.sources.filesystem import FileSystem
 
 # Appends and upserts store only their own rows; beyond this many folders, the newer ones are merged.
 MAX_FOLDERS = 8
+# A page is the least that a scan reads for one key.
+_SORTED_PAGE_ROWS = 1000
 
 Stamp = str | int | None
 
@@ -36,22 +38,26 @@ class Version:
 
 
 class PublishedTable:
-    """The table kept under ``path``. A writer may leave a ``stamp`` that says what a version was made from."""
+    """The table kept under ``path``. A writer may leave a ``stamp`` that says what a version was made from.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Rows are written in the order of the column ``sorted_by``, if there is one, so that conditions on it prune the scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._sorted_by = sorted_by
         self._files = FileSystem(spark, path)
 
     def version(self) -> Version | None:
         """The current version, or None if nothing has been published."""
-        newest = self._files.last_match(f"{self.path}/versions", "*.json")
-        return Version(**json.loads(self._files.read_text(newest))) if newest else None
+        newest = self._files.count_numbered(self._version_file)
+        return Version(**json.loads(self._files.read_text(self._version_file(newest)))) if newest else None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, where: str = "TRUE") -> DataFrame:
+        """The current rows. The condition ``where`` may name only keys, as it is applied to every folder's scan."""
         version = self._current()
-        return self._rows(StructType.fromJson(version.schema), version.folders, version.keys)
+        return self._rows(StructType.fromJson(version.schema), version.folders, version.keys, where)
 
     def replace(
         self, rows: DataFrame, stamp: Stamp = None, check: Callable[[DataFrame], None] | None = None
@@ -87,6 +93,9 @@ class PublishedTable:
         stored = {f"data/{name}" for name in self._files.names(f"{self.path}/data")}
         return [f"{self.path}/{folder}" for folder in sorted(stored - set(self._current().folders))]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010}.json"
+
     def _current(self) -> Version:
         version = self.version()
         if version is None:
@@ -101,19 +110,27 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        if self._sorted_by:
+            # The further columns let the sort cut through a hot value.
+            ordered = rows.orderBy(self._sorted_by, *(name for name, kind in rows.dtypes if kind != "double"))
+            ordered.write.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS).parquet(f"{self.path}/{folder}")
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
     def _commit(
         self, previous: Version | None, schema: StructType, folders: list[str], keys: list[str], stamp: Stamp
     ) -> None:
         version = Version(previous.number + 1 if previous else 1, schema.jsonValue(), folders, keys, stamp)
-        self._files.create_text(f"{self.path}/versions/{version.number:010}.json", json.dumps(asdict(version)))
+        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
 
-    def _rows(self, schema: StructType, folders: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    def _rows(
+        self, schema: StructType, folders: Sequence[str], keys: Sequence[str] = (), where: str = "TRUE"
+    ) -> DataFrame:
         if len(folders) == 1 or not keys:
-            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-        layers = [self._rows(schema, [name]).selectExpr("*", f"{n} AS _layer") for n, name in enumerate(folders)]
+            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders)).where(where)
+        scans = (self._rows(schema, [name], where=where) for name in folders)
+        layers = [scan.selectExpr("*", f"{n} AS _layer") for n, scan in enumerate(scans)]
         changed = aggregate(union_all(layers[1:]), keys, "max(_layer) AS _newest")
         current = union_all(layers).join(changed, list(keys), "left").where("_layer = coalesce(_newest, 0)")
         return current.selectExpr(*schema.names)

@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 _FILE = {"path": "string", "modified_at": "timestamp_ntz", "content": "binary"}
+_GRADES = {
+    "loan_code": "string",
+    "brc_credit_payment_grade": "string",
+    "brc_number_of_employees": "string",
+    "bri_payment_grade_1": "string",
+    "bri_payment_grade_2": "string",
+    "cbs_risk_grade_1": "string",
+    "cbs_risk_grade_2": "string",
+}
 
 SCHEMAS: dict[str, dict[str, str]] = {
     "loans": {
@@ -50,15 +59,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "value": "double",
         "created_time": "timestamp_ntz",
     },
-    "grades": {
-        "loan_code": "string",
-        "brc_credit_payment_grade": "string",
-        "brc_number_of_employees": "string",
-        "bri_payment_grade_1": "string",
-        "bri_payment_grade_2": "string",
-        "cbs_risk_grade_1": "string",
-        "cbs_risk_grade_2": "string",
-    },
+    "grades": _GRADES,
+    "grade_entries": {"id": "bigint", **_GRADES, "entered_at": "timestamp_ntz"},
+    "bank_documents": {"id": "bigint", "dms_id": "string", "entered_at": "timestamp_ntz"},
     "bureau_loan_feed": {"loan_id": "bigint", "created_time": "timestamp_ntz", "blob": "string"},
     "bureau_borrower_feed": {"borrower_id": "bigint", "cbs_request_date": "date", "blob": "string"},
     "aliases": {"borrower_name": "string", "id": "bigint"},
@@ -85,14 +88,19 @@ def ddl(table: str) -> str:
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Exactly the declared columns of ``table``, or a ``SchemaError`` that names every mismatch."""
-    stored = dict(rows.dtypes)
+    """Exactly the declared columns of ``table``, or a ``SchemaError`` that names every mismatch.
+
+    A table of files may also state each file's ``owner``, which otherwise follows from its path.
+    """
+    stored, declared = dict(rows.dtypes), SCHEMAS[table]
+    if declared is _FILE and "owner" in stored:
+        declared = declared | {"owner": "string"}
     problems = []
-    for name, kind in SCHEMAS[table].items():
+    for name, kind in declared.items():
         if name not in stored:
             problems.append(f"{name} is missing")
         elif stored[name].partition("(")[0] not in {kind, *_WIDENED_FROM.get(kind, ())}:
             problems.append(f"{name} is {stored[name]}, not {kind}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items()))
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))

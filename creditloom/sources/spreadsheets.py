@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.functions.literals import literal
+from creditloom.functions.literals import first_match, literal
 from creditloom.functions.text import plain_decimal
 from creditloom.operators.grouping import aggregate, pivoted
 from creditloom.operators.parallel import use_all_cores
 from creditloom.sources.xlsx import read_sheets
 
-# Directly inside an owner's folder, named *xlsx, and not the lock file of an open workbook.
-ELIGIBLE = "path RLIKE " + literal(r"\A[^/]*/(?!~\$)[^/]*xlsx\z")
-OWNER = "substring_index(path, '/', 1)"
+# Named *xlsx, and not the lock file of an open workbook.
+_WORKBOOK_NAME = "path RLIKE " + literal(r"(?:\A|/)(?!~\$)[^/]*xlsx\z")
+FOLDER = "left(path, length(path) - length(substring_index(path, '/', -1)) - 1)"
 
 _CELL = "struct<row_no: int, col_no: int, text_value: string, number_value: double>"
-_DECODED = f"""path string, modified_at timestamp_ntz, error string,
+_DECODED = f"""path string, modified_at timestamp_ntz, owner string, skipped string, error string,
     sheets array<struct<name: string, cells: array<{_CELL}>>>"""
 _FILES_PER_BATCH = 64
 
@@ -30,11 +30,23 @@ def cell_text(cell: str) -> str:
     return f"coalesce({cell}.text_value, {plain_decimal(f'{cell}.number_value')})"
 
 
-def _decode_file(content: bytes | None) -> tuple[str | None, list | None]:
+def with_owners(files: DataFrame) -> DataFrame:
+    """Add each file's ``owner``, and why it is ``skipped`` if it is not eligible.
+
+    Unless the owners are stated, a file belongs to the first folder in its path and must lie directly in it.
+    """
+    faults = [(f"NOT {_WORKBOOK_NAME}", "'a lock file, or not named *xlsx'")]
+    if "owner" not in files.columns:
+        files = files.selectExpr("*", "substring_index(path, '/', 1) AS owner")
+        faults.append(("size(split(path, '/')) != 2", "'not directly in the folder of an owner'"))
+    return files.selectExpr("*", f"{first_match(faults)} AS skipped")
+
+
+def _decode_file(content: bytes | None, tab: int | str | None, whole: bool) -> tuple[str | None, list | None]:
     if content is None:
         return None, None
     try:
-        return None, read_sheets(content)
+        return None, read_sheets(content, tab, whole)
     except MemoryError:
         # The executor is at fault, not the file, so the task must fail and be retried.
         raise
@@ -43,10 +55,10 @@ def _decode_file(content: bytes | None) -> tuple[str | None, list | None]:
         return f"{type(error).__name__}: {error}", None
 
 
-def decode(files: DataFrame) -> DataFrame:
+def decode(files: DataFrame, tab: int | str | None = None, whole: bool = True) -> DataFrame:
     """One row per file, with its ``sheets`` or the ``error`` that makes it unreadable.
 
-    Files that aren't eligible are not opened and have neither.
+    ``tab`` and ``whole`` are as for ``read_sheets``. Files that are ``skipped`` are not opened and have neither.
     """
     schema = StructType.fromDDL(_DECODED)
     arrow_schema = to_arrow_schema(schema)
@@ -54,11 +66,12 @@ def decode(files: DataFrame) -> DataFrame:
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                paths, times, contents = batch.slice(start, _FILES_PER_BATCH).columns
-                errors, sheets = zip(*map(_decode_file, contents.to_pylist()))
-                yield pa.record_batch([paths, times, errors, sheets], schema=arrow_schema)
+                *described, contents = batch.slice(start, _FILES_PER_BATCH).columns
+                errors, sheets = zip(*(_decode_file(content, tab, whole) for content in contents.to_pylist()))
+                yield pa.record_batch([*described, errors, sheets], schema=arrow_schema)
 
-    opened = files.selectExpr("path", "modified_at", f"IF({ELIGIBLE}, content, NULL) AS content")
+    content = "IF(skipped IS NULL, content, NULL) AS content"
+    opened = with_owners(files).selectExpr("path", "modified_at", "owner", "skipped", content)
     return use_all_cores(opened).mapInArrow(decode_batches, schema)
 
 
@@ -81,7 +94,7 @@ def locate_columns(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
         'name', name, 'col_no', array_min(filter(first_row, cell -> cell.text_value = name).col_no)))"""
     missing = "nullif(array_join(filter(headers, header -> header.col_no IS NULL).name, ', '), '')"
     return (
-        decoded.where(ELIGIBLE)
+        decoded.where("skipped IS NULL")
         .selectExpr("path", "modified_at", "error", "get(sheets, 0).cells AS cells")
         .selectExpr("*", "filter(cells, cell -> cell.row_no = 1) AS first_row")
         .selectExpr("*", f"{headers} AS headers")

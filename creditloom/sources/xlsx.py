@@ -11,18 +11,23 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 # Row number, column number, text value, number value.
 Cell = tuple[int, int, str | None, float | None]
 
+_TABS = "{*}sheets/{*}sheet"
 _SERIAL_EPOCH = datetime(1899, 12, 30)
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 _STREAM_ABOVE_BYTES = 4 << 20
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def read_sheets(content: bytes) -> list[tuple[str, list[Cell]]]:
-    """The name and the non-empty cells of every tab, in tab order."""
+def read_sheets(content: bytes, tab: int | str | None = None, whole: bool = True) -> list[tuple[str, list[Cell]]]:
+    """The name and the non-empty cells of every tab in order, or only of the ``tab`` with that name or place from 0.
+
+    If the workbook must be ``whole``, the other tabs are checked for damage, though their cells are not read.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts, shared = {}, []
         for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
@@ -31,9 +36,13 @@ def read_sheets(content: bytes) -> list[tuple[str, list[Cell]]]:
             if link.attrib["Type"].endswith("/sharedStrings"):
                 shared = [_joined_text(item) for item in ElementTree.fromstring(archive.read(part))]
         sheets = []
-        for sheet in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+        for place, sheet in enumerate(ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind(_TABS)):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            sheets.append((attributes["name"], list(_cells(_rows(archive, parts[attributes["id"]]), shared))))
+            if tab in (None, place, attributes.get("name", "")):
+                sheets.append((attributes["name"], list(_cells(_rows(archive, parts[attributes["id"]]), shared))))
+            elif whole:
+                with archive.open(parts[attributes["id"]]) as xml:
+                    expat.ParserCreate(namespace_separator="}").ParseFile(xml)
         return sheets
 
 

@@ -1,6 +1,6 @@
 """Tables that are kept current as evidence arrives.
 
-Evidence can be months late and none may be dropped, so there is no watermark after which state could be
-let go. The state therefore lives in the published tables rather than in Spark's state store, and each
-micro-batch rewrites only the keys that it touches.
+Evidence can be months late and none may be dropped, so there is no watermark. Where a result is a plain aggregate,
+Spark's own state holds it, and a micro-batch only writes the keys that changed. The other streams look up the history
+of a batch's keys in a table that is sorted by them, which reads only the pages that those keys lie in.
 """

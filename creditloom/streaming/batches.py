@@ -6,12 +6,32 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader
 
+from creditloom.functions.literals import literal
 from creditloom.operators.grouping import union_all
 from creditloom.operators.joins import salted_join
 from creditloom.operators.lineage import materialise
+from creditloom.operators.pruning import covering
 from creditloom.plans.run import Run
+from creditloom.sources.filesystem import FileSystem
 from creditloom.sources.inputs import literal_table
+from creditloom.sources.locations import LooseFiles
+from creditloom.sources.schemas import conform
+
+
+def _note_arrivals(run: Run, table: str, files_per_batch: int | None) -> DataStreamReader:
+    """Add the paths that are new in a table's folders to a ledger, and return a reader for the ledger's stream.
+
+    Spark's stream of files would pass over empty and hidden ones, so it follows this ledger instead.
+    """
+    ledger, listed = f"{run.output}/stream_progress/{table}_arrivals", run.inputs.location(table).listed(run.spark)
+    FileSystem(run.spark, ledger).make_folder(ledger)
+    arrived = materialise(listed.join(run.spark.read.schema(listed.schema).parquet(ledger), "path", "left_anti"))
+    if not arrived.isEmpty():
+        arrived.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(ledger, mode="append")
+    reader = run.spark.readStream.schema(listed.schema).format("parquet").option("path", ledger)
+    return reader.option("maxFilesPerTrigger", 1) if files_per_batch else reader
 
 
 @dataclass(frozen=True)
@@ -30,6 +50,8 @@ class Pace:
     def open(self, run: Run, table: str) -> DataFrame:
         """One of the run's inputs as a stream with its declared schema."""
         limit = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
+        if isinstance(run.inputs.location(table), LooseFiles):
+            return conform(LooseFiles.opened(_note_arrivals(run, table, self.files_per_batch).load()), table)
         return run.inputs.stream(run.spark, table, limit)
 
 
@@ -45,14 +67,14 @@ class Batch:
         version = self.run.table(name).version()
         return version is not None and version.stamp >= self.number
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table ``name``."""
-        self.upsert(name, rows, [])
+    def append(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> None:
+        """Add ``rows`` to the table ``name``, sorted by the column on which its ``history`` will be looked up."""
+        self.upsert(name, rows, [], sorted_by)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], sorted_by: str | None = None) -> None:
         """Put ``rows`` in place of the rows with their ``keys`` in the table ``name``."""
         if not self._is_applied(name):
-            self.run.table(name).upsert(rows, keys, stamp=self.number)
+            self.run.table(name, sorted_by).upsert(rows, keys, stamp=self.number)
 
     def accumulate(
         self, name: str, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
@@ -60,26 +82,37 @@ class Batch:
         """Fold ``rows`` into the table ``name``; ``combine`` reduces new and stored rows to one per key."""
         if self._is_applied(name):
             return
-        table, combined = self.run.table(name), combine(rows)
+        table, combined = self.run.table(name), materialise(combine(rows))
         if table.version() is not None:
-            arrived = materialise(combined)
-            combined = combine(union_all([arrived, table.read().join(arrived, list(keys), "left_semi")]))
-        table.upsert(combined, keys, stamp=self.number)
+            stored = table.read(covering(combined, keys[0])).join(combined, list(keys), "left_semi")
+            combined = combine(union_all([combined, stored]))
+        self.upsert(name, combined, keys, sorted_by=keys[0])
 
     def history(self, name: str, arrived: DataFrame, key: str) -> DataFrame:
-        """All rows of the table ``name`` that share their ``key`` with an ``arrived`` row."""
-        return salted_join(self.run.table(name).read(), arrived.select(key).distinct(), [key], "left_semi")
+        """All rows of the table ``name`` that share their ``key`` with the rows that ``arrived`` and were stored."""
+        table = self.run.table(name)
+        if table.version().number == 1:
+            return table.read()
+        return salted_join(table.read(covering(arrived, key)), arrived.select(key).distinct(), [key], "left_semi")
 
 
-def follow(run: Run, name: str, stream: DataFrame, apply: Callable[[Batch], None], pace: Pace) -> DataFrame:
+def follow(
+    run: Run, name: str, stream: DataFrame, apply: Callable[[Batch], None], pace: Pace, files: str | None = None
+) -> DataFrame:
     """Feed ``stream`` to ``apply``, which maintains the table ``name``, and return that table at the end.
 
-    Progress is kept in the output folder beside the tables, so a run with the same folder resumes.
+    Progress is kept in the output folder beside the tables, so a run with the same folder resumes. If the stream
+    reads a table of ``files`` that lie in folders, those are watched for as long as it runs.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(run, rows, number)))
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: apply(Batch(run, rows, number)))
     paced = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     query = paced.start(checkpointLocation=f"{run.output}/stream_progress/{name}")
     try:
+        if pace.every and files and isinstance(run.inputs.location(files), LooseFiles):
+            pause = f"SELECT greatest(1, unix_seconds(timestamp_seconds(0) + INTERVAL {literal(pace.every)}))"
+            seconds = run.spark.sql(pause).first()[0]
+            while not query.awaitTermination(seconds):
+                _note_arrivals(run, files, pace.files_per_batch)
         query.awaitTermination()
     finally:
         query.stop()
@@ -87,3 +120,23 @@ def follow(run: Run, name: str, stream: DataFrame, apply: Callable[[Batch], None
         # Nothing has arrived yet; an empty batch gives the tables their columns.
         apply(Batch(run, literal_table(run.spark, [], stream.schema.toDDL()), number=-1))
     return run.table(name).read()
+
+
+def follow_aggregate(
+    run: Run, name: str, aggregated: DataFrame, keys: Sequence[str], rejects: tuple[str, DataFrame], pace: Pace
+) -> DataFrame:
+    """Keep the table ``name`` equal to a stream that Spark has ``aggregated`` by ``keys`` in its own state.
+
+    ``rejects`` are the name of another table and the stream of rows to add to it. One query carries both streams, so
+    that they share their progress.
+    """
+    rejects_name, rejected = rejects
+
+    def apply(batch: Batch) -> None:
+        # Spark's state moves on whenever a batch is computed, so that must happen exactly once, also in a replay.
+        rows = materialise(batch.rows)
+        batch.append(rejects_name, rows.where("rejected IS NOT NULL").select("rejected.*"))
+        batch.upsert(name, rows.where("changed IS NOT NULL").select("changed.*"), keys)
+
+    both = union_all([aggregated.selectExpr("struct(*) AS changed"), rejected.selectExpr("struct(*) AS rejected")])
+    return follow(run, name, both, apply, pace)

@@ -19,22 +19,14 @@ STATUSES = ("ok", "no_report", "bad_json", "no_individual")
 WEEKLY_COUNTS = ("n_rows", *(f"n_{status}" for status in STATUSES), "n_no_loan")
 
 
-def conduct_per_report(digests: DataFrame) -> DataFrame:
-    """Each attributable report as a row that ``pool_conduct`` can combine."""
-    return digests.where(LOAN_FEED.has_subject).selectExpr(
-        *LOAN_FEED.subject, "1L AS n_enquiries", "created_time AS last_enquiry_time", "conduct"
-    )
-
-
-def pool_conduct(rows: DataFrame) -> DataFrame:
-    """One row per loan and person. ``conduct`` is kept, so that the result can be pooled again."""
+def pool_conduct(digests: DataFrame) -> DataFrame:
+    """One row per loan and person, over all the reports that can be attributed to them."""
     return aggregate(
-        rows,
+        digests.where(LOAN_FEED.has_subject),
         LOAN_FEED.subject,
-        "sum(n_enquiries) AS n_enquiries",
-        "max(last_enquiry_time) AS last_enquiry_time",
+        "count(*) AS n_enquiries",
+        "max(created_time) AS last_enquiry_time",
         **{name: CONDUCT_FEATURES[name] for name in KEY_CONDUCT},
-        conduct="bit_or(conduct)",
     )
 
 

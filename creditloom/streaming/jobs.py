@@ -16,9 +16,8 @@ from creditloom.operators.lookback import CALENDAR
 from creditloom.operators.parallel import use_all_cores
 from creditloom.plans.run import Run, Source
 from creditloom.settings import DEFAULTS, Settings
-from creditloom.sources.spreadsheets import decode
 from creditloom.streaming import enquiries
-from creditloom.streaming.batches import Batch, Pace, follow
+from creditloom.streaming.batches import Batch, Pace, follow, follow_aggregate
 from creditloom.workbooks import accounts
 from creditloom.workbooks.features import add_up, borrower_sums, with_shares
 from creditloom.workbooks.jobs import workbook_rejects
@@ -59,13 +58,9 @@ def stream_statement_upsert(
 ) -> DataFrame:
     """Keep the current version of every statement line; an older version that comes late is only counted."""
     run = Run(spark, source, output)
-
-    def apply(batch: Batch) -> None:
-        batch.append("stream_lines_without_key", batch.rows.where(f"NOT ({HAS_KEY})"))
-        batch.accumulate("stream_statement_upsert", batch.rows, LINE, latest_versions)
-
-    streams = {statement: pace.open(run, table) for statement, table in STATEMENT_TABLES.items()}
-    return follow(run, "stream_statement_upsert", stack_statements(streams), apply, pace)
+    lines = stack_statements({statement: pace.open(run, table) for statement, table in STATEMENT_TABLES.items()})
+    rejects = "stream_lines_without_key", lines.where(f"NOT ({HAS_KEY})")
+    return follow_aggregate(run, "stream_statement_upsert", latest_versions(lines), LINE, rejects, pace)
 
 
 def stream_workbook_intake(
@@ -78,13 +73,13 @@ def stream_workbook_intake(
         return with_shares(add_up(months), settings.on_zero)
 
     def apply(batch: Batch) -> None:
-        inspected = materialise(accounts.inspect(decode(batch.rows)))
+        inspected, months = accounts.files_and_months(batch.rows)
         for name, rejects in workbook_rejects(run, inspected).items():
             batch.append(f"stream_{name}", rejects)
-        sums = borrower_sums(accounts.account_months(inspected), run.read("aliases"), settings.rates)
+        sums = borrower_sums(months, run.read("aliases"), settings.rates)
         batch.accumulate("stream_workbook_intake", sums, ["borrower_id", "date"], add_up_months)
 
-    return follow(run, "stream_workbook_intake", pace.open(run, "bank_workbooks"), apply, pace)
+    return follow(run, "stream_workbook_intake", pace.open(run, "bank_workbooks"), apply, pace, files="bank_workbooks")
 
 
 def stream_bureau_behaviour(
@@ -92,15 +87,10 @@ def stream_bureau_behaviour(
 ) -> DataFrame:
     """Keep each person's partial payments, cash advances and delinquency per loan current as reports arrive."""
     run = Run(spark, source, output)
-
-    def apply(batch: Batch) -> None:
-        digests = materialise(digest(parse_reports(use_all_cores(batch.rows))).drop("balances"))
-        batch.append("stream_rejected_reports", unusable_reports(digests, LOAN_FEED))
-        reports = enquiries.conduct_per_report(digests)
-        batch.accumulate("stream_bureau_behaviour", reports, LOAN_FEED.subject, enquiries.pool_conduct)
-
-    stream = pace.open(run, LOAN_FEED.table)
-    return follow(run, "stream_bureau_behaviour", stream, apply, pace).drop("conduct")
+    feed = pace.open(run, LOAN_FEED.table)
+    pooled = enquiries.pool_conduct(digest(parse_reports(feed)))
+    rejects = "stream_rejected_reports", unusable_reports(parse_headers(feed), LOAN_FEED)
+    return follow_aggregate(run, "stream_bureau_behaviour", pooled, LOAN_FEED.subject, rejects, pace)
 
 
 def stream_enquiry_bursts(
@@ -114,7 +104,7 @@ def stream_enquiry_bursts(
 
     def apply(batch: Batch) -> None:
         arrived = materialise(_dated_reports(batch.rows))
-        batch.append("stream_enquiries", arrived)
+        batch.append("stream_enquiries", arrived, sorted_by=PERSON)
         touched = materialise(batch.history("stream_enquiries", arrived, PERSON).distinct())
         batch.upsert("stream_enquiry_bursts", enquiries.bursts(touched), [PERSON])
 
@@ -132,7 +122,7 @@ def stream_loan_enquiry_match(
 
     def apply(batch: Batch) -> None:
         arrived = materialise(union_all([decisions(batch.rows), _dated_reports(batch.rows)]))
-        batch.append("stream_loan_events", arrived)
+        batch.append("stream_loan_events", arrived, sorted_by="loan_id")
         touched = materialise(batch.history("stream_loan_events", arrived, "loan_id"))
         reports = touched.where("created_time IS NOT NULL").drop("created_at")
         batch.upsert("stream_loan_enquiry_match", enquiries.recent_reports(decisions(touched), reports), ["loan_id"])

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.dates import from_day_serial
 from creditloom.functions.literals import first_match, literal
+from creditloom.operators.lineage import materialise
 from creditloom.operators.ordered import number_rows
 from creditloom.operators.projection import compute_once
-from creditloom.sources.spreadsheets import ELIGIBLE, OWNER, cell_text
+from creditloom.sources.spreadsheets import FOLDER, cell_text, decode, with_owners
 from creditloom.workbooks.layout import (
     ANALYSIS_SHEET,
     ANCHOR_LABEL,
@@ -61,7 +62,7 @@ def inspect(decoded: DataFrame) -> DataFrame:
         month_row=f"{_pick('label_cells', 'labels', _array([ANCHOR_LABEL]))}[0].row_no - 1",
     )
     faults = [
-        (f"NOT {ELIGIBLE}", "skipped", "NULL"),
+        ("skipped IS NOT NULL", "skipped", "skipped"),
         ("error IS NOT NULL", "unreadable", "error"),
         ("labels IS NULL", "no_sheet", literal(f"no tab named {ANALYSIS_SHEET}")),
         ("size(irregular) > 0", "bad_header", "concat('absent or repeated: ', array_join(irregular, ', '))"),
@@ -71,7 +72,7 @@ def inspect(decoded: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"{status} AS status").selectExpr(
         "path",
         "modified_at",
-        f"{OWNER} AS credit_officer",
+        "owner AS credit_officer",
         "status",
         f"{first_match((fault, reason) for fault, _, reason in faults)} AS reason",
         *(f"IF(status = 'ok', header[{n}], NULL) AS {name}" for n, name in enumerate(HEADER_LABELS.values())),
@@ -81,17 +82,22 @@ def inspect(decoded: DataFrame) -> DataFrame:
     )
 
 
-def account_months(inspected: DataFrame) -> DataFrame:
-    """Turn the metric-by-month block of each "ok" file into one row per month.
+def open_workbooks(files: DataFrame) -> DataFrame:
+    """Decode and ``inspect`` the one tab of each file that describes the account."""
+    return inspect(decode(files, ANALYSIS_SHEET))
+
+
+def _files_by_month(inspected: DataFrame) -> DataFrame:
+    """Turn the metric-by-month block of each "ok" file into one row per month; any other file keeps one row.
 
     A month column has a date in the month row. The sheet's last column holds remarks, whatever it shows.
     """
     files = compute_once(
-        inspected.where("status = 'ok'"),
+        inspected,
         last_column="array_max(cells.col_no)",
         below="filter(label_cells, cell -> cell.row_no > month_row)",
     )
-    is_month = f"""cell.row_no = month_row AND cell.number_value IS NOT NULL
+    is_month = f"""status = 'ok' AND cell.row_no = month_row AND cell.number_value IS NOT NULL
         AND cell.col_no >= {FIRST_VALUE_COLUMN} AND cell.col_no < last_column"""
     files = compute_once(files, months=f"filter(cells, cell -> {is_month})", labels=_labels("below"))
     files = compute_once(
@@ -102,7 +108,8 @@ def account_months(inspected: DataFrame) -> DataFrame:
             array_max(months.col_no) - month.col_no AS period_order,
             {_column('month.col_no')} AS figures))""",
     )
-    months = compute_once(files.selectExpr("*", "inline(month_columns)"), figure_rows="figures.row_no")
+    months = files.selectExpr("*", "posexplode_outer(month_columns) AS (month_no, month)").selectExpr("*", "month.*")
+    months = compute_once(months, figure_rows="figures.row_no")
     months = compute_once(months, metrics=_pick("figures", "figure_rows", "metric_rows"))
 
     def metric(position: int, label: str) -> str:
@@ -112,14 +119,40 @@ def account_months(inspected: DataFrame) -> DataFrame:
         "path",
         "modified_at",
         "credit_officer",
+        "status",
+        "reason",
         *HEADER_LABELS.values(),
+        "month_no",
         "date",
         "period_order",
         *(f"{metric(position, label)} AS {name}" for position, (label, name) in enumerate(METRIC_LABELS.items())),
     )
 
 
+def _months(files_by_month: DataFrame) -> DataFrame:
+    return files_by_month.where("month_no IS NOT NULL").drop("status", "reason", "month_no")
+
+
+def account_months(inspected: DataFrame) -> DataFrame:
+    """One row per "ok" file and month, with the account header and the 30 metrics."""
+    return _months(_files_by_month(inspected))
+
+
+def files_and_months(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every file's status and header, and the ``account_months``, from one decoding. No cell is kept in between."""
+    rows = materialise(_files_by_month(open_workbooks(files)))
+    described = ["path", "credit_officer", "status", "reason", *HEADER_LABELS.values()]
+    return rows.where("coalesce(month_no, 0) = 0").select(*described), _months(rows)
+
+
 def file_numbers(files: DataFrame) -> DataFrame:
-    """``file_no``, which counts each officer's eligible files from 1 by path. No content is read."""
-    owned = files.where(ELIGIBLE).selectExpr("path", f"{OWNER} AS credit_officer")
-    return number_rows(owned, ["credit_officer"], ["path"], "file_no", start=1).select("path", "file_no")
+    """``file_no``, which counts each folder's eligible files from 1 by path. No content is read."""
+    eligible = with_owners(files.drop("content")).where("skipped IS NULL").selectExpr("path", f"{FOLDER} AS folder")
+    return number_rows(eligible, ["folder"], ["path"], "file_no", start=1).select("path", "file_no")
+
+
+def with_file_numbers(months: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``account_months`` of ``files`` as they are published."""
+    account = ["path", "credit_officer", "file_no", *HEADER_LABELS.values()]
+    numbered = months.join(file_numbers(files), "path", "left")
+    return numbered.selectExpr(*account, "date", "period_order", *METRIC_LABELS.values())

@@ -12,18 +12,25 @@ from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run, Source
 from creditloom.settings import DEFAULTS, Settings
 from creditloom.sources import spreadsheets
-from creditloom.workbooks import accounts, audits, features, holders
-from creditloom.workbooks.layout import HEADER_LABELS, METRIC_LABELS
+from creditloom.sources.inputs import Inputs
+from creditloom.sources.locations import OwnedFolders
+from creditloom.workbooks import accounts, audits, features, holders, places
+from creditloom.workbooks.layout import HEADER_LABELS
 
 
 def read_workbooks(run: Run) -> DataFrame:
     """The run's workbook files, decoded and inspected."""
-    return accounts.inspect(spreadsheets.decode(run.read("bank_workbooks")))
+    return accounts.open_workbooks(run.read("bank_workbooks"))
 
 
-def borrower_months(run: Run, inspected: DataFrame) -> DataFrame:
-    """Sums and shares per borrower and date from ``inspected`` files."""
-    sums = features.borrower_sums(accounts.account_months(inspected), run.read("aliases"), run.settings.rates)
+def read_months(run: Run) -> DataFrame:
+    """The account months of the run's workbook files."""
+    return accounts.account_months(read_workbooks(run))
+
+
+def borrower_months(run: Run, months: DataFrame) -> DataFrame:
+    """Sums and shares per borrower and date from account ``months``."""
+    sums = features.borrower_sums(months, run.read("aliases"), run.settings.rates)
     return features.with_shares(sums, run.settings.on_zero)
 
 
@@ -37,14 +44,14 @@ def workbook_rejects(run: Run, inspected: DataFrame) -> dict[str, DataFrame]:
 
 def build_workbook_features(run: Run, cohort: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """``cohort`` with its workbook features, and the rejects; each file is decoded once for all of them."""
-    inspected = materialise(read_workbooks(run))
-    table = features.with_workbook_features(cohort, borrower_months(run, inspected), run.settings.on_zero)
+    inspected, months = accounts.files_and_months(run.read("bank_workbooks"))
+    table = features.with_workbook_features(cohort, borrower_months(run, months), run.settings.on_zero)
     return table, workbook_rejects(run, inspected)
 
 
 def build_plain_workbook_features(run: Run, cohort: DataFrame) -> DataFrame:
     """Like ``build_workbook_features``, in a single pass that keeps no rejects."""
-    return features.with_workbook_features(cohort, borrower_months(run, read_workbooks(run)), run.settings.on_zero)
+    return features.with_workbook_features(cohort, borrower_months(run, read_months(run)), run.settings.on_zero)
 
 
 def side_by_side(workbook_table: DataFrame, bank_table: DataFrame) -> DataFrame:
@@ -71,11 +78,43 @@ def workbook_register(spark: SparkSession, source: Source, output: str | None =
 def workbook_account_months(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the 30 metrics of all usable workbooks with one row per account and month, unconverted."""
     run = Run(spark, source, output)
-    months = accounts.account_months(read_workbooks(run))
-    numbered = months.join(accounts.file_numbers(run.read("bank_workbooks")), "path", "left")
-    account = ["path", "credit_officer", "file_no", *HEADER_LABELS.values()]
-    table = numbered.selectExpr(*account, "date", "period_order", *METRIC_LABELS.values())
-    return run.publish("workbook_account_months", table)
+    months = accounts.with_file_numbers(read_months(run), run.read("bank_workbooks"))
+    return run.publish("workbook_account_months", months)
+
+
+def _places_and_files(run: Run, named: places.Places | None, in_table: bool) -> tuple[DataFrame, DataFrame]:
+    if named is not None and in_table:
+        listed = places.places_table(run.spark, named, on_disk=False)
+        return listed, places.files_at(run.read("bank_workbooks"), listed)
+    location = run.inputs.location("bank_workbooks") if named is None else OwnedFolders(named)
+    if not isinstance(location, OwnedFolders):
+        return places.every_folder(run.read("bank_workbooks"))
+    files = Inputs(locations={"bank_workbooks": location}).read(run.spark, "bank_workbooks")
+    return places.places_table(run.spark, location.places, on_disk=True), files
+
+
+def workbook_folder_load(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    locations: places.Places | None = None,
+    in_table: bool = False,
+) -> DataFrame:
+    """Load the workbooks of named folders or single files, and account for every file in each folder.
+
+    ``locations`` are pairs of a path and its owner; the paths lie on disk, or ``in_table`` among those of the table
+    of files. By default they are the configured ones, or else every folder of that table. Besides the summary, the
+    job publishes the account months, the files that it left out, and the locations that gave no workbook.
+    """
+    run = Run(spark, source, output)
+    listed, files = _places_and_files(run, locations, in_table)
+    inspected, months = accounts.files_and_months(files)
+    details = {
+        "loaded_account_months": accounts.with_file_numbers(months, files),
+        "files_not_loaded": inspected.where("status != 'ok'").select("path", "credit_officer", "status", "reason"),
+        "locations_without_workbooks": places.barren_places(listed, inspected),
+    }
+    return run.publish("workbook_folder_load", places.folder_summary(inspected, months), details)
 
 
 def holder_name_resolution(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,13 +133,13 @@ def holder_name_suggestions(spark: SparkSession, source: Source, settings: Setti
 def workbook_borrower_months(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each borrower's workbook accounts per date in SGD, with the shares of cash, cheques and cards."""
     run = Run(spark, source, settings=settings)
-    return borrower_months(run, read_workbooks(run))
+    return borrower_months(run, read_months(run))
 
 
 def workbook_loan_months(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List for each cohort loan all its borrower's workbook months before the month of the decision."""
     run = Run(spark, source, settings=settings)
-    return features.loan_months(run.cohort, borrower_months(run, read_workbooks(run)))
+    return features.loan_months(run.cohort, borrower_months(run, read_months(run)))
 
 
 def workbook_features(
@@ -126,11 +165,11 @@ def combined_bank_features(
 
 def repeated_workbook_months(spark: SparkSession, source: Source) -> DataFrame:
     """Find account months that several files report, and that the features therefore count more than once."""
-    return audits.repeated_months(accounts.account_months(read_workbooks(Run(spark, source))))
+    return audits.repeated_months(read_months(Run(spark, source)))
 
 
 def bank_source_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare statement deposits with workbook credits for each lookback month of each cohort loan."""
     run = Run(spark, source, settings=settings)
-    workbooks = features.loan_months(run.cohort, borrower_months(run, read_workbooks(run)))
+    workbooks = features.loan_months(run.cohort, borrower_months(run, read_months(run)))
     return audits.reconcile(before_decision(read_observations(run), run.cohort), workbooks)

@@ -41,6 +41,8 @@ def scattered(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,6 +74,8 @@ def empty(spark, tmp_path_factory):
 def head_start(request):
     """Start the jobs that the selected tests name as ``book_name`` and ``job``, so that they overlap with the rest."""
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    if "TEST_DATA_DIR" not in os.environ:
+        selected = [each for each in selected if each.get("book_name") != "sample"]
     wanted = [(request.getfixturevalue(each["book_name"]), each["job"]) for each in selected if "book_name" in each]
     for book, job in wanted:
         book.start(job)

@@ -152,7 +152,7 @@ def awkward_inputs(seed):
     """Rows for every input table."""
     draw = _Draws(seed)
     aliases = [(0, 1), (0, 1), (0, 9999999), (1, 2), (1, 3), (2, 4), (3, None), (3, 9999999), (6, 5)]
-    return {
+    inputs = {
         "loans": list(_loans(draw)),
         "members": [{"id": n, "company_name": draw.choice(NAMES)} for n in range(2, 25)],
         "aliases": [{"borrower_name": NAMES[name], "id": borrower} for name, borrower in aliases],
@@ -175,3 +175,13 @@ def awkward_inputs(seed):
         "bank_workbooks": _files(draw, 45, _workbook),
         "grade_sheets": _files(draw, 12, _grade_sheet),
     }
+    documents = [*(f"D{number}" for number in range(12)), None]
+    return inputs | {
+        "bank_statements": [row | {"dms_id": _Draws(repr(row)).hot(documents)} for row in inputs["bank_statements"]],
+        "bank_documents": [
+            {"id": n, "dms_id": draw.choice(documents), "entered_at": draw.maybe(draw.time())} for n in range(30)
+        ],
+        "grade_entries": [
+            row | {"id": number, "entered_at": draw.maybe(draw.time())} for number, row in enumerate(inputs["grades"])
+        ],
+    }

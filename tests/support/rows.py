@@ -94,7 +94,7 @@ def package(sheets, shared=""):
     return content.getvalue()
 
 
-def _rows_xml(rows):
+def rows_xml(rows):
     cells = defaultdict(str)
     for row_no, row in enumerate(rows, start=1):
         for letter, value in zip("ABCDEFGHIJKLMNOPQRSTUVWXYZ", row):
@@ -108,7 +108,7 @@ def _rows_xml(rows):
 
 def spreadsheet(**sheets):
     """An xlsx file whose tabs are lists of rows."""
-    return package({name: _rows_xml(rows) for name, rows in sheets.items()})
+    return package({name: rows_xml(rows) for name, rows in sheets.items()})
 
 
 def analysis_rows(months, metrics, holder="ACME", account="001", currency="SGD"):
@@ -125,3 +125,11 @@ def analysis_rows(months, metrics, holder="ACME", account="001", currency="SGD")
 
 def file(path, content, modified_at="2019-01-01"):
     return {"path": path, "modified_at": datetime.fromisoformat(modified_at), "content": content}
+
+
+def lay_out(folder, contents):
+    """Write files, given as path and content, under ``folder``."""
+    for path, content in dict(contents).items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)

@@ -1,19 +1,20 @@
 """Decoding xlsx files, and the workbook jobs that SQL can't state."""
 
 import re
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
 from creditloom.plans.run import Run
-from creditloom.sources import spreadsheets, xlsx
+from creditloom.sources import xlsx
 from creditloom.sources.inputs import Inputs
-from creditloom.sources.locations import Folders
+from creditloom.sources.locations import Folders, OwnedFolders
 from creditloom.workbooks import accounts, jobs
 from creditloom.workbooks.holders import LEGAL_FORM_WORDS
 from tests.support import plain_workbooks
 from tests.support.compare import assert_same_rows, keyed, records
-from tests.support.rows import analysis_rows, file, frame, loan, package, spreadsheet, write_inputs
+from tests.support.rows import analysis_rows, file, frame, lay_out, loan, package, spreadsheet, write_inputs
 
 CREDITS, CASH = "Total Amount of Credit Transactions", "Total Amount of Cash Deposits"
 
@@ -58,7 +59,7 @@ def test_no_damage_to_a_file_stops_the_job(spark):
     impossible = ['<c t="s"><v>9</v></c>', "<c><v>many</v></c>", '<c r="ZZZZZZZZ1"><v>1</v></c>']
     damaged += [package({"Analysis": f"<row>{cell}</row>"}) for cell in impossible]
     files = frame(spark, "bank_workbooks", [file(f"Ann/{n}.xlsx", content) for n, content in enumerate(damaged)])
-    statuses = [row.status for row in accounts.inspect(spreadsheets.decode(files)).select("status").collect()]
+    statuses = [row.status for row in accounts.open_workbooks(files).select("status").collect()]
     assert len(statuses) == len(damaged) and set(statuses) == {"ok", "unreadable"}
 
 
@@ -90,7 +91,7 @@ def test_the_block_is_found_by_its_labels(spark):
     rows[6][-1] = date(2019, 4, 1)
     rows = [[None, CREDITS, 111], *rows, [None, CREDITS, 222, 222, 222]]
     files = frame(spark, "bank_workbooks", [file("Ann/a.xlsx", spreadsheet(Analysis=rows))])
-    months = accounts.account_months(accounts.inspect(spreadsheets.decode(files)))
+    months = accounts.account_months(accounts.open_workbooks(files))
     assert sorted(months.select("date", "period_order", "total_amt_credit_txn", "account_number").collect()) == [
         (date(2019, 1, 1), 2, 10, "10000000000"),
         (date(2019, 3, 1), 0, None, "10000000000"),
@@ -109,11 +110,9 @@ def test_features_from_folders_on_disk_with_their_rejects(spark, tmp_path):
         "Ann/other.xlsx": spreadsheet(Summary=[["x"]]),
         "Bo/stranger.xlsx": spreadsheet(Analysis=analysis_rows(months, {}, holder="STRANGER")),
     }
-    for path, content in files.items():
-        (tmp_path / "folders" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "folders" / path).write_bytes(content)
     tables = {"loans": [loan(1), loan(2, borrower_id=2)], "aliases": [{"borrower_name": "ACME", "id": 1}]}
-    inputs = Inputs(write_inputs(tmp_path / "in", **tables), {"bank_workbooks": Folders(str(tmp_path / "folders"))})
+    folders = Folders(lay_out(tmp_path / "folders", files))
+    inputs = Inputs(write_inputs(tmp_path / "in", **tables), {"bank_workbooks": folders})
 
     features = keyed(jobs.workbook_features(spark, inputs, tmp_path / "out"), "loan_code")
     assert features["L1"]["total_amt_credit_txn_sgd_f3m"] == 270
@@ -128,6 +127,78 @@ def test_features_from_folders_on_disk_with_their_rejects(spark, tmp_path):
     assert run.table("unresolved_holders").read().collect() == [("STRANGER", 1, "unlisted")]
 
 
+def test_folders_and_a_table_of_files_agree_also_on_empty_and_hidden_files(spark, tmp_path):
+    usable = spreadsheet(Analysis=analysis_rows([date(2019, 6, 1)], {CREDITS: [10]}))
+    files = dict.fromkeys(["Ann/a.xlsx", "Ann/_a.xlsx", "Ann/.a.xlsx", "_Bo/[c]%20.xlsx", "Ann/_old/a.xlsx"], usable)
+    files |= {"Ann/Empty.xlsx": b"", "loose.xlsx": usable}
+    tables = {"loans": [loan(1)], "aliases": [{"borrower_name": "ACME", "id": 1}]}
+    folder = write_inputs(tmp_path / "in", bank_workbooks=[file(*each) for each in files.items()], **tables)
+    on_disk = Inputs(folder, {"bank_workbooks": Folders(lay_out(tmp_path / "folders", files))})
+    runs = [Run(spark, folder, tmp_path / "from_table"), Run(spark, on_disk, tmp_path / "from_folders")]
+    for job in (jobs.workbook_register, jobs.workbook_cells, jobs.workbook_features):
+        assert_same_rows(*(job(spark, run.inputs, run.output) for run in runs))
+    assert_same_rows(*(run.table("rejected_workbooks").read() for run in runs))
+    assert [row.path for row in runs[1].table("rejected_workbooks").read().collect()] == ["Ann/Empty.xlsx"]
+    assert keyed(runs[1].table("workbook_register").read(), "path")["Ann/a.xlsx"]["file_no"] == 4
+    assert runs[1].table("workbook_features").read().first().total_amt_credit_txn_sgd_avg_l6m == 40
+
+    before = on_disk.fingerprint(spark, "bank_workbooks")
+    lay_out(tmp_path / "folders", {"_Bo/.new.xlsx": b""})
+    assert on_disk.fingerprint(spark, "bank_workbooks") != before
+
+
+def test_a_damaged_further_tab_spoils_a_workbook_only_if_it_must_be_whole():
+    # The second tab is deliberately cut off.
+    content = package({"Analysis": "<row><c><v>1</v></c></row>", "Notes": "<row><c>"})
+    assert xlsx.read_sheets(content, 0, whole=False) == [("Analysis", [(1, 1, None, 1.0)])]
+    for tab in (None, "Analysis"):
+        with pytest.raises(Exception, match="mismatched tag"):
+            xlsx.read_sheets(content, tab)
+
+
+@pytest.mark.parametrize("in_table", [False, True])
+def test_named_folders_and_files_are_loaded_with_their_owners(spark, tmp_path, in_table):
+    usable = spreadsheet(Analysis=analysis_rows([date(2019, 2, 1), date(2019, 6, 1)], {}))
+    files = dict.fromkeys(["a/_x/1.xlsx", "a/_x/.2.xlsx", "a/_x/sub/3.xlsx", "b/1.xlsx", "b/2.xlsx"], usable)
+    files |= {"a/_x/0.xlsx": b"", "c/~$1.xlsx": usable}
+    root = "" if in_table else lay_out(tmp_path / "disk", files) + "/"
+    named = [("a/_x/", "Ann"), ("b/1.xlsx", "Ann"), ("a/_x/1.xlsx", "Bo"), ("c", "Bo"), ("gone", "Cy")]
+    run = Run(spark, write_inputs(tmp_path / "in", bank_workbooks=[file(*each) for each in files.items()]), tmp_path)
+    summary = jobs.workbook_folder_load(spark, run.inputs, run.output, [(root + at, by) for at, by in named], in_table)
+    assert sorted(summary.collect()) == [
+        (f"{root}a/_x", "Ann", 3, 0, 1, 2, 4, date(2019, 2, 1), date(2019, 6, 1)),
+        (f"{root}b", "Ann", 1, 0, 0, 1, 2, date(2019, 2, 1), date(2019, 6, 1)),
+        (f"{root}c", "Bo", 1, 1, 0, 0, 0, None, None),
+    ]
+    numbers = run.table("loaded_account_months").read().select("path", "file_no").collect()
+    assert dict(numbers) == {f"{root}a/_x/.2.xlsx": 1, f"{root}a/_x/1.xlsx": 3, f"{root}b/1.xlsx": 1}
+    left_out = run.table("files_not_loaded").read().where("reason IS NOT NULL").select("path", "status").collect()
+    assert dict(left_out) == {f"{root}a/_x/0.xlsx": "unreadable", f"{root}c/~$1.xlsx": "skipped"}
+    barren = run.table("locations_without_workbooks").read().collect()
+    assert sorted(barren) == [(f"{root}c", "Bo", "no_workbook"), (f"{root}gone", "Cy", "missing")]
+
+
+def test_one_officers_folder_feeds_the_other_jobs(spark, tmp_path):
+    folder = lay_out(tmp_path, {"a.xlsx": spreadsheet(Analysis=analysis_rows([date(2019, 2, 1)], {}))})
+    register = jobs.workbook_register(spark, Inputs(locations={"bank_workbooks": OwnedFolders([(folder, "Ann")])}))
+    assert [row[:4] for row in register.collect()] == [(f"{folder}/a.xlsx", "Ann", 1, "ok")]
+
+
+def test_the_load_of_all_folders_matches_a_plain_reading(book):
+    folders = defaultdict(list)
+    for row in records(book.input("bank_workbooks")):
+        folder, _, name = row["path"].rpartition("/")
+        folders[folder].append((f"owner/{name}", row["content"]))
+    expected = []
+    for folder, files in folders.items():
+        register, months = plain_workbooks.read_folders(files)
+        skipped, loaded = map(register["status"].to_pylist().count, ("skipped", "ok"))
+        dates = months["date"].drop_null().to_pylist()
+        counts = len(files), skipped, len(files) - skipped - loaded, loaded, len(months)
+        expected.append((folder, folder.split("/")[0], *counts, min(dates, default=None), max(dates, default=None)))
+    assert sorted(tuple(row.values()) for row in records(book.result("workbook_folder_load"))) == sorted(expected)
+
+
 def name_trigrams(name):
     words = re.split(r"(?![A-Z0-9])[\x00-\x7f]", re.sub("[a-z]", lambda letter: letter[0].upper(), name))
     joined = "".join(word for word in words if word not in LEGAL_FORM_WORDS)

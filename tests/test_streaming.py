@@ -16,7 +16,8 @@ from creditloom.sources.published import PublishedTable
 from creditloom.streaming import jobs
 from creditloom.streaming.batches import Pace
 from tests.support.compare import assert_same_rows, records
-from tests.support.rows import analysis_rows, arrow_table, report, spreadsheet, write_inputs
+from tests.support.rows import analysis_rows, arrow_table, file, lay_out, loan, report, spreadsheet, write_inputs
+from tests.support.scans import share_scanned, watch_reads
 
 STREAMED_INPUTS = {
     "stream_bank_features": ["bank_statements"],
@@ -117,7 +118,54 @@ def test_workbooks_are_picked_up_as_they_land_in_a_folder(spark, tmp_path):
         return [row.n_account_months for row in jobs.stream_workbook_intake(spark, inputs, tmp_path / "out").collect()]
 
     assert account_months() == []
-    for copies in (1, 2):
-        content = spreadsheet(Analysis=analysis_rows([date(2019, 1, 1)], {}))
-        (tmp_path / "folders" / "Zoë Oré" / f"copy {copies}.xlsx").write_bytes(content)
-        assert account_months() == [copies]
+    content = spreadsheet(Analysis=analysis_rows([date(2019, 1, 1)], {}))
+    lay_out(tmp_path / "folders", {"Zoë Oré/copy 1.xlsx": content, "Zoë Oré/empty.xlsx": b""})
+    assert account_months() == [1]
+    lay_out(tmp_path / "folders", dict.fromkeys(["Zoë Oré/_a.xlsx", "Zoë Oré/.a.xlsx", "_Bo/a.xlsx"], content))
+    assert account_months() == account_months() == [4]
+    rejected = Run(spark, inputs, tmp_path / "out").table("stream_rejected_workbooks").read()
+    assert [row.path for row in rejected.collect()] == ["Zoë Oré/empty.xlsx"]
+
+
+def test_a_running_stream_keeps_watching_its_folders(spark, tmp_path, monkeypatch):
+    content, upsert = spreadsheet(Analysis=analysis_rows([date(2019, 1, 1)], {})), PublishedTable.upsert
+    fixed = write_inputs(tmp_path / "in", aliases=[{"borrower_name": "ACME", "id": 1}])
+    inputs = Inputs(fixed, {"bank_workbooks": Folders(lay_out(tmp_path / "folders", {"Ann/a.xlsx": content}))})
+
+    def deliver_another_then_stop(table, rows, keys, stamp=None):
+        written = upsert(table, rows, keys, stamp)
+        if table.path == f"{tmp_path}/out/stream_workbook_intake":
+            lay_out(tmp_path / "folders", {"Ann/_b.xlsx": content})
+            if written.first().n_account_months == 2:
+                raise OSError("both have arrived")
+
+    monkeypatch.setattr(PublishedTable, "upsert", deliver_another_then_stop)
+    with pytest.raises(StreamingQueryException, match="both have arrived"):
+        jobs.stream_workbook_intake(spark, inputs, tmp_path / "out", pace=Pace(every="2 seconds"))
+
+
+def evidence_about(table, numbers):
+    """One row of ``table`` for each of the loans, people or borrower dates with these ``numbers``."""
+    day = datetime(2019, 6, 30)
+    if table == "bank_workbooks":
+        dates = [date(1980, 1, 1) + timedelta(number) for number in range(min(20, len(numbers)))]
+        return [file(f"Ann/{n}.xlsx", spreadsheet(Analysis=analysis_rows(dates, {}, f"H{n}"))) for n in numbers[::20]]
+    common = {"date": day.date(), "created_time": day, "level_2": "revenue", "level_3": "inventory"}
+    return [loan(n) | common | {"loan_id": n, "blob": report(f"P{n}")} for n in numbers]
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMED_INPUTS if name != "stream_feed_quality"])
+def test_a_small_batch_reads_little_of_a_large_store(spark, tmp_path, monkeypatch, name):
+    aliases = [{"borrower_name": f"H{n}", "id": n} for n in range(12_000)]
+    fixed = write_inputs(tmp_path / "in", loans=evidence_about("loans", range(12_000)), aliases=aliases)
+
+    def run_after(numbers):
+        arrived = {table: deliver(tmp_path, table, evidence_about(table, numbers)) for table in STREAMED_INPUTS[name]}
+        JOBS[name](spark, Inputs(fixed, arrived), tmp_path / "out")
+
+    run_after(range(12_000))
+    reads = watch_reads(monkeypatch, tmp_path / "out")
+    run_after([40])
+    # The last reading is the result that the job returns.
+    assert reads.pop()[1].number == 2
+    assert all(share_scanned(*read) < 0.2 for read in reads)
