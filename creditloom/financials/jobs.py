@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.financials import lines
+from creditloom.financials.consistency import broken_relations
 from creditloom.financials.labels import label_mapping
 from creditloom.financials.panels import BALANCE_SHEET, INCOME_STATEMENT, PANELS, Panel, periods
 from creditloom.financials.point_in_time import with_known_financial_features
@@ -14,6 +15,8 @@ from creditloom.financials.ratios import RATIOS, with_financial_features, with_r
 from creditloom.financials.refresh import FeatureStore
 from creditloom.financials.suggestions import suggest_metrics
 from creditloom.functions.literals import literal
+from creditloom.operators.joins import narrow
+from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run, Source
 from creditloom.settings import DEFAULTS, Settings
 
@@ -42,7 +45,9 @@ def read_periods(run: Run, panels: Sequence[Panel] = PANELS) -> DataFrame:
 
 def build_financial_features(run: Run, cohort: DataFrame) -> DataFrame:
     """``cohort`` with the figures and ratios that are on record today."""
-    return with_financial_features(cohort, read_periods(run))
+    filers = narrow(read_filers(run), cohort.select("borrower_id"))
+    figures = lines.borrower_figures(read_lines(run), filers, run.settings.label_rules)
+    return with_financial_features(cohort, periods(figures))
 
 
 def build_known_financial_features(run: Run, cohort: DataFrame) -> DataFrame:
@@ -122,18 +127,20 @@ def financial_features_refresh(
 ) -> DataFrame:
     """Update the stored financial features for the borrowers that have new or corrected lines.
 
-    New lines are those entered from ``settings.refresh_from`` on, or at an unknown time. If nothing is stored
-    yet, the table is first built from the older lines. ``date_before`` is the period that a loan used before.
+    If nothing is stored yet, the table is first built from the lines entered before ``settings.refresh_from``.
+    After that, every line that is not stored yet is new, however old its time. ``date_before`` is the period that
+    a loan used in the first version.
     """
     run = Run(spark, source, output, settings)
-    table = run.table("refreshed_financial_features")
-    store = FeatureStore(
-        table, run.table("refreshed_statement_lines"), run.cohort, read_filers(run), settings.label_rules
-    )
-    versions = read_lines(run)
-    is_old = f"coalesce(created_time < {literal(settings.refresh_from)}, FALSE)"
-    if table.version() is None:
-        store.build(versions.where(is_old))
-    before = table.read().selectExpr("loan_code", "date AS date_before")
-    store.refresh(versions.where(f"NOT {is_old}"))
-    return table.read().join(before, "loan_code", "left").selectExpr("loan_code", "date_before", "date", *RATIOS)
+    tables = (run.table(f"refreshed_{name}", "loan_code") for name in ("financial_features", "statement_lines"))
+    store, versions = FeatureStore(*tables, run.cohort, read_filers(run), settings.label_rules), read_lines(run)
+    if store.features.version() is None:
+        store.build(versions.where(f"created_time < {literal(settings.refresh_from)}"))
+    store.refresh(versions)
+    return store.features.read().selectExpr("loan_code", "date_before", "date", *RATIOS)
+
+
+def statement_consistency_checks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find periods whose figures break basic accounting relations, and count the cohort loans that rest on each."""
+    run = Run(spark, source, settings=settings)
+    return broken_relations(materialise(read_periods(run)), run.cohort)

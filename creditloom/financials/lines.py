@@ -1,6 +1,7 @@
 """From versioned statement lines, filed per loan, to one figure per borrower, period and metric.
 
-Every task picks its own winners before a shuffle, so a line that is filed again and again costs one row per task.
+The join with the loans splits a loan that files again and again over many tasks. After it, every task picks its own
+winners, so the shuffle by borrower carries at most one row per task and figure.
 """
 
 from __future__ import annotations

@@ -70,8 +70,8 @@ def periods(figures: DataFrame, panels: Sequence[Panel] = PANELS) -> DataFrame:
     """One row per borrower and date with a value in one of ``panels``; an absent statement's columns are null.
 
     Recency counts from 0 at the newest period. Both it and "previous" refer to the periods that the same
-    kind of statement reports, however far apart. One pivot and one window serve all panels, and the
-    calendar bounds the window of any borrower.
+    kind of statement reports, however far apart. One shuffle serves the pivot and the window of all
+    panels, and the calendar bounds the figures of any borrower.
     """
     aggregates, columns = [], []
     newest_first = "OVER (PARTITION BY borrower_id ORDER BY date DESC)"
@@ -84,4 +84,5 @@ def periods(figures: DataFrame, panels: Sequence[Panel] = PANELS) -> DataFrame:
         columns += [f"IF({reported}, int(count_if({reported}) {newest_first}) - 1, NULL) AS {panel.recency}"]
         columns += [f"IF({reported}, ({previous}).{name}, NULL) AS {name}_previous" for name in panel.compared]
     filled = figures.where(f"value IS NOT NULL AND ({' OR '.join(panel.owns_row for panel in panels)})")
-    return aggregate(filled, ["borrower_id", "date"], *aggregates).selectExpr("borrower_id", "date", *columns)
+    by_period = aggregate(filled.repartition("borrower_id"), ["borrower_id", "date"], *aggregates)
+    return by_period.selectExpr("borrower_id", "date", *columns)

@@ -7,20 +7,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from creditloom.financials.labels import Rulebook
-from creditloom.financials.lines import borrower_figures, with_metrics
+from creditloom.financials.lines import LINE, borrower_figures, with_metrics
 from creditloom.financials.panels import periods
 from creditloom.financials.ratios import with_financial_features
-from creditloom.operators.joins import salted_join
-from creditloom.operators.lineage import materialise
+from creditloom.operators.grouping import union_all
+from creditloom.operators.joins import attach, salted_join
+from creditloom.operators.lineage import stage
+from creditloom.operators.pruning import covering
 from creditloom.sources.published import PublishedTable
 
+_VERSION = (*LINE, "value", "created_time")
+_DIGEST = f"unhex(md5(to_json(struct({', '.join(LINE)}, value, string(created_time) AS created_time)))) AS digest"
+
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """The ``features`` of a cohort, kept beside the ``lines`` they were computed from.
+    """The ``features`` of a cohort, kept beside the ``lines`` they were computed from. Both are sorted by loan code.
 
-    A repeated line never changes which version wins. Increments can therefore be applied twice or in any
-    order, and a refresh that stopped between its two writes is simply run again.
+    Each version of a line is stored once, and only what is not stored yet counts as new. Lines can therefore be
+    offered again, late or in any order. They are stored after the features, so a refresh that stopped in between
+    is simply run again. ``date_before`` keeps the period that a loan had in the table's first version.
     """
 
     features: PublishedTable
@@ -31,18 +37,36 @@ class FeatureStore:
 
     def build(self, lines: DataFrame) -> None:
         """Compute the whole table from ``lines``."""
-        self.features.replace(self._compute(self.cohort, self.lines.replace(lines), self.filers))
+        stored = self.lines.replace(self._versions(lines))
+        self.features.replace(self._compute(self.cohort, stored, self.filers).selectExpr("*", "date AS date_before"))
 
-    def refresh(self, increment: DataFrame) -> None:
-        """Recompute the loans of the borrowers that ``increment`` touches, and merge them by loan code.
+    def refresh(self, lines: DataFrame) -> None:
+        """Recompute the borrowers that have a new version among ``lines`` or a new loan, and merge them by loan code.
 
-        All of a touched borrower's loans are redone, since a line filed with one loan serves the others.
+        All of such a borrower's loans are redone, since a line filed with one loan serves the others. Of the other
+        borrowers' stored lines, only the digests are read.
         """
-        added = with_metrics(self.lines.append(increment), self.rulebook)
-        touched = self.filers.join(added.select("loan_code").distinct(), "loan_code").select("borrower_id").distinct()
-        filers = materialise(salted_join(self.filers, touched, ["borrower_id"], "left_semi"))
-        loans = self.cohort.join(filers, "loan_code", "left_semi").selectExpr(*self.cohort.columns)
-        self.features.upsert(self._compute(loans, self.lines.read(), filers), ["loan_code"])
+        added = stage(self._versions(lines).join(self.lines.read().select("digest"), "digest", "left_anti"))
+        new_loans = self.cohort.join(self.features.read(), "loan_code", "left_anti")
+        changed = stage(union_all([added.select("loan_code"), new_loans.select("loan_code")]).distinct())
+        if changed.isEmpty():
+            return
+        borrowers = self.filers.join(changed, "loan_code").select("borrower_id").distinct()
+        filers = stage(salted_join(self.filers, borrowers, ["borrower_id"], "left_semi"))
+        touched = union_all([filers.select("loan_code"), changed])
+        nearby = covering(touched, "loan_code")
+
+        loans = self.cohort.join(touched, "loan_code", "left_semi").selectExpr(*self.cohort.columns)
+        recomputed = self._compute(loans, union_all([self.lines.read(nearby), added]), filers)
+        first_dates = self.features.read(nearby).select("loan_code", "date_before")
+        self.features.upsert(attach(recomputed, first_dates, ["loan_code"]), ["loan_code"])
+        self.lines.append(added.select(*_VERSION, "digest"))
+
+    def _versions(self, lines: DataFrame) -> DataFrame:
+        """The distinct versions that can bear on a feature. A line of an unknown loan stays new until that arrives."""
+        kept = with_metrics(lines, self.rulebook).select(*_VERSION)
+        filed = salted_join(kept, self.filers.select("loan_code"), ["loan_code"], "left_semi", census=lines)
+        return filed.distinct().selectExpr(*_VERSION, _DIGEST)
 
     def _compute(self, loans: DataFrame, lines: DataFrame, filers: DataFrame) -> DataFrame:
         return with_financial_features(loans, periods(borrower_figures(lines, filers, self.rulebook)))

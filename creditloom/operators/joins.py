@@ -67,6 +67,14 @@ def salted_join(
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the ``rows`` that match none of the ``wanted`` keys early, if that takes no shuffle.
+
+    It only saves work, so a later join must drop them in any case.
+    """
+    return rows.join(wanted, wanted.columns, "left_semi") if _is_broadcast_sized(wanted) else rows
+
+
 def attach(spine: DataFrame, features: DataFrame, keys: Sequence[str], shared: bool = False) -> DataFrame:
     """Left-join ``features``, which has one row per key, leaving the spine's columns in their order.
 

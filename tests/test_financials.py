@@ -15,7 +15,8 @@ from creditloom.financials.suggestions import suggest_metrics
 from creditloom.plans.run import Run
 from creditloom.sources.published import PublishedTable
 from tests.support.compare import assert_same_rows, keyed, records
-from tests.support.rows import frame, loan
+from tests.support.rows import frame, loan, write_inputs
+from tests.support.scans import share_scanned, watch_reads
 
 
 def line(number, label, value, year=2017, entered="2018-01-01"):
@@ -91,7 +92,7 @@ def test_hot_borrowers_get_the_same_known_figures(awkward):
 
 
 def feature_store(spark, folder, cohort, filers):
-    tables = (PublishedTable(spark, str(folder / name)) for name in ("features", "lines"))
+    tables = (PublishedTable(spark, str(folder / name), "loan_code") for name in ("features", "lines"))
     return FeatureStore(*tables, cohort, filers, LABEL_RULES)
 
 
@@ -102,7 +103,7 @@ def test_increments_apply_in_any_order_and_twice(spark, awkward, tmp_path):
     store.build(pieces[1])
     for piece in (2, 0, 2):
         store.refresh(pieces[piece])
-    assert_same_rows(store.features.read(), awkward.defined("financial_features"))
+    assert_same_rows(store.features.read().drop("date_before"), awkward.defined("financial_features"))
 
 
 def test_a_refresh_rewrites_only_the_touched_borrower(spark, filers, tmp_path):
@@ -114,6 +115,33 @@ def test_a_refresh_rewrites_only_the_touched_borrower(spark, filers, tmp_path):
     assert dict(store.features.read().select("loan_code", "revenue").collect()) == {"L1": 2, "L2": 2, "L3": 3}
 
 
+def test_the_refresh_job_is_repeatable_and_takes_in_late_lines_and_loans(spark, tmp_path):
+    loans, lines = [loan(1)], [line(1, "revenue", 100), line(1, "revenue", 150, 2018, "2019-02-01")] * 2
+
+    def refreshed(delivery):
+        run = Run(spark, write_inputs(tmp_path / delivery, loans=loans, income_statement=lines), tmp_path / "out")
+        table = jobs.financial_features_refresh(spark, run.inputs, run.output)
+        rows = table.select("loan_code", "date_before", "date", "sales_growth").collect()
+        return sorted(rows), run.table("refreshed_statement_lines").read().count()
+
+    first = ("L1", date(2017, 12, 31), date(2018, 12, 31))
+    assert refreshed("first") == refreshed("again") == ([(*first, 0.5)], 2)
+    lines.append(line(1, "revenue", 50, entered="2018-06-01"))
+    loans.append(loan(2, borrower_id=None))
+    assert refreshed("late") == ([(*first, 2), ("L2", None, None, None)], 3)
+
+
+def test_a_refresh_reads_only_the_lines_near_the_touched_borrower(spark, tmp_path, monkeypatch):
+    day = "TIMESTAMP_NTZ '2019-06-01' AS created_at"
+    filers = spark.range(40_000).selectExpr("concat('L', id) AS loan_code", "id AS borrower_id", day)
+    store = feature_store(spark, tmp_path, filers.where("borrower_id < 9"), filers)
+    store.build(filers.select("loan_code").crossJoin(income(spark, line(0, "revenue", 1)).drop("loan_code")))
+    reads = watch_reads(monkeypatch, store.lines.path)
+    store.refresh(income(spark, line(7, "revenue", 2, 2018)))
+    assert share_scanned(*reads[-1]) < 0.1
+    assert store.features.read().where("sales_growth = 1").count() == 1
+
+
 def test_suggestions_ignore_case_and_leave_strange_labels_alone(spark):
     labels = ["revenue", "gross profit", "net profit", " REVENUE ", "Revenue", "gros profit", "staff welfare", ""]
     mapping = label_mapping(income(spark, *(line(1, label, 1) for label in labels)), LABEL_RULES)
