@@ -1,12 +1,14 @@
 """The distance from every node to its nearest source, where nodes that share a link are one hop apart.
 
-A search with one shuffle per hop is slow on long thin chains. Components that fit a block are therefore
-searched whole inside tasks, and only the larger ones hop by hop across the cluster.
+The ties are cut into blocks of bounded size, with neighbours side by side. A task finds all shortest paths within
+its block, and blocks then tell each other only what has improved at their borders. Blocks that heard nothing new
+rest. The steps therefore follow how often a shortest path crosses a border, not how many hops it has.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+import heapq
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,39 +17,82 @@ from pyspark.sql import functions as F
 from creditloom.operators.components import TIES_PER_BLOCK, connected_components, count_blocks
 from creditloom.operators.grouping import aggregate, union_all
 from creditloom.operators.joins import salted_join
-from creditloom.operators.lineage import materialise, stage
+from creditloom.operators.lineage import stage
 
-_FOUND = "node bigint, hops int, source bigint"
+_SEAT = ["block", "node"]
+_CLUSTERS_PER_BLOCK = 4
 
 
-def _search_block(ties: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search. Sources enter in ascending order, so the smallest reaches a node first."""
+def _search_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's search over the rows that are ties, from those that are seeds. Labels order by hops, then source."""
+    ties, seeds = rows[rows["hops"] < 0], rows[rows["hops"] >= 0]
     links_of, nodes_of = defaultdict(list), defaultdict(list)
     for node, link in zip(ties["node"].tolist(), ties["link"].tolist()):
         links_of[node].append(link)
         nodes_of[link].append(node)
-    found = {node: (node, 0, node) for node in sorted(ties["node"][ties["is_source"]].tolist())}
-    queue = deque(found.values())
-    while queue:
-        node, hops, source = queue.popleft()
-        for link in links_of[node]:
+    waiting, found = sorted(zip(*(seeds[name].tolist() for name in ("hops", "source", "node")))), {}
+    while waiting:
+        hops, source, node = label = heapq.heappop(waiting)
+        found.setdefault(node, label)
+        for link in links_of.pop(node, ()):
             for neighbour in nodes_of.pop(link, ()):
-                if neighbour not in found:
-                    found[neighbour] = (neighbour, hops + 1, source)
-                    queue.append(found[neighbour])
-    return pd.DataFrame(found.values(), columns=["node", "hops", "source"])
+                heapq.heappush(waiting, (hops + 1, source, neighbour))
+    return pd.DataFrame(found.values(), columns=["hops", "source", "node"]).assign(block=rows["block"].iloc[0])
 
 
-def _search_by_hops(ties: DataFrame) -> DataFrame:
-    levels = [stage(ties.where("is_source").selectExpr("node", "0 AS hops", "node AS source").distinct())]
-    while not levels[-1].isEmpty():
-        links = aggregate(salted_join(ties, levels[-1], ["node"]), ["link"], "min(source) AS source")
-        reached = aggregate(
-            salted_join(ties, links, ["link"]), ["node"], f"{len(levels)} AS hops", "min(source) AS source"
-        )
-        # A neighbour of the last level that was seen before lies in that level or the one before it.
-        levels.append(stage(reached.join(union_all(levels[-2:]), "node", "left_anti")))
-    return union_all(levels)
+def _search(ties: DataFrame, seeds: DataFrame) -> DataFrame:
+    """For each block and node, the best ``label`` that the block's own ties lead to from its ``seeds``."""
+    parts = [
+        ties.selectExpr(*_SEAT, "string(link) AS link", "-1 AS hops", "0L AS source"),
+        ties.where("is_source").selectExpr(*_SEAT, "0 AS hops", "node AS source"),
+        seeds.selectExpr(*_SEAT, "label.*"),
+    ]
+    schema = "hops int, source bigint, node bigint, block int"
+    found = union_all(parts).groupBy("block").applyInPandas(_search_block, schema)
+    return found.selectExpr(*_SEAT, "struct(hops, source) AS label")
+
+
+def _shared(ties: DataFrame, key: str, between: str) -> DataFrame:
+    """The ties whose ``key`` occurs with several values of ``between``."""
+    spread = aggregate(ties, [key], several=f"min({between}) != max({between})").where("several")
+    return salted_join(ties, spread.select(key), [key], "left_semi")
+
+
+def _addresses(ties: DataFrame, few: int, depth: int = 0) -> DataFrame:
+    """An ``address`` per node, in whose order neighbours mostly lie together.
+
+    A random half of the nodes each move in with a neighbour from the other half. The smaller graph that results is
+    treated likewise until ``few`` nodes are left, so all levels together cost little more than the first.
+    """
+    nodes = ties.select("node").distinct()
+    if nodes.count() <= few:
+        return nodes.selectExpr("node", "array(node) AS address")
+    is_host = f"xxhash64(node, {depth}) > 0"
+    offers = salted_join(ties, aggregate(ties.where(is_host), ["link"], host="min(node)"), ["link"], "left")
+    homes = stage(aggregate(offers, ["node"], home=f"IF({is_host}, node, coalesce(min(host), node))"))
+    merged = salted_join(ties, homes, ["node"]).selectExpr("home AS node", "link").distinct()
+    above = _addresses(stage(_shared(merged, "link", "node")), few, depth + 1).withColumnRenamed("node", "home")
+    address = "array_append(coalesce(address, array(home)), node) AS address"
+    return stage(salted_join(homes, above, ["home"], "left").selectExpr("node", address))
+
+
+def _cut_into_blocks(ties: DataFrame, ties_per_block: int) -> DataFrame:
+    """Number each tie's ``block``. Components stay in one piece as far as they fit, and so do neighbourhoods."""
+    n_blocks = count_blocks(ties, ties_per_block)
+    large = aggregate(ties, ["component"], n_ties="count(*)").where(f"n_ties > {ties_per_block}")
+    sprawling = stage(salted_join(ties, large, ["component"], "left_semi").select("node", "link"))
+    addressed = salted_join(ties, _addresses(sprawling, _CLUSTERS_PER_BLOCK * n_blocks), ["node"], "left")
+    ordered = addressed.repartitionByRange(n_blocks, "component", "address", "node", "link")
+    return stage(ordered.selectExpr("spark_partition_id() AS block", "node", "link", "is_source"))
+
+
+def _news(border: DataFrame, found: DataFrame) -> DataFrame:
+    """The best label that each border node can take over from those ``found`` for itself or for a neighbour."""
+    labelled = salted_join(border, found, _SEAT)
+    by_node = aggregate(labelled, ["node"], label="min(label)")
+    by_link = aggregate(labelled, ["link"], label="min(named_struct('hops', label.hops + 1, 'source', label.source))")
+    offers = union_all([salted_join(border, by_node, ["node"]), salted_join(border, by_link, ["link"])])
+    return aggregate(offers, _SEAT, offered="min(label)")
 
 
 def nearest_sources(ties: DataFrame, sources: DataFrame, ties_per_block: int = TIES_PER_BLOCK) -> DataFrame:
@@ -57,15 +102,20 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, ties_per_block: int = T
     """
     members = connected_components(ties, ties_per_block)
     marked = members.join(sources.selectExpr("node", "TRUE AS is_source"), "node", "left").fillna(False)
-    labelled = materialise(salted_join(ties, marked, ["node"]))
-    sizes = aggregate(labelled, ["component"], "count(*) AS n_ties", "bool_or(is_source) AS has_source")
-    large = materialise(sizes.where(f"n_ties > {ties_per_block}"))
-
-    small, found = labelled, []
-    if not large.isEmpty():
-        small = salted_join(labelled, large, ["component"], "left_anti")
-        searchable = salted_join(labelled, large.where("has_source"), ["component"], "left_semi")
-        found.append(_search_by_hops(stage(searchable)))
-    block = F.expr(f"pmod(xxhash64(component), {count_blocks(ties, ties_per_block)})")
-    found.append(small.groupBy(block).applyInPandas(_search_block, _FOUND))
-    return members.select("node").join(union_all(found), "node", "left")
+    reachable = salted_join(marked, marked.where("is_source").select("component").distinct(), ["component"])
+    blocks = _cut_into_blocks(stage(salted_join(ties, reachable, ["node"])), ties_per_block)
+    border = stage(union_all(_shared(blocks, key, "block") for key in ("node", "link")).drop("is_source").distinct())
+
+    # ``known`` holds the labels of border nodes. The numbers of the busy blocks are all that is collected.
+    known = border.selectExpr(*_SEAT, "named_struct('hops', 0, 'source', node) AS label").limit(0)
+    improved = border
+    while busy := [row.block for row in improved.select("block").distinct().collect()]:
+        is_busy = F.col("block").isin(busy)
+        found = stage(_search(blocks.where(is_busy), known.where(is_busy)).join(border, _SEAT, "left_semi"))
+        best = aggregate(union_all([known, found]), _SEAT, label="min(label)").join(_news(border, found), _SEAT, "full")
+        is_new = "label IS NULL OR offered < label AS is_new"
+        known = stage(best.selectExpr(*_SEAT, is_new, "least(label, offered) AS label"))
+        improved = known.where("is_new")
+
+    nearest = aggregate(_search(blocks, known), ["node"], label="min(label)").select("node", "label.*")
+    return members.select("node").join(nearest, "node", "left")

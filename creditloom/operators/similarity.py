@@ -3,6 +3,10 @@
 Candidates come from MinHash bands over character trigrams (Broder, 1997) and are then checked exactly. No
 false pair is returned and texts with equal trigrams always meet. A pair right at the threshold is missed
 with probability ``MISS_RATE``, and more similar pairs far less often.
+
+Common words crowd some bands, in which the pairs would grow with the square of the texts. The members of such bands
+meet on two of their rarest trigrams instead, which no pair above the threshold can fail to do (Wang, Li and Feng,
+"Can We Beat the Prefix Filtering?", 2012).
 """
 
 from __future__ import annotations
@@ -17,8 +21,9 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.literals import literal
 from creditloom.functions.text import trigrams
+from creditloom.operators.grouping import aggregate, union_all
 from creditloom.operators.joins import salted_join
-from creditloom.operators.lineage import materialise
+from creditloom.operators.lineage import materialise, stage
 from creditloom.operators.projection import compute_once
 
 MISS_RATE = 0.003
@@ -26,6 +31,9 @@ MISS_RATE = 0.003
 # Bands are as selective as they can be while each still catches this share of the pairs at the threshold.
 _BAND_CATCH = 0.08
 _MAX_BAND_WIDTH = 16
+_MAX_PAIRS_PER_MEMBER = 1
+# Keeps rounding from costing a pair that lies exactly at the threshold.
+_SLACK = 1e-9
 
 
 def band_shape(threshold: float) -> tuple[int, int]:
@@ -52,6 +60,46 @@ def _band_keys(threshold: float, seed: int) -> Callable[[Column], Column]:
     return band_keys
 
 
+def _rare_pair_keys(texts: DataFrame, threshold: float) -> DataFrame:
+    """The distinct ``texts`` of both sides with a ``band`` for each pair among their rarest trigrams.
+
+    Sets that overlap in ``n`` trigrams share two even without their ``n - 2`` commonest. The smaller set of a similar
+    pair overlaps in more of its trigrams, so every text makes few keys as the smaller one and more as the larger.
+    """
+    held = texts.selectExpr("*", f"explode({trigrams('text')}) AS trigram")
+    counted = salted_join(held, aggregate(held, ["trigram"], n_texts="count(*)"), ["trigram"])
+    ranked = aggregate(counted, texts.columns, rarest="sort_array(collect_list(struct(n_texts, trigram))).trigram")
+    share = f"IF(is_left = left_is_smaller, {2 * threshold / (1 + threshold)}D, {threshold}D)"
+    return (
+        ranked.selectExpr("*", "explode(array(TRUE, FALSE)) AS left_is_smaller")
+        .selectExpr("*", f"int(ceil(size * {share} - {_SLACK})) AS overlap")
+        .selectExpr("*", "posexplode(slice(rarest, 1, size - overlap + 2)) AS (place, second)")
+        .selectExpr("*", "explode(slice(rarest, 1, IF(overlap > 1, place, place + 1))) AS first")
+        .selectExpr(*texts.columns, "xxhash64(left_is_smaller, first, second) AS band")
+    )
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
+    """Pairs of a ``left`` and a ``right`` ``text``, as ``ours`` and ``theirs``, once per bucket that they share."""
+    hashes = F.expr(f"transform({trigrams('text')}, trigram -> xxhash64(trigram))")
+    texts = union_all([left.selectExpr("text", "TRUE AS is_left"), right.selectExpr("text", "FALSE AS is_left")])
+    described = {"size": F.size(hashes), "bands": _band_keys(threshold, seed)(hashes)}
+    members = materialise(texts.distinct().where("length(text) >= 3").withColumns(described))
+    members = members.selectExpr("text", "is_left", "size", "explode(bands) AS band")
+
+    pairs_per_member = "count_if(is_left) * count_if(NOT is_left) / count(*)"
+    crowded = stage(aggregate(members, ["band"], load=pairs_per_member).where(f"load > {_MAX_PAIRS_PER_MEMBER}"))
+    if not crowded.isEmpty():
+        in_crowds = stage(salted_join(members, crowded, ["band"], "left_semi").drop("band").distinct())
+        roomy = salted_join(members, crowded, ["band"], "left_anti")
+        members = stage(union_all([roomy, _rare_pair_keys(in_crowds, threshold)]))
+
+    ours = members.where("is_left").selectExpr("band", "text AS ours", "size AS our_size")
+    theirs = members.where("NOT is_left").selectExpr("band", "text AS theirs", "size AS their_size")
+    sizes_fit = f"least(our_size, their_size) >= {threshold}D * greatest(our_size, their_size) - {_SLACK}"
+    return salted_join(theirs, ours, ["band"]).where(sizes_fit).select("ours", "theirs")
+
+
 def similar_texts(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, threshold: float, seed: int = 0
 ) -> DataFrame:
@@ -59,14 +107,8 @@ def similar_texts(
 
     Equal texts are banded once, however often they occur. ``right`` should be the larger side.
     """
-    band_keys = _band_keys(threshold, seed)
-
-    def banded(rows: DataFrame, text: str) -> DataFrame:
-        hashes = F.expr(f"transform({trigrams(text)}, trigram -> xxhash64(trigram))")
-        texts = rows.select(text).distinct().where(f"length({text}) >= 3")
-        return materialise(texts.withColumn("bands", band_keys(hashes))).selectExpr(text, "explode(bands) AS band")
-
-    candidates = salted_join(banded(right, right_text), banded(left, left_text), ["band"]).drop("band").distinct()
+    sides = left.selectExpr(f"{left_text} AS text"), right.selectExpr(f"{right_text} AS text")
+    candidates = candidate_pairs(*sides, threshold, seed).distinct().toDF(left_text, right_text)
     compared = compute_once(candidates, ours=trigrams(left_text), theirs=trigrams(right_text))
     similarity = "size(array_intersect(ours, theirs)) / size(array_union(ours, theirs)) AS similarity"
     return compared.selectExpr(left_text, right_text, similarity).where(f"similarity >= {literal(float(threshold))}")

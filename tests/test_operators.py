@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom.operators import proximity
 from creditloom.operators.components import connected_components
 from creditloom.operators.grouping import first_rows, roll_up
 from creditloom.operators.isotonic import isotonic_bands
@@ -25,10 +26,10 @@ from creditloom.operators.ordered import (
     running_totals,
 )
 from creditloom.operators.proximity import nearest_sources
-from creditloom.operators.similarity import MISS_RATE, band_shape, similar_texts
+from creditloom.operators.similarity import MISS_RATE, band_shape, candidate_pairs, similar_texts
 from creditloom.sources.inputs import literal_table
 from tests.support import plain_statistics
-from tests.support.compare import assert_same_rows, keyed, records
+from tests.support.compare import assert_same_rows, records
 
 EARLIER = "OVER (PARTITION BY key ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
@@ -176,10 +177,15 @@ def test_nearest_source_is_the_smallest_at_the_least_distance(spark, ties, ties_
     assert {row.node: (row.hops, row.source) for row in found.collect()} == expected
 
 
-def test_a_long_chain_is_followed_to_its_end(spark):
-    chain = spark.range(3000).selectExpr("id AS node", "explode(array(id, id + 1)) AS link")
-    found = keyed(nearest_sources(chain, spark.range(1).toDF("node")), "node")
-    assert found[2999] == {"node": 2999, "hops": 2999, "source": 0}
+def test_a_long_chain_over_several_blocks_takes_far_fewer_steps_than_hops(spark, monkeypatch):
+    search, nodes = Mock(wraps=proximity._search), random.Random(0).sample(range(10**12), 3000)
+    monkeypatch.setattr(proximity, "_search", search)
+    chain = [(node, place + step) for place, node in enumerate(nodes) for step in (0, 1)]
+    ties = literal_table(spark, chain, "node bigint, link int")
+    source = literal_table(spark, [nodes[:1]], "node bigint")
+    found = nearest_sources(ties, source, ties_per_block=2000).collect()
+    assert sorted(found) == sorted((node, hops, nodes[0]) for hops, node in enumerate(nodes))
+    assert 2 < search.call_count < 30
 
 
 @pytest.mark.parametrize("threshold", [0.05, 0.5, 0.7, 0.95, 1])
@@ -204,6 +210,17 @@ def test_similar_texts_are_exact_and_nearly_complete(scattered):
     assert len(found) >= 0.99 * len(expected) > 100
 
 
+def test_candidates_grow_with_the_matches_when_all_names_share_words(spark):
+    draw, counts = random.Random(5), []
+    for n_names in (300, 2400):
+        names = ["".join(draw.choices("BCDFHJKMPQSUVWXYZ", k=9)) + "INTERNATIONALTRADING" for _ in range(n_names)]
+        sides = (literal_table(spark, [(name + end,) for name in names], "text string") for end in ("", "CO"))
+        pairs = candidate_pairs(*sides, 0.7).collect()
+        assert len({ours for ours, theirs in pairs if theirs == ours + "CO"}) >= 0.99 * n_names
+        counts.append(len(pairs))
+    assert counts[1] < 1.5 * 8 * counts[0]
+
+
 @pytest.mark.parametrize("slices", [3, 40])
 def test_isotonic_bands_do_not_depend_on_slicing(scattered, slices):
     session = scattered.newSession()
