@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.bureau.reports import BALANCE, PERSON
@@ -12,11 +12,15 @@ from creditloom.functions.dates import parse_month
 from creditloom.functions.numbers import to_number
 from creditloom.functions.text import contains_flag, is_blank, recent_history
 from creditloom.operators.grouping import union_all
+from creditloom.operators.joins import hot_keys
 from creditloom.operators.lineage import materialise
 from creditloom.operators.lookback import WINDOW_MONTHS
 from creditloom.operators.ordered import number_rows
 from creditloom.operators.projection import compute_once
 
+# A subject with more balance entries than this is too much for one task's window.
+HOT_ENTRIES = 100_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -104,10 +108,24 @@ def rejects(reports: DataFrame, feed: Feed) -> DataFrame:
     return union_all([unusable_reports(reports, feed), junk_months(balance_entries(reports, feed), feed)])
 
 
-def ordered_balances(reports: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Every kept balance with its ``month_position`` among its subject's, and the junk months."""
-    # The number lets a run of identical entries be cut into slices like any other.
-    entries = materialise(balance_entries(reports, feed).withColumn("entry_no", F.monotonically_increasing_id()))
-    kept = entries.where(f"{feed.has_subject} AND {feed.keeps_entry}").drop("entry", "junk_month")
-    numbered = number_rows(kept, feed.subject, [*feed.oldest_month_first(), "entry_no"], "month_position")
-    return numbered.select(*feed.subject, "month_position", "year_month", BALANCE), junk_months(entries, feed)
+def ordered_balances(reports: DataFrame, feed: Feed, hot_above: int = HOT_ENTRIES) -> tuple[DataFrame, DataFrame]:
+    """Every kept balance with its ``month_position`` among its subject's, and the junk months.
+
+    One window numbers the ordinary subjects. Only those with over ``hot_above`` entries are cut into slices.
+    """
+    reports = materialise(reports.select(*feed.enquiry, PERSON, "balances"))
+    attributed = reports.where(feed.has_subject)
+    hot = F.broadcast(materialise(hot_keys(attributed, feed.subject, hot_above, size="sum(size(balances))")))
+
+    def kept(how: str) -> DataFrame:
+        entries = balance_entries(attributed.join(hot, list(feed.subject), how), feed)
+        return entries.where(feed.keeps_entry).drop("entry", "junk_month")
+
+    in_order = Window.partitionBy(*feed.subject).orderBy(*feed.oldest_month_first())
+    parts = [kept("left_anti").withColumn("month_position", F.row_number().over(in_order) - 1)]
+    if not hot.isEmpty():
+        # The number lets a run of identical entries be cut into slices like any other.
+        crowded = materialise(kept("left_semi").withColumn("entry_no", F.monotonically_increasing_id()))
+        parts.append(number_rows(crowded, feed.subject, [*feed.oldest_month_first(), "entry_no"], "month_position"))
+    balances = union_all(parts).select(*feed.subject, "month_position", "year_month", BALANCE)
+    return balances, junk_months(balance_entries(reports, feed), feed)

@@ -104,12 +104,16 @@ def with_bureau_features(cohort: DataFrame, people: DataFrame) -> DataFrame:
     return attach(loans, worst_of_people(people, ["loan_id"]), ["loan_id"]).fillna({"n_individuals": 0})
 
 
-def latest_reports(cohort: DataFrame, loan_feed: DataFrame) -> DataFrame:
-    """For each person on a cohort loan, the last usable report that was at hand for the decision."""
+def at_hand(cohort: DataFrame, loan_feed: DataFrame) -> DataFrame:
+    """The reports on cohort loans that had arrived when the loan was decided."""
     decisions = cohort.selectExpr("id AS loan_id", "created_at")
-    in_time = salted_join(loan_feed, decisions, ["loan_id"]).where("created_time <= created_at")
-    usable = parse_reports(in_time).where("status = 'ok'")
-    return first_per_group(usable, LOAN_FEED.subject, [F.desc("created_time"), F.desc("blob")])
+    return salted_join(loan_feed, decisions, ["loan_id"]).where("created_time <= created_at").drop("created_at")
+
+
+def latest_digests(cohort: DataFrame, loan_feed: DataFrame) -> DataFrame:
+    """For each person on a cohort loan, the digest of the last usable report that was at hand for the decision."""
+    usable = parse_reports(at_hand(cohort, loan_feed)).where("status = 'ok'").selectExpr("*", "blob AS tiebreak")
+    return first_per_group(digest(usable), LOAN_FEED.subject, [F.desc("created_time"), F.desc("tiebreak")])
 
 
 def with_latest_request(cohort: DataFrame, people: DataFrame) -> DataFrame:

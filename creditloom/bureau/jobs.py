@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.bureau import entries, features, network, people
 from creditloom.bureau.entries import BORROWER_FEED, LOAN_FEED, Feed
 from creditloom.bureau.reports import ENQUIRY, HEADER, both_feeds, parse_headers, parse_reports
+from creditloom.operators.joins import narrow
 from creditloom.operators.lineage import materialise
 from creditloom.operators.parallel import use_all_cores
 from creditloom.plans.run import Run, Source
@@ -41,14 +42,29 @@ def build_bureau_features(run: Run, cohort: DataFrame) -> tuple[DataFrame, dict[
     return features.with_bureau_features(cohort, subjects).drop("n_individuals"), rejects
 
 
+def _cohort_digests(run: Run, cohort: DataFrame) -> DataFrame:
+    feed = narrow(use_all_cores(run.read(LOAN_FEED.table)), cohort.selectExpr("id AS loan_id"))
+    return features.digest(parse_reports(feed))
+
+
+def _with_pooled(run: Run, cohort: DataFrame, digests: DataFrame) -> DataFrame:
+    return features.with_bureau_features(cohort, features.person_features(digests, LOAN_FEED, run.settings.on_zero))
+
+
 def build_pooled_features(run: Run, cohort: DataFrame) -> DataFrame:
     """Like ``build_bureau_features``, in a single pass that keeps no rejects."""
-    return features.with_bureau_features(cohort, read_subjects(run, LOAN_FEED))
+    return _with_pooled(run, cohort, _cohort_digests(run, cohort))
+
+
+def build_known_pooled_features(run: Run, cohort: DataFrame) -> DataFrame:
+    """``cohort`` with the same features from all the reports that had arrived at each decision."""
+    digests = materialise(_cohort_digests(run, cohort).drop("blob"))
+    return _with_pooled(run, cohort, features.at_hand(cohort, digests))
 
 
 def build_latest_enquiry_features(run: Run, cohort: DataFrame) -> DataFrame:
     """``cohort`` with the features from each person's last report before the decision."""
-    digests = features.digest(features.latest_reports(cohort, use_all_cores(run.read(LOAN_FEED.table))))
+    digests = features.latest_digests(cohort, use_all_cores(run.read(LOAN_FEED.table)))
     subjects = features.person_features(digests, LOAN_FEED, run.settings.on_zero, newest=True, keep_blank=True)
     return features.with_bureau_features(cohort, subjects)
 

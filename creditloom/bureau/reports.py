@@ -32,11 +32,12 @@ ARRAYS = {
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'malformed')"""
 
-# A fraction where text is expected. The parser respells it, 1.50 as "1.5", unless it is quoted beforehand.
-_BARE_FRACTION = (
+# A number where text is expected. The parser respells it, 1.50 as "1.5" and -0 as "0", unless it is quoted beforehand.
+_BARE_NUMBER = (
     rf'("(?:{"|".join(HEADER)}|{BALANCE})"\s*:\s*)'
-    r"(-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 )
+_MINUS_ZERO = r":\s*-0"
 
 
 def _parse_envelope(report: str, arrays: Mapping[str, str]) -> str:
@@ -51,16 +52,18 @@ def _parse_envelope(report: str, arrays: Mapping[str, str]) -> str:
 
 
 def _only_report(envelope: str) -> str:
-    whole = f"{envelope}.malformed IS NULL AND {envelope}.complete AND size({envelope}.reports) = 1"
+    # A blob could close the envelope's array and open another, but no bracket can follow a value inside an object.
+    alone = """json_object_keys(concat('{"report":', blob, '}')) IS NOT NULL"""
+    whole = f"{envelope}.malformed IS NULL AND {envelope}.complete AND size({envelope}.reports) = 1 AND {alone}"
     return f"IF({whole}, get({envelope}.reports, 0), NULL)"
 
 
 def _parse_carefully(entries: Mapping[str, str]) -> str:
     """The report in ``blob`` with numbers as written, read entry by entry so that an odd one spoils no other."""
-    quoted = f"""regexp_replace(blob, {literal(_BARE_FRACTION)}, '$1"$2"')"""
-    envelope = _parse_envelope(quoted, dict.fromkeys(entries, "string"))
+    quoted = f"""regexp_replace(blob, {literal(_BARE_NUMBER)}, '$1"$2"')"""
+    envelope = _parse_envelope(quoted, {})
     fields = [f"texts.{key}" for key in HEADER] + [
-        f"transform(from_json(texts.{key}, 'array<string>'), entry -> from_json(entry, '{entry}')) AS {key}"
+        f"transform(from_json({quoted}, '{key} array<string>').{key}, entry -> from_json(entry, '{entry}')) AS {key}"
         for key, entry in entries.items()
     ]
     # One-element arrays give the intermediate values a name.
@@ -72,10 +75,14 @@ def _parse(feed: DataFrame, arrays: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Parse every report against the schema, and the few that don't fit it a second time with more care."""
     entries = dict(arrays.values())
     typed = compute_once(feed, typed=_parse_envelope("blob", {key: f"array<{kind}>" for key, kind in entries.items()}))
-    # Signs that the parser has respelt a number: a point in the header, or an exponent in a balance.
-    respelt = [f"contains(get(typed.reports, 0).{key}, '.')" for key in HEADER]
+    # Signs that the parser has respelt a number: a point in the header, an exponent in a balance, or a lost minus.
+    texts = [f"get(typed.reports, 0).{key}" for key in HEADER]
+    respelt, zeros = [f"contains({text}, '.')" for text in texts], [f"{text} = '0'" for text in texts]
     if "balances" in arrays:
-        respelt.append(f"contains(array_join(get(typed.reports, 0).{arrays['balances'][0]}.{BALANCE}, ''), 'E')")
+        amounts = f"get(typed.reports, 0).{arrays['balances'][0]}.{BALANCE}"
+        respelt.append(f"contains(array_join({amounts}, ''), 'E')")
+        zeros.append(f"array_contains({amounts}, '0')")
+    respelt.append(f"IF({' OR '.join(zeros)}, blob RLIKE {literal(_MINUS_ZERO)}, FALSE)")
     is_odd = " OR ".join(["typed.malformed IS NOT NULL", *respelt])
     parsed = compute_once(typed, report=f"IF({is_odd}, {_parse_carefully(entries)}, {_only_report('typed')})")
     status = first_match(

@@ -7,11 +7,11 @@ from datetime import date
 import pytest
 
 from creditloom.bureau import jobs
-from creditloom.bureau.entries import BORROWER_FEED, LOAN_FEED
+from creditloom.bureau.entries import BORROWER_FEED, LOAN_FEED, ordered_balances
 from creditloom.bureau.features import KEY_CONDUCT, digest, person_features
 from creditloom.bureau.reports import HEADER, PERSON, parse_headers, parse_reports
 from creditloom.plans.run import Run
-from tests.support.compare import keyed, records
+from tests.support.compare import assert_same_rows, keyed, records
 from tests.support.rows import frame, loan, report, write_inputs
 
 NAMED = '"cbs_individual_id_number": "P1"'
@@ -30,6 +30,7 @@ def test_only_one_complete_object_is_a_report(spark, parse):
         "no_report": [None, "", "   "],
         "bad_json": [
             *(whole + tail for tail in (" x", "}", "]", ",", whole, f",{whole}", ', "a": 1')),
+            *(whole + tail for tail in ('],"x":[', '],"x":[{}', '],"complete":true}', f'],"reports":[{whole}')),
             *(whole[:-1], whole[:-1] + ', "a": [', whole[:-1] + ', "a": NaN}', whole.replace('"', "'")),
             *(f"[{whole}]", "[]", "null", "7", '""', "\n"),
         ],
@@ -45,6 +46,22 @@ def test_numbers_are_kept_as_written(spark, parse):
     assert parse(feed(spark, [blob])).select(*HEADER).first() == ("12345678901234567890123", "1e3", "2.50")
 
 
+def test_minus_zero_keeps_its_sign(spark):
+    blobs = [report(balances=[("jan 2019", "-0")]).replace('"-0"', "-0"), f'{{{NAMED}, "cbs_number_of_accounts":-0}}']
+    parsed = parse_reports(feed(spark, blobs)).select("balances.unsecured_bal_int_bearing", "cbs_number_of_accounts")
+    assert parsed.collect() == [(["-0"], None), ([], "-0")]
+
+
+def test_a_text_that_looks_like_an_array_is_none(spark):
+    parsed = parse_reports(feed(spark, [report(cbs_account_status="[{},{}]", balances=[("jan 2019", "1")])]))
+    assert parsed.selectExpr("status", "size(accounts)", "size(balances)").first() == ("ok", 0, 1)
+
+
+def test_hot_subjects_get_the_same_month_positions(awkward):
+    reports = parse_reports(Run(awkward.spark, awkward.folder).read(LOAN_FEED.table))
+    assert_same_rows(ordered_balances(reports, LOAN_FEED, hot_above=20)[0], awkward.defined("bureau_loan_balances"))
+
+
 def test_a_value_of_the_wrong_type_spoils_nothing_else(spark):
     blobs = [
         report(accounts=[7, {"full_payment": "n"}, None, []], balances=[("jan 2019", 12345678.5)]),
