@@ -18,7 +18,15 @@ def read_observations(run: Run) -> DataFrame:
 
 def build_bank_features(run: Run, cohort: DataFrame) -> DataFrame:
     """``cohort`` with the features from the run's statements."""
-    return with_bank_features(cohort, read_observations(run), run.settings.on_zero)
+    relevant = statements.within_reach(run.read("bank_statements"), cohort)
+    return with_bank_features(cohort, statements.observations(relevant, run.settings.rates), run.settings.on_zero)
+
+
+def build_known_bank_features(run: Run, cohort: DataFrame) -> DataFrame:
+    """``cohort`` with the same features from the statements that had been entered at each decision."""
+    relevant = statements.within_reach(run.read("bank_statements"), cohort)
+    known = statements.entered_by_decision(relevant, run.read("bank_documents"), cohort)
+    return with_bank_features(cohort, statements.observations(known, run.settings.rates), run.settings.on_zero)
 
 
 def bank_features(

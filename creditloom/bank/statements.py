@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import month_start, months_apart, not_after, to_day
-from creditloom.functions.literals import first_match
+from creditloom.functions.literals import first_match, literal
 from creditloom.functions.numbers import exchange_rate, nan_to_null, to_sgd
 from creditloom.operators.grouping import aggregate, roll_up
-from creditloom.operators.joins import attach, salted_join
+from creditloom.operators.joins import attach, narrow, salted_join
 from creditloom.operators.lookback import CALENDAR, WINDOW_MONTHS
 
 AMOUNTS = ("deposit", "withdrawal", "balance")
@@ -60,6 +60,21 @@ def observations(statements: DataFrame, rates: Mapping[str, float]) -> DataFrame
     return roll_up(statements, ["loan_code", "date"], sums, "count(*) AS n_rows")
 
 
+def within_reach(statements: DataFrame, loans: DataFrame) -> DataFrame:
+    """``statements`` less those that plainly lie in no lookback window of ``loans``. The dates reach the scan."""
+    opens = f"add_months({month_start('min(created_at)')}, -{WINDOW_MONTHS})"
+    first, beyond = loans.selectExpr(opens, month_start("max(created_at)")).first()
+    return narrow(statements.where(f"date >= {literal(first)} AND date < {literal(beyond)}"), loans.select("loan_code"))
+
+
+def entered_by_decision(statements: DataFrame, documents: DataFrame, loans: DataFrame) -> DataFrame:
+    """The statements of ``loans`` whose source document had first been entered when the loan was decided."""
+    entered = aggregate(documents, ["dms_id"], entered_at="min(entered_at)")
+    timed = salted_join(statements, entered, ["dms_id"])
+    decided = salted_join(timed, loans.select("loan_code", "created_at"), ["loan_code"], census=statements)
+    return decided.where("entered_at <= created_at").select(*statements.columns)
+
+
 def monthly_observations(statements: DataFrame, rates: Mapping[str, float]) -> DataFrame:
     """Like ``observations``, with resent rows counted once and one row per calendar month."""
     distinct = _without_nan(statements).distinct()

@@ -15,6 +15,9 @@ from creditloom.session import build_session
 from creditloom.sources.inputs import Inputs
 from creditloom.streaming.batches import Pace
 
+# The flags that only some jobs take, and the parameter that shows it.
+_NEEDED_PARAMETER = {"files_per_batch": "pace", "every": "pace", "from_sheets": "from_sheets"}
+
 
 def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
@@ -32,13 +35,18 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
     parser.add_argument("--files-per-batch", type=int, help="for streams, the most files in one micro-batch")
     parser.add_argument("--every", help='for streams, keep running and look for files this often, as in "5 minutes"')
-    parser.add_argument("--from-sheets", action="store_true", help="for grade_features, read the spreadsheets")
+    parser.add_argument("--from-sheets", action="store_true", help="read grades from the spreadsheets, not the table")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """The command line."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    accepted = inspect.signature(JOBS[arguments.job]).parameters
+    for flag, parameter in _NEEDED_PARAMETER.items():
+        if getattr(arguments, flag) is not parser.get_default(flag) and parameter not in accepted:
+            parser.error(f"{arguments.job} has no use for --{flag.replace('_', '-')}")
     settings, locations = parse_config(arguments.config.read_text() if arguments.config else "")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
@@ -50,7 +58,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         "pace": Pace(arguments.files_per_batch, arguments.every),
         "from_sheets": arguments.from_sheets,
     }
-    accepted = inspect.signature(job).parameters
     result = job(spark, inputs, **{name: value for name, value in offered.items() if name in accepted})
     if "output" not in accepted:
         result = Run(spark, inputs, arguments.output).publish(arguments.job, result)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.grades.scores import default_rates, with_grade_features
 from creditloom.grades.store import GRADE_COLUMNS, initialise, merge_sheets
+from creditloom.operators.joins import salted_join
 from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run, Source
 from creditloom.settings import DEFAULTS, Settings
@@ -14,7 +15,8 @@ from creditloom.sources import spreadsheets
 
 def read_sheets(run: Run) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The rows typed into the run's grade sheets, and the list of sheets that couldn't be used."""
-    located = materialise(spreadsheets.locate_columns(spreadsheets.decode(run.read("grade_sheets")), GRADE_COLUMNS))
+    first_tabs = spreadsheets.decode(run.read("grade_sheets"), tab=0, whole=False)
+    located = materialise(spreadsheets.locate_columns(first_tabs, GRADE_COLUMNS))
     rejects = {"rejected_grade_sheets": spreadsheets.rejected_files(located)}
     return spreadsheets.table_rows(located, GRADE_COLUMNS), rejects
 
@@ -24,6 +26,18 @@ def build_grade_features(run: Run, cohort: DataFrame) -> DataFrame:
     return with_grade_features(cohort, run.read("grades"), run.settings.grade_scale)
 
 
+def build_known_grade_features(run: Run, cohort: DataFrame) -> DataFrame:
+    """``cohort`` with the same features from the grades that had been entered at each decision."""
+    entries = salted_join(run.read("grade_entries"), cohort.select("loan_code", "created_at"), ["loan_code"])
+    return with_grade_features(cohort, entries.where("entered_at <= created_at"), run.settings.grade_scale)
+
+
+def build_sheet_features(run: Run, cohort: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """``cohort`` with the same features straight from the run's grade sheets, and the sheets that were rejected."""
+    rows, rejects = read_sheets(run)
+    return with_grade_features(cohort, rows, run.settings.grade_scale), rejects
+
+
 def grade_features(
     spark: SparkSession,
     source: Source,
@@ -36,8 +50,9 @@ def grade_features(
     With ``from_sheets`` the grades come straight from the spreadsheets instead of the grade table.
     """
     run = Run(spark, source, output, settings)
-    grades, rejects = read_sheets(run) if from_sheets else (run.read("grades"), {})
-    return run.publish("grade_features", with_grade_features(run.cohort, grades, settings.grade_scale), rejects)
+    if from_sheets:
+        return run.publish("grade_features", *build_sheet_features(run, run.cohort))
+    return run.publish("grade_features", build_grade_features(run, run.cohort))
 
 
 def grade_sheet_rows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

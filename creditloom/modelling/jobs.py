@@ -13,6 +13,7 @@ from creditloom.functions.literals import literal
 from creditloom.functions.numbers import rounded
 from creditloom.modelling import stepwise
 from creditloom.modelling.challenger import cross_validate
+from creditloom.modelling.cutoffs import cutoff_strategy
 from creditloom.modelling.peers import peer_groups
 from creditloom.modelling.scorecard import Scorecard
 from creditloom.operators.grouping import union_all
@@ -76,6 +77,24 @@ def active_loan_scoring(
     return run.publish("active_loan_scores", card.score(matrix, "loan_code"))
 
 
+def score_cutoff_strategy(
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish how much of the cohort each scorecard cutoff would approve, and how much of that defaulted.
+
+    Like ``active_loan_scoring``, it uses the ``scorecard`` saved in the output folder or else develops one.
+    """
+    run = Run(spark, source, output, settings)
+    saved = run.table("scorecard")
+    if saved.version() is None:
+        matrix = materialise(build_matrix(run, run.cohort, settings.features, "amount"))
+        card = Scorecard.from_table(_develop_scorecard(run, matrix))
+    else:
+        card = Scorecard.from_table(saved.read())
+        matrix = build_matrix(run, run.cohort, [binned.feature for binned in card.features], "amount")
+    return run.publish("score_cutoff_strategy", cutoff_strategy(materialise(card.score(matrix, "def_ind", "amount"))))
+
+
 def logistic_default_model(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from creditloom.bureau.entries import BORROWER_FEED
 from creditloom.bureau.jobs import build_bureau_features, build_person_features
 from creditloom.cohort.selection import check_one_row_per_loan, newest_borrowers_first
 from creditloom.financials.jobs import build_financial_features
-from creditloom.grades.jobs import build_grade_features
+from creditloom.grades.jobs import build_grade_features, build_sheet_features
 from creditloom.operators.grouping import union_all
 from creditloom.operators.lineage import materialise
 from creditloom.operators.parallel import concurrently
@@ -55,9 +55,10 @@ class Step:
     per_loan: bool = True
 
 
-def _waves(settings: Settings) -> list[list[Step]]:
+def _waves(settings: Settings, from_sheets: bool) -> list[list[Step]]:
     """The steps, grouped so that each group needs only the groups before it."""
     families = list(dict.fromkeys(feature.family for feature in settings.features))
+    build_grades, grades = (build_sheet_features, "grade_sheets") if from_sheets else (build_grade_features, "grades")
 
     def report(run: Run, cohort: DataFrame, *tables: DataFrame) -> DataFrame:
         return screen(materialise(assemble(cohort, dict(zip(families, tables)), settings.features)), settings.features)
@@ -68,7 +69,7 @@ def _waves(settings: Settings) -> list[list[Step]]:
             Step("bank_features", build_bank_features, FAMILIES["bank"].inputs, ("rates", "on_zero")),
             Step("workbook_features", build_workbook_features, FAMILIES["workbook"].inputs, ("rates", "on_zero")),
             Step("financial_features", build_financial_features, FAMILIES["financial"].inputs, ("label_rules",)),
-            Step("grade_features", build_grade_features, FAMILIES["grade"].inputs, ("grade_scale",)),
+            Step("grade_features", build_grades, (grades,), ("grade_scale",)),
             Step("bureau_features", build_bureau_features, FAMILIES["bureau"].inputs, ("on_zero",)),
             Step(
                 "bureau_enquiry_features",
@@ -135,15 +136,20 @@ def _summary(name: str, table: DataFrame) -> DataFrame:
 
 
 def full_batch_run(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    from_sheets: bool = False,
 ) -> DataFrame:
     """Publish the cohort, all feature tables and the screening report, and summarise each table.
 
     Every input's schema is checked before anything is written. A run with the same ``output`` redoes only the
-    tables that are unfinished or whose inputs or settings have changed.
+    tables that are unfinished or whose inputs or settings have changed. With ``from_sheets`` the grades come
+    straight from the spreadsheets instead of the grade table.
     """
     run = Run(spark, source, output, settings)
-    waves = _waves(settings)
+    waves = _waves(settings, from_sheets)
     steps = [step for wave in waves for step in wave]
     inputs = list(dict.fromkeys(name for step in steps for name in step.inputs))
     # Fingerprints are taken first: an input that changes meanwhile then causes a rebuild, not a stale table.

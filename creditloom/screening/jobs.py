@@ -14,7 +14,14 @@ from creditloom.plans.run import Run, Source
 from creditloom.screening import accuracy, bins, curves, quality, redundancy, uncertainty
 from creditloom.screening.approximate import screen_approximately
 from creditloom.screening.catalogue import WORKBOOK_FEATURES, long_values, of_family
-from creditloom.screening.matrix import FAMILIES_WITHOUT_HINDSIGHT, build_matrix, cohort_matrix
+from creditloom.screening.matrix import (
+    FAMILIES,
+    FAMILIES_AS_ENTERED,
+    FAMILIES_FROM_SHEETS,
+    FAMILIES_WITHOUT_HINDSIGHT,
+    build_matrix,
+    cohort_matrix,
+)
 from creditloom.settings import DEFAULTS, Settings
 
 
@@ -27,25 +34,43 @@ def _ranked_tally(spark: SparkSession, source: Source, settings: Settings) -> Da
 
 
 def screening_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    from_sheets: bool = False,
 ) -> DataFrame:
     """Publish the accuracy ratio and coverage of every feature.
 
     A ratio of 1 puts every default on the expected side of every repaid loan, 0 is chance, and a negative
     one means that the feature points the other way. Loans without a value are counted but not compared.
+    With ``from_sheets`` the grades come straight from the spreadsheets instead of the grade table.
     """
     run = Run(spark, source, output, settings)
-    return run.publish("screening_report", accuracy.screen(cohort_matrix(run), settings.features))
+    matrix = cohort_matrix(run, families=FAMILIES_FROM_SHEETS if from_sheets else FAMILIES)
+    return run.publish("screening_report", accuracy.screen(matrix, settings.features))
+
+
+def grade_sheet_screening(
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the accuracy ratios of the grade features as the spreadsheets give them, and list unusable sheets.
+
+    No grade table is needed. A loan that was typed several times gets its worst values, whichever sheet is newer.
+    """
+    run, features = Run(spark, source, output, settings), of_family(settings.features, "grade")
+    report = accuracy.screen(cohort_matrix(run, features, FAMILIES_FROM_SHEETS), features)
+    return run.publish("grade_sheet_screening", report.drop("family"))
 
 
 def screening_report_known_at_decision(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen every feature without the statement lines and bureau reports that came after the decision.
 
+    The features are those of ``screening_report``; only their evidence is less, and undated evidence counts as late.
     This is the power to expect from a feature on new applications, where no hindsight is to be had.
     """
-    run = Run(spark, source, settings=settings)
-    matrix = build_matrix(run, run.cohort, settings.features, families=FAMILIES_WITHOUT_HINDSIGHT)
-    return accuracy.screen(materialise(matrix), settings.features)
+    matrix = cohort_matrix(Run(spark, source, settings=settings), families=FAMILIES_WITHOUT_HINDSIGHT)
+    return accuracy.screen(matrix, settings.features)
 
 
 def approx_screening_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -162,3 +187,14 @@ def lookahead_leak_audit(spark: SparkSession, source: Source, settings: Settings
     run = Run(spark, source, settings=settings)
     hindsight, known = build_financial_features(run, run.cohort), build_known_financial_features(run, run.cohort)
     return quality.hindsight_effect(hindsight, known, of_family(settings.features, "financial"))
+
+
+def late_evidence_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how much each bank, grade and bureau feature and its power owe to evidence entered after the decision.
+
+    A statement is known from the first entry of its document on. Evidence without a time of entry counts as late.
+    """
+    run = Run(spark, source, settings=settings)
+    features = [feature for feature in settings.features if feature.family in ("bank", "grade", "bureau")]
+    hindsight, known = (build_matrix(run, run.cohort, features, families=by) for by in (FAMILIES, FAMILIES_AS_ENTERED))
+    return quality.hindsight_effect(hindsight, known, features)

@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from creditloom.bank.jobs import build_bank_features
-from creditloom.bureau.jobs import build_latest_enquiry_features, build_pooled_features
+from creditloom.bank.jobs import build_bank_features, build_known_bank_features
+from creditloom.bureau.jobs import build_known_pooled_features, build_pooled_features
 from creditloom.financials.jobs import build_financial_features, build_known_financial_features
-from creditloom.grades.jobs import build_grade_features
+from creditloom.grades.jobs import build_grade_features, build_known_grade_features, build_sheet_features
 from creditloom.operators.joins import attach
 from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run
@@ -44,12 +44,29 @@ FAMILIES = {
     "workbook": Family(("bank_workbooks", "aliases"), build_plain_workbook_features, separately=True),
 }
 
-# The same features without what was entered after the decision, for the sources that record when that was.
+# The same features without the statement lines and bureau reports that were entered after the decision.
 FAMILIES_WITHOUT_HINDSIGHT = FAMILIES | {
-    "bureau": FAMILIES["bureau"]._replace(build=build_latest_enquiry_features),
+    "bureau": FAMILIES["bureau"]._replace(build=build_known_pooled_features),
     "financial": FAMILIES["financial"]._replace(build=build_known_financial_features),
 }
 
+# Also without late bank statements and grades, for books that log when those were entered.
+FAMILIES_AS_ENTERED = FAMILIES_WITHOUT_HINDSIGHT | {
+    "bank": Family(("bank_statements", "bank_documents"), build_known_bank_features),
+    "grade": Family(("grade_entries",), build_known_grade_features),
+}
+
+
+def _build_from_sheets(run: Run, cohort: DataFrame) -> DataFrame:
+    table, rejects = build_sheet_features(run, cohort)
+    for name, rows in rejects.items():
+        run.publish(name, rows)
+    return table
+
+
+# The same features with grades straight from the spreadsheets. Building them publishes the list of rejected sheets.
+FAMILIES_FROM_SHEETS = FAMILIES | {"grade": Family(("grade_sheets",), _build_from_sheets)}
+
 
 def assemble(cohort: DataFrame, tables: Mapping[str, DataFrame], features: Sequence[Feature]) -> DataFrame:
     """The cohort's key columns and ``features``, each taken from the finished table of its family."""
@@ -76,6 +93,8 @@ def build_matrix(
     return matrix.selectExpr(*LOAN_COLUMNS, *keep, *(feature.name for feature in features))
 
 
-def cohort_matrix(run: Run, features: Sequence[Feature] | None = None) -> DataFrame:
+def cohort_matrix(
+    run: Run, features: Sequence[Feature] | None = None, families: Mapping[str, Family] = FAMILIES
+) -> DataFrame:
     """The matrix of the run's cohort, by default of all its features, materialised for repeated reading."""
-    return materialise(build_matrix(run, run.cohort, features or run.settings.features))
+    return materialise(build_matrix(run, run.cohort, features or run.settings.features, families=families))

@@ -1,5 +1,5 @@
 -- The screening report with financial and bureau features from only what was entered by each decision.
--- uses: bank_features, grade_features, loan_ratios, bureau_features_latest_enquiry, feature_directions
+-- uses: bank_features, grade_features, loan_ratios, development_base, subject_features, feature_directions
 WITH risks AS (
     SELECT feature, def_ind, round(value, 6) * if(higher_is_better, -1, 1) AS risk
     FROM (SELECT *
@@ -7,7 +7,9 @@ WITH risks AS (
                 FROM (SELECT * EXCLUDE (side, date) FROM loan_ratios WHERE side = 'known')
                 JOIN (SELECT loan_code, COLUMNS('_l6m$') FROM bank_features) USING (loan_code)
                 JOIN (SELECT loan_code, COLUMNS('_score$|_employees$') FROM grade_features) USING (loan_code)
-                JOIN (SELECT loan_code, COLUMNS('_l6m$') FROM bureau_features_latest_enquiry) USING (loan_code))
+                JOIN (SELECT loan_code, max(COLUMNS('_l6m$'))
+                      FROM development_base LEFT JOIN subject_features ON feed = 'known' AND loan_id = id
+                      GROUP BY loan_code) USING (loan_code))
           UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (loan_code, def_ind)))))
     JOIN feature_directions USING (feature)
 )

@@ -145,3 +145,10 @@ def test_the_command_line_publishes_a_jobs_result(spark, tmp_path, capsys, job,
     cli.main([job, "--input", run.inputs.root, "--output", run.output, "--config", str(config), "--show", "9"])
     assert run.table(job).read().count() == n_rows
     assert "|77 " in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("flag", [["--from-sheets"], ["--every", "5 minutes"], ["--files-per-batch", "1"]])
+def test_the_command_line_refuses_a_flag_that_the_job_would_ignore(tmp_path, capsys, flag):
+    with pytest.raises(SystemExit):
+        cli.main(["bank_features", "--output", str(tmp_path), *flag])
+    assert f"bank_features has no use for {flag[0]}" in capsys.readouterr().err

@@ -13,6 +13,8 @@ FIXED_SIZES = {
     "approx_screening_report": 37,
     "bootstrap_accuracy_ratios": 37,
     "single_feature_logistic_fits": 37,
+    "grade_sheet_screening": 4,
+    "late_evidence_audit": 18,
     "full_batch_run": 9,
     "source_snapshot": 42,
 }

@@ -2,15 +2,17 @@
 
 import pytest
 
+from creditloom import cli
 from creditloom.grades import jobs
 from creditloom.grades.scores import loan_scores
 from creditloom.grades.store import GRADE_COLUMNS, initialise, merge_sheets
 from creditloom.plans.run import Run
+from creditloom.screening.jobs import grade_sheet_screening
 from creditloom.sources.inputs import Inputs
-from creditloom.sources.locations import Published
+from creditloom.sources.locations import OwnedFolders, Published
 from tests.support import plain_workbooks
-from tests.support.compare import assert_same_rows, keyed, records
-from tests.support.rows import file, frame, loan, spreadsheet, write_inputs
+from tests.support.compare import assert_same_rows, connect, defined, keyed, records
+from tests.support.rows import file, frame, lay_out, loan, package, rows_xml, spreadsheet, write_inputs
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -80,3 +82,40 @@ def test_features_come_from_sheets_directly_or_through_their_table(spark, tmp_pa
     assert rejected["Ann/narrow.xlsx"]["reason"] == "cbs_risk_grade_2"
     assert rejected["Ann/empty.xlsx"]["status"] == "unreadable"
     assert run.table("grade_rows_without_loan").read().select("path", "row_no").collect() == [("Ann/good.xlsx", 3)]
+
+
+def test_screening_from_sheets_equals_screening_their_rows_as_a_table(book):
+    database = connect(book.folder)
+    database.register("typed", book.result("grade_sheet_rows"))
+    database.execute("CREATE OR REPLACE VIEW grades AS FROM typed")
+    report = records(defined(database, "screening_report"))
+    assert_same_rows(book.result("grade_sheet_screening"), [row for row in report if row.pop("family") == "grade"])
+
+
+@pytest.fixture
+def one_sheet(tmp_path):
+    """Inputs without a grade table, and a single sheet whose second tab is deliberately cut off."""
+    typed = [GRADE_COLUMNS, ["L1", "STRONG", 9], ["L2", "GOOD", 5], ["L2", "POOR", 20], ["L3", "POOR", 3]]
+    lay_out(tmp_path, {"typed.xlsx": package({"Grades": rows_xml(typed), "Notes": "<row><c>"})})
+    loans = [loan(1), loan(2, status="SET-DEFAULT"), loan(3), loan(4)]
+    return write_inputs(tmp_path / "in", loans=loans), str(tmp_path / "typed.xlsx")
+
+
+def test_one_named_sheet_is_screened_despite_a_damaged_second_tab(spark, one_sheet):
+    folder, sheet = one_sheet
+    inputs = Inputs(folder, {"grade_sheets": OwnedFolders([(sheet, "Ann")])})
+    report = keyed(grade_sheet_screening(spark, inputs), "feature")
+    assert list(report["brc_credit_payment_grade_score"].values())[1:] == [False, 0.5, 1, 3, 4]
+    assert list(report["brc_number_of_employees"].values())[1:] == [True, 0, 1, 3, 4]
+    assert list(report["cbs_risk_grade_score"].values())[1:] == [False, None, 0, 0, 4]
+
+
+@pytest.mark.parametrize("job", ["screening_report", "full_batch_run"])
+def test_whole_runs_take_their_grades_from_sheets(spark, one_sheet, tmp_path, job):
+    (folder, sheet), config = one_sheet, tmp_path / "study.toml"
+    config.write_text(f'inputs.grade_sheets = {{ kind = "owned", places = [["{sheet}", "Ann"]] }}')
+    run = Run(spark, folder, tmp_path / "out")
+    cli.main([job, "--input", folder, "--output", run.output, "--config", str(config), "--from-sheets"])
+    report = keyed(run.table("screening_report").read(), "feature")
+    assert report["brc_credit_payment_grade_score"]["accuracy_ratio"] == 0.5
+    assert run.table("rejected_grade_sheets").read().isEmpty()

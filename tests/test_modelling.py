@@ -170,3 +170,22 @@ def test_peer_groups_are_tight_clusters_of_exact_positions(large):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == groups).mean() > 0.98
     assert ((points - means[groups]) ** 2).sum() < 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+@pytest.mark.parametrize("book", ["sample", "awkward"])
+def test_each_cutoff_approves_its_band_and_all_higher_ones(request, book):
+    book, loans = request.getfixturevalue(book), []
+    cohort = keyed(book.result("development_base"), "loan_code")
+    for code, rows in scorecard_rows_per_loan(book, book.result("feature_values")).items():
+        score, amount = sum(row["points"] for row in rows.values()), np.nan_to_num(cohort[code]["amount"] or 0)
+        probability = 1 / (1 + 50 * 2 ** ((score - 600) / 20))
+        loans.append((round(score, 6) // 20 * 20, probability, cohort[code]["def_ind"], amount))
+    bands, probabilities, labels, amounts = np.array(loans).T
+    found = keyed(book.result("score_cutoff_strategy"), "cutoff")
+    assert set(found) == set(bands)
+    for cutoff, row in found.items():
+        own, approved = bands == cutoff, bands >= cutoff
+        band = [own.sum(), labels[own].sum(), labels[own].mean(), probabilities[own].mean()]
+        book_size = [approved.sum(), approved.mean(), labels[approved].mean()]
+        lent = [amounts[approved].sum(), (amounts * labels)[approved].sum()]
+        assert list(row.values()) == pytest.approx([cutoff, *band, *book_size, *lent])

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from creditloom.bank.jobs import build_bank_features
+from creditloom.bureau.entries import LOAN_FEED, ordered_balances
 from creditloom.bureau.jobs import bureau_individual_features
-from creditloom.financials.jobs import read_figures
+from creditloom.bureau.reports import parse_reports
+from creditloom.financials.jobs import build_financial_features, read_figures, read_periods
 from creditloom.plans.run import Run
 from creditloom.screening.accuracy import screen
 from creditloom.screening.catalogue import FEATURES, WORKBOOK_FEATURES
@@ -44,6 +46,17 @@ def test_statements_are_pruned_and_summed_before_they_are_shuffled(run, plan):
     from_statements = operators(text[text.index("bank_statements.parquet") :])
     assert from_statements.index("HashAggregate") < from_statements.index("Exchange")
     assert "dms_id" not in text
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,.*LessThan\(date,2019-12-01\)", text)
+
+
+def test_the_shuffles_of_the_main_tables_are_bounded(run, plan):
+    def shuffles(rows):
+        return operators(plan(rows)).count("Exchange")
+
+    assert shuffles(read_periods(run)) == shuffles(read_figures(run)) + 1
+    assert shuffles(build_financial_features(run, run.cohort)) <= 12
+    assert shuffles(build_matrix(run, run.cohort, FEATURES)) <= 22
+    assert shuffles(ordered_balances(parse_reports(run.read(LOAN_FEED.table)), LOAN_FEED)[0]) == 1
 
 
 def test_a_report_is_parsed_once_and_limited_before_the_shuffle(run, plan):
