@@ -131,16 +131,18 @@ def url_tokens(sites: DataFrame, host_words: DataFrame) -> DataFrame:
 def naive_bayes(examples: DataFrame, urls: DataFrame) -> DataFrame:
     """Learn from ``examples`` (``tokens``, ``blocked``), and give each ``site`` of ``urls`` its ``block_probability``.
 
-    The model is multinomial with add-one smoothing, and passes over tokens that no example has. Unless there are
-    examples of both kinds, the probability is the share of blocked ones, or 0 without any.
+    The model is multinomial, and passes over tokens that no example has. Each token gets two sightings in advance,
+    shared out by the size of the classes; equal shares would make every rare word speak for the smaller class. Unless
+    there are examples of both kinds, the probability is the share of blocked ones, or 0 without any.
     """
     sides = {"blocked": "count_if(blocked)", "allowed": "count_if(NOT blocked)"}
     n_blocked, n_allowed = aggregate(examples, [], **sides).first()
     if not n_blocked or not n_allowed:
         return urls.selectExpr("site", f"{float(n_blocked > 0)}D AS block_probability")
     counts = stage(aggregate(examples.selectExpr("blocked", "explode(tokens) AS token"), ["token"], **sides))
-    totals = [total or 1 for total in counts.selectExpr(*(f"sum({side} + 1)" for side in sides)).first()]
-    weights = counts.selectExpr("token", f"ln((blocked + 1) / {totals[0]}) - ln((allowed + 1) / {totals[1]}) AS weight")
+    totals = [total or 1 for total in counts.selectExpr(*(f"sum({side})" for side in sides)).first()]
+    logs = [f"ln({side} / {total}D + 2 / {sum(totals)}D)" for side, total in zip(sides, totals)]
+    weights = counts.selectExpr("token", f"{' - '.join(logs)} AS weight")
     weighted = salted_join(urls.selectExpr("site", "explode_outer(tokens) AS token"), weights, ["token"], "left")
     # Decimals add up to the same value in any order.
     log_odds = f"{literal(math.log(n_blocked / n_allowed))} + coalesce(sum(CAST(weight AS decimal(18, 9))), 0)"
