@@ -1,3 +1,3 @@
 -- Every open account in both feeds.
 -- uses: pooled_accounts
-SELECT * FROM pooled_accounts WHERE feed != 'latest'
+SELECT * FROM pooled_accounts WHERE feed IN ('loan', 'borrower')
