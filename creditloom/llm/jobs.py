@@ -16,6 +16,7 @@ from creditloom.llm import bpe, decontamination, grading, passages, quality, sec
 from creditloom.operators.parallel import use_all_cores
 
 N_SHARDS = 24
+ARROW_BATCH_BYTES = 4 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # The quarter of the documents whose labels no model sees, so that it can be assessed on them.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
@@ -27,6 +28,8 @@ URL_RULES = (
     urls.UrlRule("block", "com", "/de/"),
 )
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus's tables."""
@@ -34,7 +37,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents, spread over all cores if they come in too few files."""
+    """The documents, spread over all cores if they come in too few files.
+
+    Unless the session has a limit of its own, Arrow batches are kept small from here on. With Spark's default, every
+    Python worker would hold several times 64 MB of texts or tokens.
+    """
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, None) or str(ARROW_BATCH_BYTES))
     return use_all_cores(read_table(spark, folder, "documents"))
 
 
