@@ -67,21 +67,21 @@ def _features(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarr
     if only is not None:
         present &= pc.is_in(pa.array(features.ravel()), pa.array(only)).to_numpy(False).reshape(features.shape)
     telling = present.any(axis=1)[words.ids]
-    seen, _ = np.unique(words.owners()[telling].astype(np.int64) << 32 | words.ids[telling], return_counts=True)
-    pairs, kinds = np.nonzero(present[seen & 0xFFFFFFFF])
-    return seen[pairs] >> 32, features[seen[pairs] & 0xFFFFFFFF, kinds]
+    seen = np.sort(words.owners()[telling].astype(np.int64) << 32 | words.ids[telling])
+    rows, ids = np.divmod(seen[np.diff(seen, prepend=-1) != 0], 1 << 32)
+    pairs, kinds = np.nonzero(present[ids])
+    return rows[pairs], features[ids[pairs], kinds]
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature, how many texts of a chunk have it and how many of those are toxic."""
+    """How often a chunk's texts, and its toxic ones, have each feature. A stem counts for every distinct word."""
     for batch in batches:
         labels = batch["label"].to_numpy()
         for chunk in chunks(batch["text"], 4 << 20):
             rows, features = _features(chunk)
-            distinct = pa.array(features).dictionary_encode()
-            seen, _ = np.unique(rows << 32 | distinct.indices.to_numpy(), return_counts=True)
-            n_toxic = np.bincount(seen & 0xFFFFFFFF, labels[seen >> 32]).astype(np.int64)
-            yield pa.record_batch({"cue": distinct.dictionary, "n": np.bincount(seen & 0xFFFFFFFF), "n_toxic": n_toxic})
+            cues, numbers, counts = np.unique(features, return_inverse=True, return_counts=True)
+            n_toxic = np.bincount(numbers, labels[rows]).astype(np.int64)
+            yield pa.record_batch({"cue": cues, "n": counts, "n_toxic": n_toxic})
             labels = labels[len(chunk) :]
 
 
