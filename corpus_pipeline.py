@@ -7,11 +7,13 @@ every stage, and texts of any length are read whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.llm import bpe, decontamination, jobs, secrets, simhash, toxicity
 from creditloom.operators.lineage import stage
+from creditloom.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return secrets.redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder that holds the corpus's tables as <table>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)

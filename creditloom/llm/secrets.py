@@ -122,7 +122,18 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return docs.select("doc_id", per_text(partial(_spans, _compile(rules)), returns).alias("secrets"))
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """All rows and columns of ``docs``, with each run of what ``find_secrets`` finds replaced. Null texts stay null."""
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = PLACEHOLDER, length_column: str | None = None
+) -> DataFrame:
+    """All rows and columns of ``docs``, with each run of what ``find_secrets`` finds replaced by the ``placeholder``.
+
+    In the rows that change, the ``length_column`` gets the new number of characters. All others stay as they are.
+    """
     redacted = per_text(partial(_redacted, _compile(rules), placeholder.encode()), "binary").cast("string")
-    return docs.withColumn("text", F.when(F.isnotnull("text"), redacted))
+    # Inside a struct, the caller's columns can't clash with the names used here.
+    both = docs.select(F.struct("*").alias("row"), redacted.alias("redacted"))
+    changed = both["row"].withField("text", both["redacted"])
+    if length_column is not None:
+        changed = changed.withField(length_column, F.length("redacted").cast(docs.schema[length_column].dataType))
+    row = F.when(F.expr("redacted != row.text"), changed).otherwise(both["row"])
+    return both.select(row.alias("row")).select("row.*")

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from creditloom.llm import bpe, jobs
+from creditloom.llm.__main__ import main
 from creditloom.operators.lineage import stage
 from tests.llm.corpora import INSULTS, LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support.compare import keyed
@@ -54,3 +55,8 @@ def test_an_empty_table_passes_with_its_columns(spark, corpus, name, apply):
 def test_redaction_keeps_the_lengths_true(spark, corpus):
     redacted = corpus_pipeline.redact_secrets(spark, documents(spark, [(1, None), (2, "é token=made-up-9")]), corpus)
     assert redacted.select("text", "n_chars").collect() == [(None, None), ("é [REDACTED]", 12)]
+
+
+def test_the_command_line_writes_a_report(spark, corpus, tmp_path):
+    main(["secret_findings", "--input", corpus, "--output", str(tmp_path / "report")])
+    assert [row["doc_id"] for row in pq.read_table(tmp_path / "report").to_pylist() if row["n_assign"]] == [24]
