@@ -38,8 +38,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``. Null and empty texts have no tokens."""
-    return bpe.encode(docs, jobs.load_vocabulary()).selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens")
+    """Each row's ``doc_id``, token ``ids``, ``n_tokens``, and the ``text`` that the ids decode to. Null is empty."""
+    vocabulary = jobs.load_vocabulary()
+    return bpe.decode(bpe.encode(docs, vocabulary).selectExpr("*", "bigint(size(ids)) AS n_tokens"), vocabulary)
 
 
 STAGES = [

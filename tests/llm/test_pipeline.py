@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from creditloom.llm import bpe, jobs
 from creditloom.llm.__main__ import main
 from creditloom.operators.lineage import stage
 from tests.llm.corpora import INSULTS, LONG_TEXT, ODD_ROWS, documents, prose
@@ -37,7 +36,7 @@ def corpus(spark, tmp_path_factory):
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
-    tokens = keyed(bpe.decode(corpus_pipeline.run(spark, corpus), jobs.load_vocabulary()), "doc_id")
+    tokens = keyed(corpus_pipeline.run(spark, corpus), "doc_id")
     expected = {doc_id: text for doc_id, text in LABELLED if doc_id % 4}
     expected |= {doc_id: text or "" for doc_id, text in ODD_ROWS + PLANTED if doc_id in (-(2**63), 1, 4, 5, 8, 10, 21)}
     expected |= {6: prose(6, 80), None: prose(7, 80), 24: f"{prose(24, 40)} [REDACTED]"}
