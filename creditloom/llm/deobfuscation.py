@@ -4,8 +4,8 @@ What was written is taken as a garbled form of what was meant. Each written char
 a letter that it resembles, or nothing if it only spaces out or repeats letters. Viterbi's algorithm finds the path
 through that lattice with the best sum of channel costs and costs under a character model of the corpus.
 
-A stretch of text is decoded if it has a look-alike beside a letter, a letter three times over, or three single
-characters in a row. Everywhere else the lattice is the written text alone.
+A stretch of text is decoded if it has a look-alike beside a letter, three single characters in a row, a letter three
+times over, or a double letter that surprises the model. Everywhere else the lattice is the written text alone.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from creditloom.llm.texts import binary_array, bounds_of, byte_classes, byte_view, count_cells
+from creditloom.llm.texts import binary_array, bounds_of, byte_classes, count_cells
 
 # Characters of leetspeak, and the letters that each may stand for.
 LOOK_ALIKES = {
@@ -42,8 +42,12 @@ LOOK_ALIKES = {
 }
 SPACERS = " ._-"
 
-# The channel, in nats: reading a look-alike as a letter or as itself, and dropping a spacer or a repeat.
-_REPLACED, _LITERAL, _UNSPACED, _UNREPEATED, _UNDOUBLED = 1.0, 2.0, 0.3, 0.3, 2.0
+# The channel's costs, in nats. Within a suspect stretch, a look-alike or a spacer is seldom meant as it stands.
+_REPLACED, _UNSPACED, _LITERAL = 1.0, 0.1, 3.5
+# Dropping a letter from a run of three or more, and from a pair, which ordinary words have too.
+_UNREPEATED, _UNDOUBLED = 0.3, 4.0
+# A symbol that costs more than this under the character model is a surprise.
+_SURPRISE = 6.0
 
 _ORDER, _BITS = 4, 5
 _N_SYMBOLS = 1 << _BITS
@@ -64,15 +68,15 @@ _ROLES = byte_classes(
 )
 
 
-def _lower(texts: pa.Array) -> pa.Array:
-    """The ``texts`` in lower case, each followed by a line break so that no word runs on into the next."""
+def _lower(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The ``texts`` end to end in lower case, each with a line break so that no word runs on; and their bounds."""
     lowered = [text.decode(errors="replace").lower().encode() + b"\n" for text in texts.to_pylist()]
-    return pa.array(lowered, pa.binary())
+    return b"".join(lowered), bounds_of([len(text) for text in lowered])
 
 
-def _ngram_cells(texts: pa.Array) -> np.ndarray:
-    """Every symbol together with those before it in its word, as one number."""
-    symbols = np.frombuffer(byte_view(_lower(texts))[0].tobytes().translate(_SYMBOLS), np.uint8)
+def _ngram_cells(content: bytes) -> np.ndarray:
+    """Every symbol of lower-case text together with those before it in its word, as one number."""
+    symbols = np.frombuffer(content.translate(_SYMBOLS), np.uint8)
     padded = np.pad(symbols, (_ORDER - 1, 0))
     cells, in_word = symbols.astype(np.int32), np.ones(len(symbols), bool)
     for back in range(1, _ORDER):
@@ -91,8 +95,8 @@ class CharacterModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> CharacterModel:
         """Count the character n-grams of all ``docs``, and smooth them towards shorter ones (Witten and Bell, 1991)."""
-        counts = count_cells(docs, _ngram_cells, _N_SYMBOLS**_ORDER).reshape((_N_SYMBOLS,) * _ORDER)
-        probabilities = np.full(_N_SYMBOLS, 1 / _N_SYMBOLS)
+        counts = count_cells(docs, lambda texts: _ngram_cells(_lower(texts)[0]), _N_SYMBOLS**_ORDER)
+        counts, probabilities = counts.reshape((_N_SYMBOLS,) * _ORDER), np.full(_N_SYMBOLS, 1 / _N_SYMBOLS)
         for forgotten in reversed(range(_ORDER)):
             seen = counts.sum(axis=tuple(range(forgotten)))
             novelty = 1 + (seen > 0).sum(axis=-1, keepdims=True)
@@ -124,8 +128,8 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The bytes of ``texts`` in lower case, with every suspect stretch decoded and a line break at the end."""
-        data, bounds = byte_view(_lower(texts))
-        content, (starts, ends) = data.tobytes(), _suspect_stretches(data)
+        content, bounds = _lower(texts)
+        starts, ends = _suspect_stretches(content, self.costs.take(_ngram_cells(content)) > _SURPRISE)
 
         @cache
         def decode(stretch: bytes) -> bytes:
@@ -143,7 +147,8 @@ def _lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, and for the gap that ends the stretch, its readings with their channel costs."""
     for place, character in enumerate(written):
         letters = LOOK_ALIKES.get(character, "")
-        readings = [(character, _LITERAL if letters else 0.0), *((letter, _REPLACED) for letter in letters)]
+        readings = [(character, _LITERAL if letters or character in SPACERS else 0.0)]
+        readings += [(letter, _REPLACED) for letter in letters]
         if character in SPACERS:
             readings.append(("", _UNSPACED))
         elif place and character == written[place - 1]:
@@ -153,17 +158,18 @@ def _lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     yield [(" ", 0.0)]
 
 
-def _suspect_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _suspect_stretches(content: bytes, surprising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bounds of the stretches that have several readings, in UTF-8 bytes that end in a line break."""
-    roles = np.frombuffer(data.tobytes().translate(_ROLES), np.uint8)
+    data, roles = np.frombuffer(content, np.uint8), np.frombuffer(content.translate(_ROLES), np.uint8)
     places = np.flatnonzero(roles != _CONTINUATION)
     # Letters have at most two bytes, so these tell them apart.
     codes = (data.astype(np.uint16) << 8 | np.roll(data, -1) * (data >= 0xC0)).take(places)
-    roles = roles.take(places)
+    roles, surprising = roles.take(places), surprising.take(places)
     letter, glyph = roles == _LETTER, (roles >= _LETTER) & (roles <= _MARK)
 
     disguised = glyph & ~letter & np.roll(letter, -1) | (roles == _LOOK_ALIKE) & np.roll(letter, 1)
-    repeated = letter & (codes == np.roll(codes, -1)) & (codes == np.roll(codes, -2))
+    doubled = letter & (codes == np.roll(codes, 1))
+    repeated = doubled & (np.roll(doubled, 1) | surprising | np.roll(surprising, -1))
     single = glyph & ~np.roll(glyph, 1) & ~np.roll(glyph, -1)
     spacing = (roles == _SPACER) & np.roll(single, 1) & np.roll(single, -1)
     spacing &= np.roll(spacing, 2) | np.roll(spacing, -2)

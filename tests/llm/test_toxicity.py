@@ -23,6 +23,7 @@ DISGUISED = {
     "the i d i o t opens": "the idiot opens",
     "l.o.s.e.r": "loser",
     "stuuuuupiiiid": "stupid",
+    "little idioot": "little idiot",
     "m 0 r 0 n": "moron",
     "st*pid l000ser": "stupid loser",
 }
@@ -54,7 +55,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     costs = {}
     for path in product(*deobfuscation._lattice(written)):
         meant = "".join(reading for reading, _ in path)[:-1]
-        cells = deobfuscation._ngram_cells(pa.array([meant.encode()]))
+        cells = deobfuscation._ngram_cells(f"{meant} ".encode())
         cost = sum(channel for _, channel in path) + model.characters.costs[cells].sum(dtype=float)
         costs[meant] = min(cost, costs.get(meant, cost))
     assert costs[model.characters.decode(written)] == pytest.approx(min(costs.values()))
