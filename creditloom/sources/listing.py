@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,26 +20,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.operators.lineage import materialise
+from creditloom.sources.filesystem import FileSystem
 
 _ENTRY = "place int, address string, inside string, is_folder boolean, size bigint, modified_micros bigint"
 _BYTES_PER_BATCH, _FILES_PER_BATCH = 16 << 20, 256
 
 
-def full_address(path: str | os.PathLike) -> str:
-    """``path`` as every executor must spell it."""
+def full_address(spark: SparkSession, path: str | os.PathLike) -> str:
+    """``path`` as every executor must spell it. Without a scheme it lies on the cluster's default file system."""
     path = os.fspath(path)
-    return path.rstrip("/") if ":/" in path else os.path.abspath(path)
+    return FileSystem(spark, path).qualified(path).removeprefix("file:")
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    if ":/" not in address:
+    if address.startswith("/"):
         return fs.LocalFileSystem(), address
-    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(quote(address, safe=":/@").replace("s3a://", "s3://", 1))
 
 
-def exists(path: str | os.PathLike) -> bool:
+def exists(spark: SparkSession, path: str | os.PathLike) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, inner = _locate(full_address(path))
+    system, inner = _locate(full_address(spark, path))
     return system.get_file_info(inner).type != fs.FileType.NotFound
 
 
@@ -66,7 +68,7 @@ def list_files(spark: SparkSession, paths: Sequence[str | os.PathLike], recursiv
     slash on. Subfolders are entered only if ``recursive``, each by a task.
     """
     schema = StructType.fromDDL(_ENTRY)
-    addresses = F.posexplode(F.lit([full_address(path) for path in paths]).cast("array<string>"))
+    addresses = F.posexplode(F.lit([full_address(spark, path) for path in paths]).cast("array<string>"))
     entries = spark.range(1, numPartitions=1).select(addresses).selectExpr("*", "''", "TRUE", "0L", "0L")
     entries = entries.toDF(*schema.names)
     for deep in (False, True) if recursive else (False,):

@@ -97,7 +97,7 @@ class Folders(LooseFiles):
     path: str
 
     def listed(self, spark: SparkSession) -> DataFrame:
-        if not listing.exists(self.path):
+        if not listing.exists(spark, self.path):
             raise FileNotFoundError(f"there is no folder {self.path}")
         return listing.list_files(spark, [self.path], recursive=True).selectExpr("*", "substring(inside, 2) AS path")
 

@@ -21,8 +21,10 @@ _NAMED_BY = f"explode(array({FOLDER}, path)) AS location"
 
 def places_table(spark: SparkSession, places: Places, on_disk: bool) -> DataFrame:
     """The ``places`` in their order. Only one ``on_disk`` can be known to exist without holding a file."""
-    spell = listing.full_address if on_disk else lambda path: path.rstrip("/")
-    rows = [(n, spell(path), owner, on_disk and listing.exists(path)) for n, (path, owner) in enumerate(places)]
+    rows = []
+    for place, (path, owner) in enumerate(places):
+        location = listing.full_address(spark, path) if on_disk else path.rstrip("/")
+        rows.append((place, location, owner, on_disk and listing.exists(spark, path)))
     return literal_table(spark, rows, "place int, location string, owner string, is_there boolean")
 
 
