@@ -37,6 +37,7 @@ TEXT_BYTES_PER_BLOCK = 1 << 20
 MAX_COMMON_HEADS = 1 << 20
 
 _MAX_BUCKETS = 100_000
+_BLOCKS_PER_RANGE = 1_000_000
 _SAMPLED_ONE_IN = 256
 _SIGHTINGS_OF_COMMON_HEAD = 4
 
@@ -227,7 +228,8 @@ class PassageIndex:
         spark, state = self._spark, self._state
         pieces = docs.withColumn("checksum", F.crc32("text")).mapInArrow(partial(_pieces, state, self._common), _PIECE)
         # An empty piece for every block carries along the parts of merged levels that the batch doesn't touch.
-        empty = spark.range(state.n_blocks, numPartitions=1).selectExpr("id", "X''", "X''", "X''")
+        numbers = spark.range(state.n_blocks, numPartitions=math.ceil(state.n_blocks / _BLOCKS_PER_RANGE))
+        empty = numbers.selectExpr("id", "X''", "X''", "X''")
         dealt = pieces.union(empty).repartition(state.n_buckets, "block")
         blocks = aggregate(dealt, ["block"], pieces="collect_list(struct(keys, places, matches))")
         with configured(spark, _WHILE_ADDING), ExitStack() as tables:
