@@ -51,7 +51,7 @@ def _cut(length: int, texts: pa.Array, match_lists: pa.Array) -> pa.Array:
 def cut_matches(docs: DataFrame, matches: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Take the ``matches`` of ``PassageIndex.add`` out of ``docs``, as ``remove_repeated_passages`` does."""
     keys = ["doc_id", "checksum"]
-    by_text = stage(aggregate(matches.repartition(*keys), keys, matches="collect_list(struct(start, end, recurs))"))
+    by_text = stage(aggregate(matches, keys, matches="collect_set(struct(start, end, recurs))"))
     texts = docs.select("doc_id", text_bytes().alias("text")).withColumn("checksum", F.crc32("text"))
     returns = "kept binary, removed array<struct<start: bigint, end: bigint>>"
     cut = arrow_column(partial(_cut, min_length), returns, "text", "matches")
