@@ -9,13 +9,16 @@ The median is exact, yet the points are never sorted: a histogram over all nodes
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from creditloom.functions.literals import one_of
 from creditloom.operators.grouping import aggregate
 from creditloom.operators.joins import salted_join
 from creditloom.operators.lineage import stage
@@ -28,6 +31,8 @@ MAX_SHARDS = 200_000
 BYTES_PER_ROW = 8
 
 _AXIS_BITS, _TIE_BITS, _BINS = 16, 46, 4096
+# The part of a shard by which a cut may miss, and how many heavy points it passes over to keep to that.
+_TOLERANCE, _MAX_PASSED_OVER = 0.025, 2
 
 
 @dataclass(frozen=True)
@@ -64,8 +69,8 @@ def _keyed(points: DataFrame, splits: Sequence[_Split], how: str) -> DataFrame:
     return points.join(F.broadcast(nodes), "node", how).selectExpr("*", key)
 
 
-def _find_medians(points: DataFrame, splits: Sequence[_Split]) -> list[_Split]:
-    """Narrow each split until ``low`` is the first key that belongs to the right child."""
+def _find_medians(points: DataFrame, splits: Sequence[_Split]) -> list[tuple[_Split, int]]:
+    """Each split narrowed to its median point, and that point's weight. A range with too few bytes has none."""
     searching, found = {split.node: split for split in splits}, []
     while searching:
         in_range = _keyed(points, list(searching.values()), "inner").where("key BETWEEN low AND high")
@@ -73,18 +78,37 @@ def _find_medians(points: DataFrame, splits: Sequence[_Split]) -> list[_Split]:
         bins = aggregate(binned, ["node", "wants", "bin"], weight="sum(weight)", low="min(key)", high="max(key)")
         still = "wants - sum(weight) OVER (PARTITION BY node ORDER BY bin) + weight AS wants"
         hit = bins.selectExpr("node", "weight", "low", "high", still).where("wants >= 0 AND wants < weight")
-        narrowed = {}
-        for node, weight, low, high, wants in hit.collect():
-            if low < high:
-                narrowed[node] = replace(searching[node], low=low, high=high, wants=wants)
-            else:
-                # The median point itself goes to the side that it leaves closer to its share.
-                found.append(replace(searching[node], low=low + (2 * wants >= weight)))
-        searching = narrowed
+        narrowed = [
+            (replace(searching[node], low=low, high=high, wants=wants), weight)
+            for node, weight, low, high, wants in hit.collect()
+        ]
+        found += [(split, weight) for split, weight in narrowed if split.low == split.high]
+        searching = {split.node: split for split, _ in narrowed if split.low < split.high}
     return found
 
 
-def _grow_tree(points: DataFrame, n_axes: int, n_shards: int) -> DataFrame:
+def _cut_nodes(points: DataFrame, splits: Sequence[_Split], slack: float) -> DataFrame:
+    """Move the points beyond each node's median to its sibling. The median itself joins the side that it fits better.
+
+    If it is so heavy that either side would miss its share by over ``slack`` bytes, it goes right, and the left side
+    is filled up from the points after it, provided that this comes closer.
+    """
+    ends, passed, best = {split.node: split.high for split in splits}, defaultdict(tuple), {}
+    for _ in range(1 + _MAX_PASSED_OVER):
+        medians, splits = _find_medians(points, splits), []
+        for median, weight in medians:
+            node, miss = median.node, min(median.wants, weight - median.wants)
+            if node not in best or miss < best[node][0]:
+                best[node] = miss, replace(median, low=median.low + (2 * median.wants >= weight)), passed[node]
+            if miss > slack and median.low < ends[node]:
+                passed[node] += (median.low,)
+                splits.append(replace(median, low=median.low + 1, high=ends[node]))
+    _, cuts, passed_keys = zip(*best.values())
+    child = f"IF(key >= low OR {one_of('key', chain(*passed_keys))}, sibling, node) AS node"
+    return _keyed(points, cuts, "left").selectExpr("point", "weight", "place", child)
+
+
+def _grow_tree(points: DataFrame, n_axes: int, n_shards: int, slack: float) -> DataFrame:
     """Move ``points``, which start in node 0, down the tree until each ``node`` is one shard."""
     shards_in, full_widths = {0: n_shards}, None
     lows, highs = (f"array({', '.join(f'{end}(place[{n}])' for n in range(n_axes))})" for end in ("min", "max"))
@@ -100,8 +124,7 @@ def _grow_tree(points: DataFrame, n_axes: int, n_shards: int) -> DataFrame:
             splits.append(_Split(node, node + count // 2, axis, *keys, weight * (count // 2) // count))
             children |= {node: count // 2, node + count // 2: count - count // 2}
         if splits:
-            cut = _keyed(points, _find_medians(points, splits), "left")
-            points = stage(cut.selectExpr("point", "weight", "place", "IF(key >= low, sibling, node) AS node"))
+            points = stage(_cut_nodes(points, splits, slack))
         shards_in = children
     return points
 
@@ -152,7 +175,8 @@ def assign_shards(
 
     place = f"array({', '.join(f'min(place[{n}])' for n in range(len(dimensions)))})"
     points = stage(aggregate(rows, ["point"], weight="sum(size)", place=place, node="0L"))
-    leaves = _grow_tree(points, len(dimensions), n_shards).selectExpr("point", "int(node) AS shard")
+    tree = _grow_tree(points, len(dimensions), n_shards, slack=_TOLERANCE * total / n_shards)
+    leaves = tree.selectExpr("point", "int(node) AS shard")
     placed = stage(salted_join(rows.drop("place"), leaves, ["point"]).drop("point")).selectExpr("*", "1 AS slots")
     numbered = running_totals(placed, ["shard"], ["doc_id", "text_crc32", "row"], ["slots"])
     return numbered.selectExpr("doc_id", "size", "text_crc32", "shard", "slots_before AS slot")

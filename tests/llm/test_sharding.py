@@ -43,6 +43,12 @@ def test_medians_are_weighted_by_bytes(session):
     assert [[row["doc_id"] for row in shards[shard]] for shard in range(3)] == [[0, 1, 2, 3], [4], [5, 6]]
 
 
+def test_a_heavy_group_at_the_median_stays_whole_without_upsetting_the_balance(session):
+    rows = [(n, "copy" if 35 <= n < 65 else f"{n:04}") for n in range(100)]
+    shards = checked_shards(assign_shards(documents(session, rows), ["doc_id"], n_shards=2), rows)
+    assert [row["doc_id"] for row in shards[0]] == [*range(35), *range(65, 80)]
+
+
 def test_a_hot_value_and_hot_copies_are_split(session):
     rows = [(n, f"{n:04}") for n in range(400)] + [(n, "copy") for n in range(400, 800)] + [(800, "same")] * 400
     shards = checked_shards(assign_shards(documents(session, rows), ["source"], n_shards=6), rows)
