@@ -14,19 +14,29 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.literals import literal
 from creditloom.llm.suffixes import HEAD, MATCH, PLACE, Suffixes, choose_suffixes, fold_repeats, head_hashes, merge_scan
-from creditloom.llm.texts import CHUNK_BYTES, binary_array, byte_view, list_array, mix, struct_array, text_bytes
+from creditloom.llm.texts import (
+    CHUNK_BYTES,
+    binary_array,
+    bounds_of,
+    byte_view,
+    list_array,
+    mix,
+    struct_array,
+    text_bytes,
+)
 from creditloom.operators.grouping import aggregate
 from creditloom.operators.lineage import stage
 from creditloom.session import configured
@@ -41,9 +51,10 @@ _BLOCKS_PER_RANGE = 1_000_000
 _SAMPLED_ONE_IN = 256
 _SIGHTINGS_OF_COMMON_HEAD = 4
 
-_PIECE = "block bigint, keys binary, places binary, matches binary"
+_PACKED = ("content", "reaches", "places")
+_PIECE = "block bigint, content binary, reaches binary, places binary, matches binary"
 _MATCH = "doc_id: bigint, checksum: bigint, start: int, recurs: boolean, end: int, source_id: bigint"
-_LEVEL = f"block bigint, keys binary, places binary, matches array<struct<{_MATCH}>>"
+_LEVEL = f"block bigint, content binary, reaches binary, places binary, matches array<struct<{_MATCH}>>"
 
 _WHILE_ADDING = {
     # A row holds a whole block, so rows are read, passed on and written a few at a time.
@@ -55,7 +66,7 @@ _WHILE_ADDING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 _LEVEL_FORMAT = {
-    "compression": "zstd",
+    "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
@@ -98,10 +109,24 @@ def _common_heads(docs: DataFrame) -> DataFrame:
     return common.orderBy(F.desc("count"), "head").limit(MAX_COMMON_HEADS).select("head")
 
 
-def _by_block(records: np.ndarray, blocks: np.ndarray, listed: np.ndarray) -> pa.Array:
-    """The bytes of ``records``, which are sorted by their ``blocks``, as one value for each ``listed`` block."""
-    width = records.itemsize * math.prod(records.shape[1:])
-    return binary_array(records, width * np.r_[np.searchsorted(blocks, listed), len(blocks)])
+def _cut(data: np.ndarray, sizes: np.ndarray | int, blocks: np.ndarray, listed: np.ndarray) -> pa.Array:
+    """The bytes of records with these ``sizes``, which are sorted by their ``blocks``, cut at each ``listed`` block."""
+    bounds = bounds_of(np.broadcast_to(sizes, len(blocks)))
+    return binary_array(data, bounds[np.r_[np.searchsorted(blocks, listed), len(blocks)]])
+
+
+def compress_block(suffixes: Suffixes) -> list[bytes]:
+    """The stored form of one block of a level. Records go column by column, which puts like bytes together."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, min_match=6, hash_log=17)
+    compressor = zstandard.ZstdCompressor(compression_params=parameters)
+    return [compressor.compress(part.T.tobytes()) for part in suffixes.pack()]
+
+
+def decompress_block(stored: Iterable[bytes], length: int) -> Suffixes:
+    """The inverse of ``compress_block``."""
+    content, reaches, places = (np.frombuffer(zstandard.decompress(part), np.uint8) for part in stored)
+    by_row = (part.reshape(width, -1).T.ravel() for part, width in ((reaches, 2), (places, PLACE.itemsize)))
+    return Suffixes.unpack(content, *by_row, length)
 
 
 def _pieces(state: _State, common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,39 +145,28 @@ def _pieces(state: _State, common: np.ndarray, batches: Iterator[pa.RecordBatch]
             suffixes, blocks = Suffixes(keys, places).take(order), blocks[order]
             distinct, repeated, matches = fold_repeats(suffixes)
             kept, listed = suffixes.take(distinct), blocks[np.diff(blocks, prepend=-1) != 0]
-            yield pa.record_batch(
-                {
-                    "block": listed,
-                    "keys": _by_block(kept.keys, blocks[distinct], listed),
-                    "places": _by_block(kept.places, blocks[distinct], listed),
-                    "matches": _by_block(matches, blocks[repeated], listed),
-                }
-            )
+            nearest, furthest = kept.reach()
+            sizes = (state.min_length + furthest - nearest, 2, PLACE.itemsize)
+            packed = [_cut(part, size, blocks[distinct], listed) for part, size in zip(kept.pack(), sizes)]
+            found = _cut(matches, MATCH.itemsize, blocks[repeated], listed)
+            yield pa.record_batch([listed, *packed, found], ["block", *_PACKED, "matches"])
 
 
 def _scan_blocks(state: _State, n_merged: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows of a block, its new pieces and its part of each level: its part of the next level, and its matches."""
-
-    def unpack(parts: pa.StructArray) -> Suffixes:
-        return Suffixes.unpack(byte_view(parts.field("keys"))[0], byte_view(parts.field("places"))[0], state.min_length)
-
     for batch in batches:
-        for row in range(batch.num_rows):
-            block, pieces, *levels = batch.slice(row, 1).columns
-            level, matches = merge_scan(unpack(pieces.flatten()), [unpack(each) for each in levels], n_merged)
-            matches = np.concatenate([matches, byte_view(pieces.flatten().field("matches"))[0].view(MATCH)])
+        for block, pieces, *stored in zip(*batch.columns):
+            *packed, folded = (byte_view(field)[0] for field in pieces.values.flatten())
+            levels = [decompress_block(part.as_py().values(), state.min_length) for part in stored]
+            level, matches = merge_scan(Suffixes.unpack(*packed, state.min_length), levels, n_merged)
+            matches = np.concatenate([matches, folded.view(MATCH)])
             fields = {name: matches[name].copy() for name in MATCH.names}
             fields["checksum"] = fields["checksum"].astype(np.int64)
             # Stored suffixes are only ever the source of a match, for which the id is enough.
             level.places["checksum"] = 0
-            yield pa.record_batch(
-                {
-                    "block": block,
-                    "keys": binary_array(level.keys, [0, level.keys.nbytes]),
-                    "places": binary_array(level.places, [0, level.places.nbytes]),
-                    "matches": list_array(struct_array(**fields), [0, len(matches)]),
-                }
-            )
+            columns = [pa.array([value]) for value in (block.as_py(), *compress_block(level))]
+            found = list_array(struct_array(**fields), [0, len(matches)])
+            yield pa.record_batch([*columns, found], ["block", *_PACKED, "matches"])
 
 
 class PassageIndex:
@@ -229,13 +243,13 @@ class PassageIndex:
         pieces = docs.withColumn("checksum", F.crc32("text")).mapInArrow(partial(_pieces, state, self._common), _PIECE)
         # An empty piece for every block carries along the parts of merged levels that the batch doesn't touch.
         numbers = spark.range(state.n_blocks, numPartitions=math.ceil(state.n_blocks / _BLOCKS_PER_RANGE))
-        empty = numbers.selectExpr("id", "X''", "X''", "X''")
+        empty = numbers.selectExpr("id", *["X''"] * 4)
         dealt = pieces.union(empty).repartition(state.n_buckets, "block")
-        blocks = aggregate(dealt, ["block"], pieces="collect_list(struct(keys, places, matches))")
+        blocks = aggregate(dealt, ["block"], pieces="collect_list(struct(content, reaches, places, matches))")
         with configured(spark, _WHILE_ADDING), ExitStack() as tables:
             for number, level in enumerate(state.levels):
                 parts = spark.table(self._table(level, tables))
-                parts = parts.selectExpr("block", f"struct(keys, places) AS level_{number}")
+                parts = parts.selectExpr("block", f"struct(content, reaches, places) AS level_{number}")
                 blocks = blocks.join(parts.hint("merge"), "block")
             scanned = blocks.mapInArrow(partial(_scan_blocks, state, n_merged), _LEVEL)
             scanned.write.insertInto(self._table(name, tables))

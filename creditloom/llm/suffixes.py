@@ -25,6 +25,16 @@ MATCH = np.dtype([*PLACE.descr, ("end", "<i4"), ("source_id", "<i8")])
 _POSITION = np.uint64((1 << 24) - 1)
 
 
+def _covered(reaches: np.ndarray, length: int) -> np.ndarray:
+    """Which of the bytes around each suffix lie in its windows."""
+    columns, starts = np.arange(2 * length - HEAD), np.arange(length - HEAD, -1, -1)[:, None]
+    return (columns < starts + length).take(reaches[:, 0], axis=0) & (columns >= starts).take(reaches[:, 1], axis=0)
+
+
+def _keys(around: np.ndarray, reaches: np.ndarray, length: int) -> np.ndarray:
+    return np.c_[around[:, -length:], around[:, :-length], reaches]
+
+
 @dataclass(frozen=True)
 class Suffixes:
     """Chosen suffixes, a row each.
@@ -39,9 +49,11 @@ class Suffixes:
     places: np.ndarray
 
     @classmethod
-    def unpack(cls, keys: np.ndarray, places: np.ndarray, length: int) -> Suffixes:
-        """Suffixes from the bytes of their two arrays."""
-        return cls(keys.reshape(-1, 2 * length - HEAD + 2), places.view(PLACE).copy())
+    def unpack(cls, content: np.ndarray, reaches: np.ndarray, places: np.ndarray, length: int) -> Suffixes:
+        """The inverse of ``pack``, for windows of ``length`` bytes."""
+        reaches, around = reaches.reshape(-1, 2), np.zeros((len(reaches) // 2, 2 * length - HEAD), np.uint8)
+        around[_covered(reaches, length)] = content
+        return cls(_keys(around, reaches, length), places.view(PLACE).copy())
 
     @classmethod
     def chain(cls, runs: Sequence[Suffixes]) -> Suffixes:
@@ -64,6 +76,15 @@ class Suffixes:
         """The row numbers in suffix order. This sort detects sorted runs, so for chained arrays it is a merge."""
         return np.argsort(self.keys.view(f"S{self.keys.shape[1]}").ravel(), kind="stable")
 
+    def around(self) -> np.ndarray:
+        """The bytes before and in each suffix, in the order of the text."""
+        return np.c_[self.keys[:, self.length : -2], self.keys[:, : self.length]]
+
+    def pack(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all windows without padding, and a row of bytes per suffix for its reach and for its place."""
+        reaches, places = self.keys[:, -2:], self.places.view(np.uint8).reshape(-1, PLACE.itemsize)
+        return self.around()[_covered(reaches, self.length)], reaches, places
+
     def reach(self) -> tuple[np.ndarray, np.ndarray]:
         """How far before each suffix its last and its first window start."""
         return self.keys[:, -2].astype(np.int64), self.keys[:, -1].astype(np.int64)
@@ -112,13 +133,9 @@ def choose_suffixes(
     first, last = changes[:-1], changes[1:] - 1
     first, last = first[chosen[first] >= 0], last[chosen[first] >= 0]
     starts = chosen[first]
-    nearest, furthest = starts - last, starts - first
-
+    reaches = np.c_[starts - last, starts - first].astype(np.uint8)
     around = sliding_window_view(np.pad(data, (before, length)), before + length)[starts]
-    leading = np.tri(length + 1, length, -1, np.uint8)
-    suffix = around[:, before:] * leading[length - nearest]
-    prefix = around[:, :before] * (1 - leading[:, :before])[before - furthest]
-    return starts, hashes[starts], np.c_[suffix, prefix, nearest.astype(np.uint8), furthest.astype(np.uint8)]
+    return starts, hashes[starts], _keys(around * _covered(reaches, length), reaches, length)
 
 
 def _smallest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -151,8 +168,7 @@ def _meeting(groups: np.ndarray, is_new: np.ndarray) -> np.ndarray:
 
 def _shared_windows(suffixes: Suffixes, is_new: np.ndarray) -> np.ndarray:
     """The matches of new suffixes that share only some of their windows with earlier documents."""
-    length, before = suffixes.length, suffixes.length - HEAD
-    around = np.c_[suffixes.keys[:, length:-2], suffixes.keys[:, :length]]
+    length, before, around = suffixes.length, suffixes.length - HEAD, suffixes.around()
     # A shared window has at least half of its other bytes on one side of the head.
     half = (before + 1) // 2
     flanks = (around[:, before - half : length], around[:, before : length + half])
