@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from re import _compiler, _parser
 
 import numpy as np
 
+from creditloom.llm.texts import equal_rows
+
 # UTF-8 never holds this byte and no pattern matches it, so it can separate texts.
 SEPARATOR = 0xFF
 MAX_PATTERNS = 63
@@ -123,12 +126,13 @@ def _determinise(automaton: _Nondeterministic, finals: Sequence[int]) -> Automat
     # Bytes that every step treats alike need to be tried only once.
     allowed = np.array([[False] * 256, *(allowed for _, allowed, _ in automaton.steps)])
     _, examples, class_of = np.unique(allowed, axis=1, return_index=True, return_inverse=True)
-    subsets = [automaton.closure([0])]
+    closure = cache(automaton.closure)
+    subsets = [closure((0,))]
     numbers, moves = {subsets[0]: 0}, []
     for subset in subsets:
         steps = [step for step in automaton.steps if step[0] in subset]
         for byte in examples:
-            reached = automaton.closure(target for _, allowed, target in steps if allowed[byte])
+            reached = closure(tuple([target for _, allowed, target in steps if allowed[byte]]))
             if reached not in numbers:
                 numbers[reached] = len(subsets)
                 subsets.append(reached)
@@ -140,17 +144,12 @@ def _determinise(automaton: _Nondeterministic, finals: Sequence[int]) -> Automat
 
 
 def _minimise(automaton: Automaton) -> Automaton:
-    groups, n_groups = automaton.accepts, 0
-    while True:
-        behaviour = np.c_[groups, groups[automaton.moves]]
-        _, members, groups = np.unique(behaviour, axis=0, return_index=True, return_inverse=True)
-        if len(members) == n_groups:
-            break
-        n_groups = len(members)
-    # Numbering the groups by their first member keeps the start at 0.
-    numbers, members = np.argsort(np.argsort(members)), np.sort(members)
-    moves = np.ascontiguousarray(numbers[groups[automaton.moves[members]]], np.int32)
-    return Automaton(moves, automaton.accepts[members])
+    # Groups are numbered by their first member, which keeps the start at 0.
+    groups = equal_rows(automaton.accepts[:, None])
+    while (finer := equal_rows(np.c_[groups, groups[automaton.moves]])).max() > groups.max():
+        groups = finer
+    _, members = np.unique(groups, return_index=True)
+    return Automaton(np.ascontiguousarray(groups[automaton.moves[members]]), automaton.accepts[members])
 
 
 def compile_patterns(patterns: Sequence[str], find_starts: bool = False) -> Automaton:
