@@ -177,8 +177,9 @@ def remove_near_duplicates(
     The row with the smallest id stays, null ids coming last. Of rows that repeat both id and text, any one stays.
     """
     _, members = _grouped(docs, shingle_words, max_distance)
-    firsts = stage(aggregate(members, ["component"], row="min(first)").select("row"))
+    # A flat key has the same type on both sides, so the window and the join share one shuffle of the texts.
+    firsts = stage(aggregate(members, ["component"], row="string(min(first))").select("row"))
     # Inside a struct, the caller's columns can't clash with the names used here.
-    packed = docs.selectExpr(f"{_ROW} AS row", "struct(*) AS columns")
+    packed = docs.selectExpr(f"string({_ROW}) AS row", "struct(*) AS columns")
     once = packed.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("copy = 1")
     return once.join(firsts, "row", "left_semi").select("columns.*")
