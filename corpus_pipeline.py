@@ -38,9 +38,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids``, ``n_tokens``, and the ``text`` that the ids decode to. Null is empty."""
-    vocabulary = jobs.load_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary).selectExpr("*", "bigint(size(ids)) AS n_tokens"), vocabulary)
+    """Each row's ``doc_id``, token ``ids``, the ``text`` that they decode to, and ``n_tokens``. Null is empty."""
+    return bpe.encode_and_decode(docs, jobs.load_vocabulary()).selectExpr("*", "bigint(size(ids)) AS n_tokens")
 
 
 STAGES = [

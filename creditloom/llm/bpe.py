@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.texts import arrow_column, bounds_of, byte_view, list_array, per_text
+from creditloom.llm.texts import arrow_column, bounds_of, byte_view, list_array, per_text, report, struct_array
 from creditloom.operators.grouping import aggregate
 
 LEAF_BYTES = 16 << 10
@@ -151,18 +151,17 @@ def _decode_all(vocabulary: Vocabulary, id_lists: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
-    """Each row's ``doc_id`` and the token ``ids`` of its whole text, as if it had been encoded in one piece.
-
-    Null and empty texts give no ids. Repeated rows and rows with null or repeated ids each get their own result,
-    no rows give no rows, and other columns are ignored. Only texts longer than ``leaf_bytes`` are shuffled.
-    """
+def _by_tree(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int, finish: Callable[[pa.Array], pa.Array], returns: str
+) -> DataFrame:
+    """Each row's ``doc_id`` and the struct that ``finish`` makes of its ids, in the task that completes them."""
     if leaf_bytes < 8:
         raise ValueError("a leaf needs room for two characters, which is 8 bytes")
     texts = docs.selectExpr("doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
-    ids = per_text(partial(_encode_all, vocabulary), _IDS).alias("ids")
     is_leaf = F.octet_length("text") <= leaf_bytes
+    short_texts = report(texts.where(is_leaf), per_text(lambda chunk: finish(_encode_all(vocabulary, chunk)), returns))
 
+    ids = per_text(partial(_encode_all, vocabulary), _IDS).alias("ids")
     halves = per_text(partial(_halve_all, leaf_bytes), "array<binary>").alias("leaves")
     cut = texts.where(~is_leaf).select("doc_id", F.xxhash64("text").alias("text_hash"), halves)
     leaves = cut.selectExpr("doc_id", "text_hash", "posexplode(leaves) AS (leaf, text)")
@@ -173,9 +172,27 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
         ["doc_id", "text_hash", "copies"],
         leaves="sort_array(collect_list(struct(leaf, ids))).ids",
     )
-    joined = trees.withColumn("ids", arrow_column(partial(_concatenate_all, vocabulary), _IDS, "leaves"))
-    long_texts = joined.selectExpr("doc_id", "ids", "explode(sequence(1, copies)) AS copy").drop("copy")
-    return texts.where(is_leaf).select("doc_id", ids).unionByName(long_texts)
+    result = arrow_column(lambda leaves: finish(_concatenate_all(vocabulary, leaves)), returns, "leaves")
+    joined = trees.withColumn("result", result).selectExpr("doc_id", "result", "explode(sequence(1, copies))")
+    return short_texts.unionByName(joined.select("doc_id", "result.*"))
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    """Each row's ``doc_id`` and the token ``ids`` of its whole text, as if it had been encoded in one piece.
+
+    Null and empty texts give no ids. Repeated rows and rows with null or repeated ids each get their own result,
+    no rows give no rows, and other columns are ignored. Only texts longer than ``leaf_bytes`` are shuffled.
+    """
+    return _by_tree(docs, vocabulary, leaf_bytes, lambda ids: struct_array(ids=ids), f"ids {_IDS}")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    """The same as ``decode`` after ``encode``, without passing the ids to a second Python worker."""
+
+    def finish(ids: pa.Array) -> pa.Array:
+        return struct_array(ids=ids, text=_decode_all(vocabulary, ids))
+
+    return _by_tree(docs, vocabulary, leaf_bytes, finish, f"ids {_IDS}, text string")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

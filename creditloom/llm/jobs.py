@@ -78,8 +78,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(read_documents(spark, folder), vocabulary), vocabulary).selectExpr(
+    return bpe.encode_and_decode(read_documents(spark, folder), load_vocabulary(tokenizer_dir)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",

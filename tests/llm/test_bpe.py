@@ -58,7 +58,9 @@ def test_odd_rows_survive_the_round_trip(session, vocabulary, tokenizer):
         {"doc_id": doc_id, "ids": tokenizer.encode(text or "", add_special_tokens=False).ids, "text": text or ""}
         for doc_id, text in ODD_ROWS
     ]
-    assert_same_rows(bpe.decode(bpe.encode(documents(session, ODD_ROWS), vocabulary, 300), vocabulary), expected)
+    docs = documents(session, ODD_ROWS)
+    assert_same_rows(bpe.decode(bpe.encode(docs, vocabulary, 300), vocabulary), expected)
+    assert_same_rows(bpe.encode_and_decode(docs, vocabulary), expected)
     assert bpe.decode(bpe.encode(documents(session, []), vocabulary), vocabulary).isEmpty()
 
 
