@@ -77,7 +77,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often a chunk's texts, and its toxic ones, have each feature. A stem counts for every distinct word."""
     for batch in batches:
         labels = batch["label"].to_numpy()
-        for chunk in chunks(batch["text"], 4 << 20):
+        for chunk in chunks(batch["text"]):
             rows, features = _features(chunk)
             cues, numbers, counts = np.unique(features, return_inverse=True, return_counts=True)
             n_toxic = np.bincount(numbers, labels[rows]).astype(np.int64)
