@@ -47,6 +47,7 @@ TEXT_BYTES_PER_BLOCK = 1 << 20
 MAX_COMMON_HEADS = 1 << 20
 
 _MAX_BUCKETS = 100_000
+_BLOCKS_WORTH_A_TASK = 32
 _BLOCKS_PER_RANGE = 1_000_000
 _SAMPLED_ONE_IN = 256
 _SIGHTINGS_OF_COMMON_HEAD = 4
@@ -66,7 +67,7 @@ _WHILE_ADDING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 _LEVEL_FORMAT = {
-    "compression": "none",
+    "compression": "snappy",
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
@@ -117,16 +118,16 @@ def _cut(data: np.ndarray, sizes: np.ndarray | int, blocks: np.ndarray, listed:
 
 def compress_block(suffixes: Suffixes) -> list[bytes]:
     """The stored form of one block of a level. Records go column by column, which puts like bytes together."""
-    parameters = zstandard.ZstdCompressionParameters.from_level(1, min_match=6, hash_log=17)
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, min_match=6, hash_log=16)
     compressor = zstandard.ZstdCompressor(compression_params=parameters)
-    return [compressor.compress(part.T.tobytes()) for part in suffixes.pack()]
+    return [compressor.compress(part.T.ravel()) for part in suffixes.pack()]
 
 
-def decompress_block(stored: Iterable[bytes], length: int) -> Suffixes:
-    """The inverse of ``compress_block``."""
+def decompress_block(stored: Iterable[bytes], length: int, meeting: Suffixes | None = None) -> Suffixes:
+    """The inverse of ``compress_block``; ``meeting`` is as for ``Suffixes.unpack``."""
     content, reaches, places = (np.frombuffer(zstandard.decompress(part), np.uint8) for part in stored)
     by_row = (part.reshape(width, -1).T.ravel() for part, width in ((reaches, 2), (places, PLACE.itemsize)))
-    return Suffixes.unpack(content, *by_row, length)
+    return Suffixes.unpack(content, *by_row, length, meeting)
 
 
 def _pieces(state: _State, common: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +158,11 @@ def _scan_blocks(state: _State, n_merged: int, batches: Iterator[pa.RecordBatch]
     for batch in batches:
         for block, pieces, *stored in zip(*batch.columns):
             *packed, folded = (byte_view(field)[0] for field in pieces.values.flatten())
-            levels = [decompress_block(part.as_py().values(), state.min_length) for part in stored]
-            level, matches = merge_scan(Suffixes.unpack(*packed, state.min_length), levels, n_merged)
+            new, levels = Suffixes.unpack(*packed, state.min_length), []
+            for number, part in enumerate(stored):
+                only_scanned = number < len(stored) - n_merged
+                levels.append(decompress_block(part.as_py().values(), state.min_length, new if only_scanned else None))
+            level, matches = merge_scan(new, levels, n_merged)
             matches = np.concatenate([matches, folded.view(MATCH)])
             fields = {name: matches[name].copy() for name in MATCH.names}
             fields["checksum"] = fields["checksum"].astype(np.int64)
@@ -190,7 +194,8 @@ class PassageIndex:
         if not HEAD <= min_length <= 255:
             raise ValueError(f"min_length must be {HEAD} to 255")
         spark, n_blocks = typical.sparkSession, max(1, math.ceil(capacity / TEXT_BYTES_PER_BLOCK))
-        n_buckets = min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+        worthwhile = max(spark.sparkContext.defaultParallelism, n_blocks // _BLOCKS_WORTH_A_TASK)
+        n_buckets = min(n_blocks, worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
         _common_heads(typical).write.parquet(f"{folder}/common-heads")
         cls._save(OwnFolders(spark, folder), folder, _State(min_length, n_blocks, n_buckets))
         return cls(spark, folder)

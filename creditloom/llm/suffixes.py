@@ -22,7 +22,8 @@ HEAD = 16
 PLACE = np.dtype([("doc_id", "<i8"), ("checksum", "<u4"), ("start", "<i4"), ("recurs", "?")])
 MATCH = np.dtype([*PLACE.descr, ("end", "<i4"), ("source_id", "<i8")])
 
-_POSITION = np.uint64((1 << 24) - 1)
+_WINDOWS_IN_CACHE = 1 << 14
+_POSITION = np.uint64(2 * _WINDOWS_IN_CACHE - 1)
 
 
 def _covered(reaches: np.ndarray, length: int) -> np.ndarray:
@@ -31,7 +32,10 @@ def _covered(reaches: np.ndarray, length: int) -> np.ndarray:
     return (columns < starts + length).take(reaches[:, 0], axis=0) & (columns >= starts).take(reaches[:, 1], axis=0)
 
 
-def _keys(around: np.ndarray, reaches: np.ndarray, length: int) -> np.ndarray:
+def _keys(data: np.ndarray, starts: np.ndarray, reaches: np.ndarray, length: int) -> np.ndarray:
+    """The keys of the suffixes that begin at ``starts`` in ``data``."""
+    around = sliding_window_view(np.pad(data, (length - HEAD, length)), 2 * length - HEAD)[starts]
+    around *= _covered(reaches, length).view(np.uint8)
     return np.c_[around[:, -length:], around[:, :-length], reaches]
 
 
@@ -49,11 +53,18 @@ class Suffixes:
     places: np.ndarray
 
     @classmethod
-    def unpack(cls, content: np.ndarray, reaches: np.ndarray, places: np.ndarray, length: int) -> Suffixes:
-        """The inverse of ``pack``, for windows of ``length`` bytes."""
-        reaches, around = reaches.reshape(-1, 2), np.zeros((len(reaches) // 2, 2 * length - HEAD), np.uint8)
-        around[_covered(reaches, length)] = content
-        return cls(_keys(around, reaches, length), places.view(PLACE).copy())
+    def unpack(
+        cls, content: np.ndarray, reaches: np.ndarray, places: np.ndarray, length: int, meeting: Suffixes | None = None
+    ) -> Suffixes:
+        """The inverse of ``pack``. Suffixes whose head plainly doesn't occur in ``meeting`` are left out."""
+        reaches = reaches.reshape(-1, 2)
+        nearest, furthest = reaches.T.astype(np.int64)
+        starts, rows = np.cumsum(length + furthest - nearest) - length + nearest, np.arange(len(reaches))
+        if meeting is not None:
+            occurs, shift = np.zeros(32 << len(meeting).bit_length(), bool), 59 - len(meeting).bit_length()
+            occurs[head_hashes(meeting.keys.ravel(), np.arange(len(meeting)) * meeting.keys.shape[1]) >> shift] = True
+            rows = rows[occurs[head_hashes(content, starts) >> shift]]
+        return cls(_keys(content, starts[rows], reaches.take(rows, axis=0), length), places.view(PLACE).take(rows))
 
     @classmethod
     def chain(cls, runs: Sequence[Suffixes]) -> Suffixes:
@@ -98,19 +109,21 @@ class Suffixes:
         return found
 
 
-def head_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``HEAD`` bytes from each position of ``data`` that has so many left. Its high bits are the best."""
+def head_hashes(data: np.ndarray, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A hash of the ``HEAD`` bytes at ``starts``, by default at every position. Its high bits are the best."""
     eights = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))
-    front = eights[:-8] * np.uint64(0x9E3779B97F4A7C15)
-    return ((front ^ front >> 29) + eights[8:]) * np.uint64(0xBF58476D1CE4E5B9)
+    front = eights[:-8][starts] * np.uint64(0x9E3779B97F4A7C15)
+    return ((front ^ front >> 29) + eights[8:][starts]) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
+def _minimisers(data: np.ndarray, length: int, is_common: np.ndarray) -> np.ndarray:
+    """For each window of ``data``, the position of its leftmost head of the lowest rank."""
+    hashes, covered = head_hashes(data), HEAD
+    demoted = is_common.take((hashes >> 32).view(np.int64) & len(is_common) - 1).astype(np.uint64) << 63
+    ranks = demoted | hashes >> 1 & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
+    while step := min(covered - HEAD + 1, length - covered):
+        ranks, covered = np.minimum(ranks[:-step], ranks[step:]), covered + step
+    return (ranks & _POSITION).view(np.int64)
 
 
 def choose_suffixes(
@@ -118,14 +131,11 @@ def choose_suffixes(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The position, head hash and key of the suffixes that represent all windows within the ``bounds`` of a text.
 
-    ``data`` has less than 16 MiB. Heads marked in the hash table ``is_common`` are chosen only by windows that have no
-    other, so the many different windows at the edge of a widespread passage don't all meet under one head.
+    Heads marked in the hash table ``is_common`` are chosen only by windows that have no other, so the many different
+    windows at the edge of a widespread passage don't all meet under one head.
     """
-    hashes, before = head_hashes(data), length - HEAD
-    demoted = is_common.take((hashes >> 32).view(np.int64) & len(is_common) - 1).astype(np.uint64) << 63
-    ranks = demoted | hashes >> 1 & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
-    chosen = (_sliding_minima(ranks, before + 1) & _POSITION).view(np.int64)
-
+    origins, size = range(0, len(data) - length + 1, _WINDOWS_IN_CACHE), _WINDOWS_IN_CACHE + length - 1
+    chosen = np.concatenate([at + _minimisers(data[at : at + size], length, is_common) for at in origins])
     within = np.ones(len(data), bool)
     within[expand_ranges(np.maximum(bounds[:-1], bounds[1:] - length + 1), bounds[1:])[1]] = False
     chosen[~within[: len(chosen)]] = -1
@@ -134,8 +144,7 @@ def choose_suffixes(
     first, last = first[chosen[first] >= 0], last[chosen[first] >= 0]
     starts = chosen[first]
     reaches = np.c_[starts - last, starts - first].astype(np.uint8)
-    around = sliding_window_view(np.pad(data, (before, length)), before + length)[starts]
-    return starts, hashes[starts], _keys(around * _covered(reaches, length), reaches, length)
+    return starts, head_hashes(data, starts), _keys(data, starts, reaches, length)
 
 
 def _smallest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -192,18 +201,16 @@ def merge_scan(batch: Suffixes, levels: Sequence[Suffixes], n_merged: int) -> tu
     Returns the suffix array of what is new in the batch merged with the last ``n_merged`` levels, and the batch's
     matches with documents of smaller id, whether those lie in a level or in the batch itself.
     """
-    distinct, _, within_batch = fold_repeats(batch)
-    batch = batch.take(distinct)
-    runs = [*levels, batch.take(batch.order())]
-    merged = Suffixes.chain(runs)
+    merged = Suffixes.chain([*levels, batch.take(batch.order())])
     order, first_new = merged.order(), len(merged) - len(batch)
 
     heads = np.ascontiguousarray(merged.keys[:, :HEAD]).view("<u8").take(order, axis=0)
     differs = heads != np.roll(heads, 1, axis=0)
     rows = order[_meeting(np.cumsum(differs[:, 0] | differs[:, 1]), order >= first_new)]
-    distinct, repeated, whole = fold_repeats(merged.take(rows))
-    partly = _shared_windows(merged.take(rows[distinct]), rows[distinct] >= first_new)
+    neighbours = merged.take(rows)
+    distinct, _, whole = fold_repeats(neighbours)
+    partly = _shared_windows(neighbours.take(distinct), rows[distinct] >= first_new)
 
     stored = np.arange(len(merged)) >= sum(map(len, levels[: len(levels) - n_merged]))
-    stored[rows[repeated]] = False
-    return merged.take(order[stored[order]]), np.concatenate([within_batch, whole, partly])
+    stored[np.delete(rows, distinct)] = False
+    return merged.take(order[stored[order]]), np.concatenate([whole, partly])

@@ -32,7 +32,7 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of ``byte_view``."""
-    buffers = [None, pa.py_buffer(np.asarray(bounds, np.int32)), pa.py_buffer(data.tobytes())]
+    buffers = [None, pa.py_buffer(np.asarray(bounds, np.int32)), pa.py_buffer(data.ravel().view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
@@ -75,7 +75,7 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 def equal_rows(matrix: np.ndarray) -> np.ndarray:
     """Number the rows of ``matrix`` by first appearance, so that exactly the equal ones share a number."""
     kind = pa.binary(matrix.shape[1] * matrix.itemsize)
-    rows = pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+    rows = pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.ravel())])
     return rows.dictionary_encode().indices.to_numpy()
 
 
