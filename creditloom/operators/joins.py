@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.grouping import aggregate, union_all
+from creditloom.operators.lineage import materialise
 
 ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
@@ -72,7 +73,10 @@ def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     It only saves work, so a later join must drop them in any case.
     """
-    return rows.join(wanted, wanted.columns, "left_semi") if _is_broadcast_sized(wanted) else rows
+    if not _is_broadcast_sized(wanted):
+        return rows
+    # The keys often come from a table with a large plan, which would otherwise be copied into this one.
+    return rows.join(materialise(wanted), wanted.columns, "left_semi")
 
 
 def attach(spine: DataFrame, features: DataFrame, keys: Sequence[str], shared: bool = False) -> DataFrame:
