@@ -5,7 +5,8 @@ a letter that it resembles, or nothing if it only spaces out or repeats letters.
 through that lattice with the best sum of channel costs and costs under a character model of the corpus.
 
 A stretch of text is decoded if it has a look-alike beside a letter, three single characters in a row, a letter three
-times over, or a double letter that surprises the model. Everywhere else the lattice is the written text alone.
+times over, a double letter that surprises the model, or a surprising gap between letters that read well without it.
+Everywhere else the lattice is the written text alone.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ SPACERS = " ._-"
 _REPLACED, _UNSPACED, _LITERAL = 1.0, 0.1, 3.5
 # Dropping a letter from a run of three or more, and from a pair, which ordinary words have too.
 _UNREPEATED, _UNDOUBLED = 0.3, 4.0
+# Dropping a spacer beside a piece of several characters, which may well be a word.
+_UNSPLIT = 4.0
 # A symbol that costs more than this under the character model is a surprise.
 _SURPRISE = 6.0
 
@@ -126,10 +129,22 @@ class CharacterModel:
             meant.append(reading)
         return "".join(reversed(meant))
 
+    def _splits(self, content: bytes, surprising: np.ndarray) -> np.ndarray:
+        """For each byte, whether it is a spacer at a surprise, without which the word would go on unsurprisingly."""
+        data, roles = np.frombuffer(content, np.uint8), np.frombuffer(content.translate(_ROLES), np.uint8)
+        splits = (roles == _SPACER) & (surprising | np.roll(surprising, -1) | np.roll(surprising, -2))
+        gaps = np.flatnonzero(splits)
+        closed = data.take(gaps[:, None] + np.r_[1 - _ORDER : 0, 1:_ORDER], mode="wrap")
+        cells = _ngram_cells(closed.tobytes()).reshape(closed.shape)[:, _ORDER - 1 :]
+        # A cell without context lies beyond the end of the word.
+        splits[gaps] = (self.costs.take(cells) * (cells >= _N_SYMBOLS)).sum(axis=1) < _SURPRISE
+        return splits
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """The bytes of ``texts`` in lower case, with every suspect stretch decoded and a line break at the end."""
         content, bounds = _lower(texts)
-        starts, ends = _suspect_stretches(content, self.costs.take(_ngram_cells(content)) > _SURPRISE)
+        surprising = self.costs.take(_ngram_cells(content)) > _SURPRISE
+        starts, ends = _suspect_stretches(content, surprising, self._splits(content, surprising))
 
         @cache
         def decode(stretch: bytes) -> bytes:
@@ -147,10 +162,11 @@ def _lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, and for the gap that ends the stretch, its readings with their channel costs."""
     for place, character in enumerate(written):
         letters = LOOK_ALIKES.get(character, "")
-        readings = [(character, _LITERAL if letters or character in SPACERS else 0.0)]
+        spaces_out = all(written[near : near + 1] in SPACERS for near in (place, place - 2, place + 2))
+        readings = [(character, _LITERAL if letters or spaces_out else 0.0)]
         readings += [(letter, _REPLACED) for letter in letters]
         if character in SPACERS:
-            readings.append(("", _UNSPACED))
+            readings.append(("", _UNSPACED if spaces_out else _UNSPLIT))
         elif place and character == written[place - 1]:
             in_long_run = character * 3 in written[max(0, place - 2) : place + 2]
             readings.append(("", _UNREPEATED if in_long_run else _UNDOUBLED))
@@ -158,7 +174,7 @@ def _lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     yield [(" ", 0.0)]
 
 
-def _suspect_stretches(content: bytes, surprising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _suspect_stretches(content: bytes, surprising: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bounds of the stretches that have several readings, in UTF-8 bytes that end in a line break."""
     data, roles = np.frombuffer(content, np.uint8), np.frombuffer(content.translate(_ROLES), np.uint8)
     places = np.flatnonzero(roles != _CONTINUATION)
@@ -173,6 +189,7 @@ def _suspect_stretches(content: bytes, surprising: np.ndarray) -> tuple[np.ndarr
     single = glyph & ~np.roll(glyph, 1) & ~np.roll(glyph, -1)
     spacing = (roles == _SPACER) & np.roll(single, 1) & np.roll(single, -1)
     spacing &= np.roll(spacing, 2) | np.roll(spacing, -2)
+    spacing |= splits.take(places) & np.roll(letter, 1) & np.roll(letter, -1)
 
     edges = np.flatnonzero(np.diff(glyph | spacing, prepend=False))
     suspect = np.unique(np.searchsorted(edges, np.flatnonzero(disguised | repeated | spacing), "right"))

@@ -26,11 +26,17 @@ DISGUISED = {
     "little idioot": "little idiot",
     "m 0 r 0 n": "moron",
     "st*pid l000ser": "stupid loser",
+    "the id iot walks": "the idiot walks",
+    "stu-pid mor.on": "stupid moron",
+    "quiet lose r": "quiet loser",
+    "xq idiot": "xq idiot",
 }
 HARMLESS = {
     "Caféééé, l3tter and liiiittle": "café, letter and little",
     "in 2019, 15 + 4 = 19!": "in 2019, 15 + 4 = 19!",
     "a letter\n\nto a": "a letter\n\nto a",
+    "river-stone of the garden.window": "river-stone of the garden.window",
+    "win\ndow": "win\ndow",
     "": "",
     None: None,
 }
@@ -61,6 +67,14 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     assert costs[model.characters.decode(written)] == pytest.approx(min(costs.values()))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["id", "io", "stu", "pid", *"t1é -"])).map("".join), min_size=1))
+def test_a_text_is_restored_alike_whatever_its_neighbours(model, written):
+    texts = pa.array(written, pa.binary())
+    alone = [model.characters.restore(texts.slice(n, 1))[0] for n in range(len(texts))]
+    assert list(model.characters.restore(texts)) == alone
+
+
 def test_disguises_are_undone_and_ordinary_text_is_left(session, model):
     cases = DISGUISED | HARMLESS
     restored = restore_texts(documents(session, list(enumerate(cases))), model.characters)
