@@ -31,9 +31,14 @@ URL_RULES = (
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where one of the corpus's tables lies."""
+    return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus's tables."""
-    return spark.read.parquet(f"{os.fspath(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +56,14 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})")
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer's file, in ``tokenizer_dir`` or else the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
-    """The production vocabulary, from ``tokenizer_dir`` or else the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """The vocabulary of the production tokenizer."""
+    return bpe.Vocabulary.load(tokenizer_path(tokenizer_dir))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
