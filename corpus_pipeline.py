@@ -8,10 +8,14 @@ every stage, and texts of any length are read whole.
 from __future__ import annotations
 
 import argparse
+import hashlib
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.llm import bpe, decontamination, jobs, secrets, simhash, toxicity
+from creditloom.llm.resuming import Step, fingerprint_files, publish_steps
 from creditloom.operators.lineage import stage
 from creditloom.session import build_session
 
@@ -59,9 +63,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``stages_dir``, as a published table under the stage's name.
+
+    A later call redoes only the stages that are unfinished, or that a changed table or tokenizer bears on.
+    """
+    documents, labels, benchmark = (
+        fingerprint_files(spark, jobs.table_path(sf_dir, name)) for name in ("documents", "labels", "benchmark")
+    )
+    tokenizer = hashlib.sha256(Path(jobs.tokenizer_path()).read_bytes()).hexdigest()
+    inputs = {drop_toxic: [documents, labels], drop_contaminated: [benchmark], tokenise: [tokenizer]}
+    steps = [Step(name, partial(apply, spark, sf_dir=sf_dir), inputs.get(apply, ())) for name, apply in STAGES]
+    return publish_steps(jobs.read_documents(spark, sf_dir), steps, stages_dir)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--input", required=True, help="folder that holds the corpus's tables as <table>.parquet")
     parser.add_argument("--output", required=True, help="new folder for the tokens")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, for a later run to go on from")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    start = partial(resume, stages_dir=arguments.stages) if arguments.stages else run
+    start(build_session(), arguments.input).write.parquet(arguments.output)
