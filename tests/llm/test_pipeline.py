@@ -1,5 +1,7 @@
 """The five stages on a corpus with one planted case each. The insults and the password are made up."""
 
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ import pytest
 import corpus_pipeline
 from creditloom.llm.__main__ import main
 from creditloom.operators.lineage import stage
+from creditloom.sources.published import PublishedTable
 from tests.llm.corpora import INSULTS, LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support.compare import keyed
 
@@ -44,6 +47,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
     assert all(row["n_tokens"] == len(row["ids"]) for row in tokens.values())
 
 
+def test_a_new_benchmark_is_applied_without_redoing_the_stages_before_it(spark, corpus, tmp_path):
+    folder, stages = str(shutil.copytree(corpus, tmp_path / "corpus")), str(tmp_path / "stages")
+    before = keyed(corpus_pipeline.resume(spark, folder, stages), "doc_id")
+    pq.write_table(pa.table({"item_id": [2], "text": [prose(24, 40)]}), f"{folder}/benchmark.parquet")
+    after = keyed(corpus_pipeline.resume(spark, folder, stages), "doc_id")
+    assert (before.keys() - after.keys(), after.keys() - before.keys()) == ({24}, {23})
+    versions = [PublishedTable(spark, f"{stages}/{name}").version().number for name, _ in corpus_pipeline.STAGES]
+    assert versions == [1, 1, 2, 2, 2]
+
+
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_an_empty_table_passes_with_its_columns(spark, corpus, name, apply):
     docs = documents(spark, [])
