@@ -6,7 +6,8 @@ with probability ``MISS_RATE``, and more similar pairs far less often.
 
 Common words crowd some bands, in which the pairs would grow with the square of the texts. The members of such bands
 meet on two of their rarest trigrams instead, which no pair above the threshold can fail to do (Wang, Li and Feng,
-"Can We Beat the Prefix Filtering?", 2012).
+"Can We Beat the Prefix Filtering?", 2012), and on three where even those two are common. Texts that meet there by
+chance are told apart inside the join, by a 128-bit sketch of their trigrams that never rejects a similar pair.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from creditloom.functions.literals import literal
 from creditloom.functions.text import trigrams
 from creditloom.operators.grouping import aggregate, union_all
-from creditloom.operators.joins import salted_join
+from creditloom.operators.joins import ROWS_PER_SALT, salted_join
 from creditloom.operators.lineage import materialise, stage
+from creditloom.operators.parallel import use_all_cores
 from creditloom.operators.projection import compute_once
 
 MISS_RATE = 0.003
@@ -31,7 +33,12 @@ MISS_RATE = 0.003
 # Bands are as selective as they can be while each still catches this share of the pairs at the threshold.
 _BAND_CATCH = 0.08
 _MAX_BAND_WIDTH = 16
-_MAX_PAIRS_PER_MEMBER = 1
+# Two trigrams that key more left texts than this are joined by a third.
+_COMMON_ABOVE = 64
+# Keys hot enough to need salting already stand out among one text in this many.
+_CENSUS_STEP = 100
+# What a text carries into the join; ``low`` and ``high`` are the halves of its sketch.
+_SUMMARY = ("text", "size", "low", "high")
 # Keeps rounding from costing a pair that lies exactly at the threshold.
 _SLACK = 1e-9
 
@@ -60,44 +67,89 @@ def _band_keys(threshold: float, seed: int) -> Callable[[Column], Column]:
     return band_keys
 
 
-def _rare_pair_keys(texts: DataFrame, threshold: float) -> DataFrame:
-    """The distinct ``texts`` of both sides with a ``band`` for each pair among their rarest trigrams.
+def _meet(texts: DataFrame, keyed: Callable[[DataFrame], DataFrame], lookup: DataFrame) -> DataFrame:
+    """Join every ``key`` that ``keyed`` gives the ``texts`` to ``lookup``, shuffling those many keys only once."""
+    census = keyed(texts.where(f"pmod(xxhash64(text), {_CENSUS_STEP}) = 0"))
+    rows_per_salt = ROWS_PER_SALT // _CENSUS_STEP
+    return salted_join(keyed(texts), stage(lookup), ["key"], rows_per_salt=rows_per_salt, census=census, exploded=True)
 
-    Sets that overlap in ``n`` trigrams share two even without their ``n - 2`` commonest. The smaller set of a similar
+
+def _by_rarity(*sides: DataFrame) -> list[DataFrame]:
+    """Each side's texts with the ``size`` and sketch of their trigram set, and its codes, ``rarest`` first."""
+    held = [side.selectExpr("text", f"explode({trigrams('text')}) AS trigram") for side in sides]
+    code = "shiftleft(count(*), 32) | shiftrightunsigned(xxhash64(trigram), 32)"
+    codes = stage(aggregate(union_all(held), ["trigram"], code=code))
+    described = {
+        "size": "int(count(*))",
+        "low": "bit_or(shiftleft(1L - getbit(code, 6), int(code & 63)))",
+        "high": "bit_or(shiftleft(bigint(getbit(code, 6)), int(code & 63)))",
+        # All texts end in the same two fillers, so that even one shared trigram makes three shared codes.
+        "rarest": "concat(sort_array(collect_list(code)), array(0L, 1L))",
+    }
+    coded = (salted_join(rows, codes, ["trigram"], exploded=True) for rows in held)
+    return [use_all_cores(materialise(aggregate(rows, ["text"], **described))) for rows in coded]
+
+
+def _rare_pair_keys(ranked: DataFrame, is_left: bool, threshold: float) -> DataFrame:
+    """The ``ranked`` texts with a ``key`` for each pair among their rarest trigrams, and its possible ``thirds``.
+
+    Sets that overlap in ``n`` trigrams share ``k`` even without their ``n - k`` commonest. The smaller set of a similar
     pair overlaps in more of its trigrams, so every text makes few keys as the smaller one and more as the larger.
     """
-    held = texts.selectExpr("*", f"explode({trigrams('text')}) AS trigram")
-    counted = salted_join(held, aggregate(held, ["trigram"], n_texts="count(*)"), ["trigram"])
-    ranked = aggregate(counted, texts.columns, rarest="sort_array(collect_list(struct(n_texts, trigram))).trigram")
-    share = f"IF(is_left = left_is_smaller, {2 * threshold / (1 + threshold)}D, {threshold}D)"
+    share = f"IF(left_is_smaller = {literal(is_left)}, {2 * threshold / (1 + threshold)}D, {threshold}D)"
     return (
         ranked.selectExpr("*", "explode(array(TRUE, FALSE)) AS left_is_smaller")
-        .selectExpr("*", f"int(ceil(size * {share} - {_SLACK})) AS overlap")
-        .selectExpr("*", "posexplode(slice(rarest, 1, size - overlap + 2)) AS (place, second)")
-        .selectExpr("*", "explode(slice(rarest, 1, IF(overlap > 1, place, place + 1))) AS first")
-        .selectExpr(*texts.columns, "xxhash64(left_is_smaller, first, second) AS band")
+        .selectExpr("*", f"size - int(ceil(size * {share} - {_SLACK})) AS spare")
+        .selectExpr("*", "posexplode(slice(rarest, 1, spare + 2)) AS (place, second)")
+        .selectExpr("*", "explode(slice(rarest, 1, place)) AS first")
+        .selectExpr(
+            *_SUMMARY,
+            "xxhash64(left_is_smaller, first, second) AS key",
+            "slice(rarest, place + 2, spare + 2 - place) AS thirds",
+        )
     )
 
 
+def _rare_trigram_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of distinct ``left`` and ``right`` texts that share rare trigrams; no similar pair is missing."""
+    left, right = _by_rarity(left, right)
+    counted = aggregate(_rare_pair_keys(left, True, threshold), ["key"], is_common=f"count(*) > {_COMMON_ABOVE}")
+    common = stage(counted.where("is_common"))
+
+    def keyed(ranked: DataFrame, is_left: bool = False) -> DataFrame:
+        return (
+            salted_join(_rare_pair_keys(ranked, is_left, threshold), common, ["key"], "left")
+            .selectExpr("*", "explode(IF(is_common, thirds, array(0L))) AS third")
+            .selectExpr("xxhash64(key, third) AS key", *_SUMMARY)
+        )
+
+    met = _meet(right, keyed, keyed(left, True).toDF("key", "ours", "our_size", "our_low", "our_high"))
+    sizes_fit = f"least(our_size, size) >= {threshold}D * greatest(our_size, size) - {_SLACK}"
+    # Each bit in which two sketches differ stands for a trigram that only one of the texts has.
+    unshared = "bit_count(our_low ^ low) + bit_count(our_high ^ high)"
+    sketches_fit = f"{unshared} <= {(1 - threshold) / (1 + threshold)}D * (our_size + size) + {_SLACK}"
+    return met.where(f"{sketches_fit} AND {sizes_fit}").select("ours", "text")
+
+
 def candidate_pairs(left: DataFrame, right: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
-    """Pairs of a ``left`` and a ``right`` ``text``, as ``ours`` and ``theirs``, once per bucket that they share."""
-    hashes = F.expr(f"transform({trigrams('text')}, trigram -> xxhash64(trigram))")
-    texts = union_all([left.selectExpr("text", "TRUE AS is_left"), right.selectExpr("text", "FALSE AS is_left")])
-    described = {"size": F.size(hashes), "bands": _band_keys(threshold, seed)(hashes)}
-    members = materialise(texts.distinct().where("length(text) >= 3").withColumns(described))
-    members = members.selectExpr("text", "is_left", "size", "explode(bands) AS band")
-
-    pairs_per_member = "count_if(is_left) * count_if(NOT is_left) / count(*)"
-    crowded = stage(aggregate(members, ["band"], load=pairs_per_member).where(f"load > {_MAX_PAIRS_PER_MEMBER}"))
-    if not crowded.isEmpty():
-        in_crowds = stage(salted_join(members, crowded, ["band"], "left_semi").drop("band").distinct())
-        roomy = salted_join(members, crowded, ["band"], "left_anti")
-        members = stage(union_all([roomy, _rare_pair_keys(in_crowds, threshold)]))
-
-    ours = members.where("is_left").selectExpr("band", "text AS ours", "size AS our_size")
-    theirs = members.where("NOT is_left").selectExpr("band", "text AS theirs", "size AS their_size")
-    sizes_fit = f"least(our_size, their_size) >= {threshold}D * greatest(our_size, their_size) - {_SLACK}"
-    return salted_join(theirs, ours, ["band"]).where(sizes_fit).select("ours", "theirs")
+    """Pairs of a ``left`` and a ``right`` ``text`` that may be similar, as ``ours`` and ``theirs``, with repeats.
+
+    A band is crowded if it holds several left texts, which the smaller side tells on its own.
+    """
+    bands = _band_keys(threshold, seed)(F.expr(f"transform({trigrams('text')}, trigram -> xxhash64(trigram))"))
+
+    def banded(texts: DataFrame) -> DataFrame:
+        return texts.select("text", F.explode(bands).alias("key"))
+
+    distinct = (side.select("text").where("length(text) >= 3").distinct() for side in (left, right))
+    left, right = (use_all_cores(materialise(texts)) for texts in distinct)
+    occupants = aggregate(banded(left), ["key"], ours="IF(count(*) = 1, min(text), NULL)")
+    met = stage(_meet(right, banded, occupants).select("ours", "text").distinct())
+    in_crowds = use_all_cores(stage(met.where("ours IS NULL").select("text")))
+    if not in_crowds.isEmpty():
+        roomy = salted_join(met, in_crowds, ["text"], "left_anti")
+        met = union_all([roomy, _rare_trigram_pairs(left, in_crowds, threshold)])
+    return met.selectExpr("ours", "text AS theirs")
 
 
 def similar_texts(

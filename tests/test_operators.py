@@ -188,6 +188,17 @@ def test_a_long_chain_over_several_blocks_takes_far_fewer_steps_than_hops(spark,
     assert 2 < search.call_count < 30
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "2k"])
+def test_exploded_facts_are_never_broadcast(spark, capsys, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    facts = session.range(2).selectExpr("explode(sequence(id, id + 4999)) AS key")
+    joined = salted_join(facts, session.range(3000).toDF("key"), ["key"], exploded=True)
+    assert len(joined.collect()) == 5999
+    joined.explain()
+    assert "BuildLeft" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("threshold", [0.05, 0.5, 0.7, 0.95, 1])
 def test_bands_meet_the_miss_rate(threshold):
     bands, width = band_shape(threshold)
@@ -221,6 +232,34 @@ def test_candidates_grow_with_the_matches_when_all_names_share_words(spark):
     assert counts[1] < 1.5 * 8 * counts[0]
 
 
+def test_candidates_grow_with_the_matches_when_no_trigram_is_rare(spark):
+    # Made-up company names, all put together from the same few syllables.
+    draw, counts = random.Random(6), []
+    syllables = ["".join(draw.choices("ABCDEFHJKLMOPQSUVWXYZ", k=3)) for _ in range(20)]
+    for n_names in (500, 4000):
+        names = {"".join(draw.choices(syllables, k=6)) + "ENGINEERING" for _ in range(n_names)}
+        sides = (literal_table(spark, [(name + end,) for name in names], "text string") for end in ("", "CO"))
+        pairs = candidate_pairs(*sides, 0.7).distinct().collect()
+        assert {ours for ours, theirs in pairs if theirs == ours + "CO"} == names
+        assert len(pairs) < 3 * len(names)
+        counts.append(len(pairs))
+    assert counts[1] < 2 * 8 * counts[0]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7])
+def test_crowded_texts_lose_no_pair_on_two_trigrams_or_on_three(scattered, monkeypatch, threshold):
+    monkeypatch.setattr("creditloom.operators.similarity._COMMON_ABOVE", 2)
+    monkeypatch.setattr("creditloom.operators.similarity._band_keys", lambda *_: lambda _: F.expr("array(0L)"))
+    draw = random.Random(7)
+    left, right = ({"".join(draw.choices("AB贸", k=draw.randrange(3, 22))) for _ in range(300)} for _ in range(2))
+    sets = {text: {text[n : n + 3] for n in range(len(text) - 2)} for text in left | right}
+    every = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in left for b in right}
+    sides = [literal_table(scattered, zip(texts), f"{name} string") for name, texts in (("a", left), ("b", right))]
+    found = similar_texts(sides[0], "a", sides[1], "b", threshold).collect()
+    assert sorted(map(tuple, found)) == sorted((*pair, value) for pair, value in every.items() if value >= threshold)
+    assert threshold in every.values()
+
+
 @pytest.mark.parametrize("slices", [3, 40])
 def test_isotonic_bands_do_not_depend_on_slicing(scattered, slices):
     session = scattered.newSession()
