@@ -8,11 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from creditloom.bank.features import with_bank_features
+from creditloom.bank.features import KEY_FEATURES, rolling_features, with_bank_features
 from creditloom.bank.statements import monthly_observations, observations
 from creditloom.cohort.jobs import development_base
 from creditloom.cohort.selection import CohortRule, GrainError, check_one_row_per_loan, select_cohort
-from tests.support.compare import keyed
+from creditloom.operators.lineage import materialise
+from tests.support.compare import assert_same_rows, keyed
 from tests.support.rows import frame, loan
 
 SUFFIXES = ("f3m", "l3m", "trend_l6m", "vol_l6m", "avg_l6m")
@@ -80,6 +81,41 @@ def test_dates_in_one_month_are_apart_unless_months_are_asked_for(spark):
     assert deposit_features(spark, deposits, monthly_observations)[-1] == 125
 
 
+@pytest.mark.parametrize("on_zero", ["inf", "null"])
+def test_rolling_features_are_those_of_a_loan_decided_in_the_next_month(spark, on_zero):
+    deposits = {
+        date(2018, 1, 31): None,
+        date(2018, 4, 1): 10,
+        date(2018, 4, 30): -40,
+        date(2018, 6, 30): 7,
+        date(2018, 7, 1): math.inf,
+        date(2018, 12, 31): -math.inf,
+        date(2019, 1, 1): math.nan,
+        date(2019, 9, 9): 5,
+    }
+    months = {f"{day.year + day.month // 12}-{day.month % 12 + 1:02}-01" for day in deposits}
+    cohort = select_cohort(frame(spark, "loans", [loan(number, month) for number, month in enumerate(months)]))
+    rows = [
+        {"loan_code": f"L{number}", "date": day, "deposit": deposit, "withdrawal": day.day, "balance": number}
+        for number in range(len(months))
+        for day, deposit in deposits.items()
+    ]
+    dated = observations(frame(spark, "bank_statements", rows * 2), {"USD": 1.35})
+    rolled = keyed(rolling_features(dated, on_zero), "loan_code", "as_of_month")
+    decided = with_bank_features(cohort, dated, on_zero).selectExpr("*", "date(created_at) AS as_of_month")
+    assert [rolled[key]["n_observations"] for key in sorted(rolled)] == [1, 3, 4, 4, 2, 2, 1] * len(months)
+    for key, expected in keyed(decided, "loan_code", "as_of_month").items():
+        assert_same_rows(*([{name: row[name] for name in KEY_FEATURES}] for row in (rolled[key], expected)))
+
+
+def test_rolling_features_keep_no_table_of_all_loan_months_in_a_task(spark, capsys):
+    statements = frame(spark, "bank_statements", [{"loan_code": "L1", "date": date(2019, 1, 1), "deposit": 1}])
+    rolling_features(materialise(observations(statements, {"USD": 1.35}))).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" not in plan and "Generate" not in plan
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+
+
 @pytest.mark.parametrize("book", ["large", "awkward"])
 def test_estimated_percentiles_have_nearly_the_right_rank(request, book):
     book = request.getfixturevalue(book)
