lookahead_leak_audit: join statement lines to loans once

Symptom: The audit shuffled over twenty times what it read.
Evidence: On 0.02 GB of input, 320 of 505 MB were statement lines: each side joined them to the loans on its own, and hindsight shuffled them by figure and again by borrower.
Fix: Both sides read one stored join for the cohort's borrowers and shuffle it once, by borrower. Crowded borrowers send only their winners, and the replay skips lines that no decision saw.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1320 -> 1289 s, shuffle 3.48 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 520 -> 373 MB; at 6 GB of input CPU 5180 -> 4011 s, shuffle 35.32 -> 16.27 GB, spill 2.70 -> 0.00 GB, read 6.69 -> 7.97 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 906 -> 407 MB; with hot keys, at 1 GB of input CPU 1437 -> 1448 s, shuffle 3.08 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.34 GB, longest task 66 -> 56 s, peak JVM execution memory of a task 470 -> 373 MB.

@@ -43,16 +43,23 @@ def read_periods(run: Run, panels: Sequence[Panel] = PANELS) -> DataFrame:
     return periods(read_figures(run, panels), panels)
 
 
-def build_financial_features(run: Run, cohort: DataFrame) -> DataFrame:
+def store_versions(run: Run, cohort: DataFrame) -> DataFrame:
+    """Join the lines to the loans of the cohort's borrowers once, for the builders below to take as ``stored``."""
+    return lines.stored_versions(read_lines(run), read_filers(run), cohort, run.settings.label_rules)
+
+
+def build_financial_features(run: Run, cohort: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """``cohort`` with the figures and ratios that are on record today."""
     filers = narrow(read_filers(run), cohort.select("borrower_id"))
-    figures = lines.borrower_figures(read_lines(run), filers, run.settings.label_rules)
+    figures = lines.borrower_figures(read_lines(run), filers, run.settings.label_rules, stored)
     return with_financial_features(cohort, periods(figures))
 
 
-def build_known_financial_features(run: Run, cohort: DataFrame) -> DataFrame:
+def build_known_financial_features(run: Run, cohort: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """``cohort`` with the figures and ratios that were on record at each decision."""
-    return with_known_financial_features(cohort, read_lines(run), read_filers(run), run.settings.label_rules)
+    return with_known_financial_features(
+        cohort, read_lines(run), read_filers(run), run.settings.label_rules, stored=stored
+    )
 
 
 def balance_label_mapping(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

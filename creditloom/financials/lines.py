@@ -6,16 +6,18 @@ winners, so the shuffle by borrower carries at most one row per task and figure.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.financials.labels import Rulebook, metric_of_line
-from creditloom.functions.literals import literal
+from creditloom.functions.literals import literal, one_of
 from creditloom.functions.numbers import divide, nan_to_null
 from creditloom.operators.grouping import aggregate, first_per_group, union_all
-from creditloom.operators.joins import salted_join
+from creditloom.operators.joins import hot_keys, salted_join
+from creditloom.operators.lineage import stage
+from creditloom.operators.parallel import partition_by
 from creditloom.operators.projection import compute_once
 
 # For each kind of statement, its table and the column that holds the label.
@@ -26,6 +28,9 @@ LINE = ("statement", "loan_code", "date", "label")
 FIGURE = ("borrower_id", "date", "statement", "financial_metric")
 HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in LINE)
 
+# Twenty years of quarterly statements give fewer figures than this, so most versions beyond it are superseded ones.
+CROWDED_VERSIONS = 2_000
+
 
 def stack_statements(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Tables of "balance" and "income" lines as one, each row counting as one version."""
@@ -74,16 +79,41 @@ def filed_versions(lines: DataFrame, filers: DataFrame, rulebook: Rulebook) -> D
     return filed.selectExpr("*", "label = replace(financial_metric, '_', ' ') AS spells_metric")
 
 
-def borrower_figures(lines: DataFrame, filers: DataFrame, rulebook: Rulebook) -> DataFrame:
+def stored_versions(lines: DataFrame, filers: DataFrame, cohort: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """The ``filed_versions`` of the cohort's borrowers with each one's ``last_decision``, written out for reuse."""
+    borrowers = aggregate(cohort, ["borrower_id"], last_decision="max(created_at)")
+    relevant = salted_join(filers, borrowers, ["borrower_id"])
+    # Shuffles compress better when the columns that the lines of a filing share stand together.
+    line = ["loan_code", "statement", "date", "created_time", "value", "label"]
+    filed = filed_versions(lines.select(*line), relevant, rulebook)
+    return stage(filed.select("borrower_id", "last_decision", "created_at", *line, "financial_metric", "spells_metric"))
+
+
+def _by_borrower(stored: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Gather each borrower's versions in one partition. A crowded borrower sends only its winners there."""
+    crowded = [row.borrower_id for row in hot_keys(stored, ["borrower_id"], CROWDED_VERSIONS).collect()]
+    is_crowded = one_of("borrower_id", crowded)
+    winners = first_per_group(stored.where(is_crowded), FIGURE, order)
+    return partition_by(union_all([stored.where(f"NOT ({is_crowded})"), winners]), "borrower_id")
+
+
+def borrower_figures(
+    lines: DataFrame, filers: DataFrame, rulebook: Rulebook, stored: DataFrame | None = None
+) -> DataFrame:
     """One value per borrower, period and metric, with the loan and label it came from.
 
     The latest loan wins, an undated one counting as latest. Within it the label that spells the metric wins,
     so that "ebit" beats "ebitda", or else the smallest. Of that line, the current version counts.
+
+    ``stored`` takes the ``stored_versions`` of these lines in place of their join. Crowded borrowers are cheap to
+    find there, so the figures then come partitioned by borrower and ``periods`` needs no shuffle of its own.
     """
     loan = [F.desc_nulls_first("created_at"), F.desc("loan_code")]
     label = [F.desc("spells_metric"), F.asc("label")]
     version = [F.desc_nulls_first("created_time"), F.desc_nulls_last("value")]
-    winners = first_per_group(filed_versions(lines, filers, rulebook), FIGURE, [*loan, *label, *version])
+    order = [*loan, *label, *version]
+    versions = filed_versions(lines, filers, rulebook) if stored is None else _by_borrower(stored, order)
+    winners = first_per_group(versions, FIGURE, order)
     return winners.selectExpr("statement", "borrower_id", "date", "financial_metric", "loan_code", "label", "value")
 
 

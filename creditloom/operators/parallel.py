@@ -24,3 +24,16 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of very few splits before costly per-row work. A large scan is never shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` ahead of a sort, into partitions that are not merged afterwards.
+
+    Adaptive execution merges by compressed size, so rows that compress well would crowd the sorting tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

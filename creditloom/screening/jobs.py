@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.bureau.jobs import build_borrower_feed_features
 from creditloom.cohort.selection import check_one_row_per_loan
-from creditloom.financials.jobs import build_financial_features, build_known_financial_features
+from creditloom.financials.jobs import build_financial_features, build_known_financial_features, store_versions
 from creditloom.operators.lineage import materialise
 from creditloom.plans.run import Run, Source
 from creditloom.screening import accuracy, bins, curves, quality, redundancy, uncertainty
@@ -185,7 +185,9 @@ def evidence_coverage(spark: SparkSession, source: Source, settings: Settings =
 def lookahead_leak_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how much each financial ratio and its power owe to figures entered after the decision."""
     run = Run(spark, source, settings=settings)
-    hindsight, known = build_financial_features(run, run.cohort), build_known_financial_features(run, run.cohort)
+    stored = store_versions(run, run.cohort)
+    hindsight = build_financial_features(run, run.cohort, stored)
+    known = build_known_financial_features(run, run.cohort, stored)
     return quality.hindsight_effect(hindsight, known, of_family(settings.features, "financial"))
 
 

@@ -91,6 +91,36 @@ def test_hot_borrowers_get_the_same_known_figures(awkward):
     assert_same_rows(known.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("crowded_above", [60, 10**6])
+def test_stored_versions_give_the_same_features(awkward, monkeypatch, crowded_above):
+    monkeypatch.setattr("creditloom.financials.lines.CROWDED_VERSIONS", crowded_above)
+    run = Run(awkward.spark, awkward.folder)
+    stored = jobs.store_versions(run, run.cohort)
+    assert_same_rows(jobs.build_financial_features(run, run.cohort, stored), awkward.defined("financial_features"))
+    lines, filers = jobs.read_lines(run), jobs.read_filers(run)
+    known = with_known_financial_features(run.cohort, lines, filers, LABEL_RULES, crowded_above, stored)
+    expected = awkward.defined("financial_features_known_at_decision")
+    assert_same_rows(known.select(expected.column_names), expected)
+
+
+def test_stored_versions_keep_odd_rows_and_what_the_last_decision_just_saw(spark, tmp_path):
+    last = loan(2, "2018-12-31")
+    loans = [loan(1, "2018-06-01"), last, last, loan(3, None), loan(4, borrower_id=None)]
+    loans += [loan(5, borrower_id=2, status="REJECTED")]
+    lines = [line(1, "revenue", 1, year=217), line(1, None, 2), line(3, "revenue", 3, entered=None)]
+    lines += [line(2, "revenue", 4, 2018, "2018-12-31"), line(2, "revenue", 5, 2018, "2018-12-31 00:00:01")] * 2
+    lines += [line(4, "revenue", 6), line(5, "revenue", 7), line(1, "revenue", 8) | {"loan_code": None}]
+    run = Run(spark, write_inputs(tmp_path, loans=loans, income_statement=lines))
+    stored = jobs.store_versions(run, run.cohort)
+
+    def revenues(build):
+        return sorted(build(run, run.cohort, stored).select("loan_code", "revenue", "revenue_previous").collect())
+
+    assert {row.borrower_id for row in stored.collect()} == {1}
+    assert revenues(jobs.build_financial_features) == [("L1", 3, 1), *[("L2", 5, 3)] * 2, ("L4", None, None)]
+    assert revenues(jobs.build_known_financial_features) == [("L1", 1, None), *[("L2", 4, 1)] * 2, ("L4", None, None)]
+
+
 def feature_store(spark, folder, cohort, filers):
     tables = (PublishedTable(spark, str(folder / name), "loan_code") for name in ("features", "lines"))
     return FeatureStore(*tables, cohort, filers, LABEL_RULES)

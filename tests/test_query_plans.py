@@ -8,7 +8,16 @@ from creditloom.bank.jobs import build_bank_features
 from creditloom.bureau.entries import LOAN_FEED, ordered_balances
 from creditloom.bureau.jobs import bureau_individual_features
 from creditloom.bureau.reports import parse_reports
-from creditloom.financials.jobs import build_financial_features, read_figures, read_periods
+from creditloom.financials.jobs import (
+    build_financial_features,
+    read_figures,
+    read_filers,
+    read_lines,
+    read_periods,
+    store_versions,
+)
+from creditloom.financials.lines import borrower_figures
+from creditloom.financials.panels import periods
 from creditloom.plans.run import Run
 from creditloom.screening.accuracy import screen
 from creditloom.screening.catalogue import FEATURES, WORKBOOK_FEATURES
@@ -71,6 +80,18 @@ def test_statement_lines_are_salted_and_reduced_before_the_shuffle(run, plan):
     assert "row_number(), 1, Partial" in text
 
 
+def test_stored_versions_become_periods_in_one_shuffle(run, plan, monkeypatch):
+    stored = store_versions(run, run.cohort)
+
+    def planned(crowded_above):
+        monkeypatch.setattr("creditloom.financials.lines.CROWDED_VERSIONS", crowded_above)
+        return plan(periods(borrower_figures(read_lines(run), read_filers(run), run.settings.label_rules, stored)))
+
+    steps = operators(planned(crowded_above=10**6))
+    assert steps.count("Scan") == steps.count("Exchange") == 1
+    assert "row_number(), 1, Partial" in planned(crowded_above=100)
+
+
 @pytest.mark.parametrize("session", ["spark", "scattered"])
 def test_the_matrix_reads_its_costly_sources_once(request, sample, plan, session):
     run = Run(request.getfixturevalue(session), sample.folder)
