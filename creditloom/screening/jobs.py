screening_by_segment: shuffle statement figures once

Symptom: Building the financial features caused about 40% of the job's shuffle.
Evidence: On 0.09 GB of input, the joined statement lines were shuffled by figure (80 MB) and their winners again by borrower (30 MB).
Fix: Build them from the stored join for the cohort's borrowers, which needs one shuffle by borrower. feature_rank_correlations uses the same matrix and gets the same change.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1210 -> 1330 s, shuffle 3.92 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.40 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 373 MB; at 6 GB of input CPU 5261 -> 5141 s, shuffle 27.42 -> 18.12 GB, spill 2.69 -> 0.00 GB, read 5.85 -> 8.24 GB, longest task 96 -> 38 s, peak JVM execution memory of a task 1342 -> 604 MB; with hot keys, at 1 GB of input CPU 1134 -> 1346 s, shuffle 2.97 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.47 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 470 -> 373 MB.

@@ -18,6 +18,7 @@ from creditloom.screening.matrix import (
     FAMILIES,
     FAMILIES_AS_ENTERED,
     FAMILIES_FROM_SHEETS,
+    FAMILIES_FROM_STORED,
     FAMILIES_WITHOUT_HINDSIGHT,
     build_matrix,
     cohort_matrix,
@@ -25,8 +26,8 @@ from creditloom.screening.matrix import (
 from creditloom.settings import DEFAULTS, Settings
 
 
-def _matrix(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    return cohort_matrix(Run(spark, source, settings=settings))
+def _matrix(spark: SparkSession, source: Source, settings: Settings, stored: bool = False) -> DataFrame:
+    return cohort_matrix(Run(spark, source, settings=settings), families=FAMILIES_FROM_STORED if stored else FAMILIES)
 
 
 def _ranked_tally(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
@@ -101,7 +102,7 @@ def borrower_feed_screening(spark: SparkSession, source: Source, settings: Setti
 
 def screening_by_segment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen every feature per origination year and per product, to see whether its power holds up."""
-    return accuracy.screen_segments(_matrix(spark, source, settings), settings.features)
+    return accuracy.screen_segments(_matrix(spark, source, settings, stored=True), settings.features)
 
 
 def loan_feature_matrix(
@@ -162,7 +163,7 @@ def feature_stability(spark: SparkSession, source: Source, settings: Settings =
 
 def feature_rank_correlations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Correlate the ranks of every pair of features, to find those that carry the same information."""
-    return redundancy.rank_correlations(_matrix(spark, source, settings), settings.features)
+    return redundancy.rank_correlations(_matrix(spark, source, settings, stored=True), settings.features)
 
 
 def feature_shortlist(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.bank.jobs import build_bank_features, build_known_bank_features
 from creditloom.bureau.jobs import build_known_pooled_features, build_pooled_features
-from creditloom.financials.jobs import build_financial_features, build_known_financial_features
+from creditloom.financials.jobs import build_financial_features, build_known_financial_features, store_versions
 from creditloom.grades.jobs import build_grade_features, build_known_grade_features, build_sheet_features
 from creditloom.operators.joins import attach
 from creditloom.operators.lineage import materialise
@@ -68,6 +68,14 @@ def _build_from_sheets(run: Run, cohort: DataFrame) -> DataFrame:
 FAMILIES_FROM_SHEETS = FAMILIES | {"grade": Family(("grade_sheets",), _build_from_sheets)}
 
 
+def _build_from_stored(run: Run, cohort: DataFrame) -> DataFrame:
+    return build_financial_features(run, cohort, store_versions(run, cohort))
+
+
+# The same features with less shuffling, for which the joined statement lines are written to the shared folder.
+FAMILIES_FROM_STORED = FAMILIES | {"financial": FAMILIES["financial"]._replace(build=_build_from_stored)}
+
+
 def assemble(cohort: DataFrame, tables: Mapping[str, DataFrame], features: Sequence[Feature]) -> DataFrame:
     """The cohort's key columns and ``features``, each taken from the finished table of its family."""
     matrix = cohort.selectExpr(*LOAN_COLUMNS)

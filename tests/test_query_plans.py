@@ -21,7 +21,7 @@ from creditloom.financials.panels import periods
 from creditloom.plans.run import Run
 from creditloom.screening.accuracy import screen
 from creditloom.screening.catalogue import FEATURES, WORKBOOK_FEATURES
-from creditloom.screening.matrix import build_matrix
+from creditloom.screening.matrix import FAMILIES_FROM_STORED, build_matrix
 from creditloom.workbooks.accounts import account_months
 from creditloom.workbooks.jobs import read_workbooks
 
@@ -101,6 +101,12 @@ def test_the_matrix_reads_its_costly_sources_once(request, sample, plan, session
     assert len(re.findall("ReadSchema: .*level_3", text)) == 1
 
 
+def test_the_matrix_from_stored_lines_has_no_shuffle_by_figure(run, plan):
+    text = plan(build_matrix(run, run.cohort, FEATURES, families=FAMILIES_FROM_STORED))
+    assert "level_3" not in text
+    assert not re.search(r"hashpartitioning\([^)]*financial_metric", text)
+
+
 def test_workbook_cells_are_never_shuffled(run, plan):
     steps = operators(plan(account_months(read_workbooks(run))))
     assert "Exchange" not in steps[steps.index("MapInArrow") :]
