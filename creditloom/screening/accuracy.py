screening_by_segment: shuffle each feature value once

Symptom: The job shuffled six times what it read.
Evidence: On 0.09 GB of input, every value was copied per dimension and then shuffled to tally, to slice and to sort it: 204 MB written and 299 MB read.
Fix: Number the values by band where they lie, shuffle them once by band, and copy them per dimension afterwards. Nulls and heavy ties are counted in place; the broadcast band edges have a fixed limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1210 -> 1330 s, shuffle 3.92 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.40 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 373 MB; at 6 GB of input CPU 5261 -> 5141 s, shuffle 27.42 -> 18.12 GB, spill 2.69 -> 0.00 GB, read 5.85 -> 8.24 GB, longest task 96 -> 38 s, peak JVM execution memory of a task 1342 -> 604 MB; with hot keys, at 1 GB of input CPU 1134 -> 1346 s, shuffle 2.97 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.47 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 470 -> 373 MB.

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.operators.grouping import aggregate
+from creditloom.operators.bands import BAND, split_bands, value_bands
+from creditloom.operators.grouping import aggregate, union_all
+from creditloom.operators.lineage import materialise
 from creditloom.operators.ordered import SLICE, range_slices, running_totals
 from creditloom.screening.catalogue import Feature, for_every_feature, long_values
 
@@ -41,12 +43,12 @@ def ranked_tally(values: DataFrame) -> DataFrame:
 
 
 def pool_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Merge runs of loans whose risks don't overlap and rise with ``order``.
+    """Merge runs of loans whose risks don't overlap and rise with ``order``; runs of equal ``order`` tie.
 
     ``net_pairs`` counts the rightly minus the wrongly ordered pairs within a run; merging adds those across.
     """
-    so_far = f"OVER (PARTITION BY {', '.join(by)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    # A run's own pairs enter both products and cancel. Doubles can't overflow, and are exact up to 2^53 pairs.
+    so_far = f"OVER (PARTITION BY {', '.join(by)} ORDER BY {order} RANGE UNBOUNDED PRECEDING)"
+    # Own and tied pairs enter both products and cancel. Doubles can't overflow, and are exact up to 2^53 pairs.
     across = "double(n_default) * repaid_so_far - double(n_repaid) * default_so_far"
     return aggregate(
         runs.selectExpr("*", f"sum(n_default) {so_far} AS default_so_far", f"sum(n_repaid) {so_far} AS repaid_so_far"),
@@ -73,9 +75,22 @@ def ratios_of_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     return ratios_of_pooled(pool_runs(slices, by, SLICE), by)
 
 
-def accuracy_ratios(values: DataFrame, by: Sequence[str] = ("feature",)) -> DataFrame:
-    """The accuracy ratio and coverage of ``risk`` against ``def_ind`` in each group."""
-    return ratios_of_runs(tally(values, by).selectExpr("*", "0 AS net_pairs"), by)
+def accuracy_ratios(values: DataFrame, by: Sequence[str] = ("feature",), pooled: DataFrame | None = None) -> DataFrame:
+    """The accuracy ratio and coverage of ``risk`` against ``def_ind`` in each group.
+
+    Further loans may come already ``pooled`` into runs.
+    """
+    runs = tally(values, by).selectExpr("*", "0 AS net_pairs")
+    return ratios_of_runs(runs if pooled is None else union_all([runs, pooled]), by)
+
+
+def ratios_of_bands(tied: DataFrame, mixed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``accuracy_ratios`` of the two parts from ``split_bands``. Each band is one run, so no loan is shuffled again."""
+    counts = ("1 AS n_loans", "int(def_ind <=> 1) AS n_default", "int(def_ind <=> 0) AS n_repaid", "0 AS net_pairs")
+    pooled = pool_runs(mixed.selectExpr(*by, BAND, "risk", *counts), [BAND, *by], "risk")
+    # Range slices read their input twice, which would sort the bands twice.
+    pooled = materialise(pooled.withColumnRenamed(BAND, "risk"))
+    return accuracy_ratios(tied.selectExpr(*by, "def_ind", f"IF(risk IS NULL, NULL, {BAND}) AS risk"), by, pooled)
 
 
 def screen(table: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -91,8 +106,11 @@ def with_rank(report: DataFrame) -> DataFrame:
 
 
 def screen_segments(table: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Screen the features within each origination year and within each product."""
-    segments = ", ".join(f"'{dimension}', string({value})" for dimension, value in SEGMENTS.items())
-    segmented = table.selectExpr("*", f"explode(map({segments})) AS (dimension, segment)")
-    values = long_values(segmented, features, "dimension", "segment")
-    return accuracy_ratios(values, ["dimension", "segment", "feature"])
+    """Screen the features of a materialised ``table`` within each origination year and within each product."""
+    keyed = table.selectExpr("*", *(f"{value} AS _{dimension}" for dimension, value in SEGMENTS.items()))
+    values = long_values(keyed, features, *(f"_{dimension}" for dimension in SEGMENTS))
+    parts = split_bands(value_bands(values, ["feature"], "risk"), ["feature"])
+    # All segments share a feature's bands, so a value is copied for each dimension only after its shuffle.
+    segments = ", ".join(f"'{dimension}', string(_{dimension})" for dimension in SEGMENTS)
+    tied, mixed = (part.selectExpr("*", f"explode(map({segments})) AS (dimension, segment)") for part in parts)
+    return ratios_of_bands(tied, mixed, ["dimension", "segment", "feature"])
