feature_rank_correlations: rank values without a join back

Symptom: The job shuffled six times what it read.
Evidence: On 0.09 GB of input, ranking the distinct values, joining the ranks back to the loans and pivoting them took eight shuffles of 230 MB in all.
Fix: Rank each value inside its band and add the sizes of the lower bands, so that it is shuffled once for its rank and once back to its loan. Heavy ties are ranked in place.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1362 -> 1207 s, shuffle 4.58 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.40 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 604 -> 373 MB; at 6 GB of input CPU 5464 -> 4553 s, shuffle 36.59 -> 21.47 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 8.24 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 1242 -> 604 MB; with hot keys, at 1 GB of input CPU 1270 -> 1299 s, shuffle 3.58 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.47 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 373 MB.

@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from creditloom.operators.grouping import aggregate
+from creditloom.operators.bands import BAND, split_bands, value_bands
+from creditloom.operators.grouping import aggregate, union_all
 from creditloom.operators.joins import salted_join
-from creditloom.operators.lineage import materialise
+from creditloom.operators.lineage import materialise, stage
 
 SLICE = "_slice"
 
@@ -125,9 +126,17 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Order, name: str, sta
 def mid_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Rank the rows that have a ``value``: ``mid_rank`` from 1, ties sharing their mean, of ``n_ranked``.
 
-    ``rows`` is read more than once and should be cheap to recompute.
+    A rank is the row's place in its band of values plus the rows of the lower bands, so only the bands' sizes are
+    joined back. ``rows`` is read more than once and should be cheap to recompute.
     """
-    present = rows.where(f"{value} IS NOT NULL")
-    counts = running_totals(aggregate(present, [*by, value], "count(*) AS n"), by, [value], ["n"])
-    ranks = counts.selectExpr(*by, value, "n_before + (n + 1) / 2 AS mid_rank", "n_total AS n_ranked")
-    return salted_join(present, ranks, [*by, value])
+    band = [BAND, *by]
+    banded = value_bands(rows.where(f"{value} IS NOT NULL"), by, value)
+    # Staging shows the joins how small this table is.
+    sizes = stage(running_totals(aggregate(banded, band, "count(*) AS _n"), by, [BAND], ["_n"]))
+    tied, mixed = split_bands(banded, by)
+    in_band = f"OVER (PARTITION BY {', '.join(band)} ORDER BY {value})"
+    placed = [
+        salted_join(tied, sizes, band, exploded=True).selectExpr("*", "(1 + _n) / 2 AS _place"),
+        mixed.selectExpr("*", f"(rank() {in_band} + count(*) {in_band}) / 2 AS _place").join(sizes, band),
+    ]
+    return union_all(placed).selectExpr(*rows.columns, "_n_before + _place AS mid_rank", "_n_total AS n_ranked")

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row
 
-from creditloom.operators.grouping import aggregate
+from creditloom.operators.grouping import aggregate, pivoted
 from creditloom.operators.ordered import mid_ranks
 from creditloom.operators.parallel import concurrently
 from creditloom.screening.accuracy import screen
@@ -48,7 +48,9 @@ def rank_correlations(table: DataFrame, features: Sequence[Feature]) -> DataFram
     names = sorted(feature.name for feature in features)
     ranked = mid_ranks(long_values(table, features, "loan_code"), ["feature"], "risk")
     centred = ranked.selectExpr("loan_code", "feature", "mid_rank - (n_ranked + 1) / 2 AS rank")
-    wide = centred.groupBy("loan_code").pivot("feature", names).max("rank").drop("loan_code")
+    # A loan's ranks lie in different tasks, so combining them before the shuffle would only widen the rows.
+    by_loan = centred.repartition("loan_code")
+    wide = aggregate(by_loan, ["loan_code"], *pivoted("feature", "rank", names)).drop("loan_code")
     moments = wide.mapInPandas(
         lambda batches: (_pair_moments(np.ascontiguousarray(batch.to_numpy(float))) for batch in batches),
         ", ".join(["pair int", *(f"{name} double" for name in _SUMS + _EXTREMES)]),
